@@ -1,0 +1,31 @@
+"""Size checks before broadcasting, and materialising intermediate tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from changelake.session import run_dir
+
+# Rule and contract tables stay far below this; anything larger is joined by shuffle.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only after counting it; beyond ``max_rows`` the planner
+    (with adaptive execution and runtime sizes) picks the join instead."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared work folder and read it back.
+
+    Cuts the lineage so that several consumers reuse one computation, and the
+    result survives the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
