@@ -24,15 +24,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written tables and checkpoints live there so that every executor can
-    read them back after a node is lost.
+    read them back after a node is lost.  Without that setting, a folder in
+    the catalog warehouse (``spark.sql.warehouse.dir``) is used.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
-        )
+        # The catalog warehouse is shared by every executor as well.
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_changelake_work"
     return path.rstrip("/")
 
 
