@@ -53,21 +53,30 @@ def contract_tables(contract: DataFrame) -> DataFrame:
     return contract.select("table_name").distinct()
 
 
-def checked_events(log: DataFrame, contract: DataFrame) -> DataFrame:
-    """INSERT and UPDATE events of contracted tables, one per sequence_number,
-    whose after image is a JSON object, with the image as a map of variants."""
+def write_events(log: DataFrame, contract: DataFrame) -> DataFrame:
+    """INSERT and UPDATE events of contracted tables, one per sequence_number, with
+    the after image parsed once: ``is_object`` and the image as a map of variants."""
     events = log.where(F.col("operation").isin(*WRITES)).join(
         small(contract_tables(contract)), "table_name", "left_semi"
     )
-    events = events.dropDuplicates(["sequence_number"]).where(is_json_object("after_image"))
+    events = events.dropDuplicates(["sequence_number"]).select(
+        "sequence_number", "table_name", "primary_key", "after_image", parse_image("after_image").alias("_v")
+    )
+    is_object = F.coalesce(F.col("after_image").rlike(r"^\s*\{") & F.col("_v").isNotNull(), F.lit(False))
     return events.select(
         "sequence_number",
         "table_name",
         "primary_key",
-        F.try_variant_get(parse_image("after_image"), "$", "map<string,variant>").alias("fields"),
+        is_object.alias("is_object"),
+        F.try_variant_get("_v", "$", "map<string,variant>").alias("fields"),
     )
 
 
+def checked_events(log: DataFrame, contract: DataFrame) -> DataFrame:
+    """The write events whose after image is a JSON object."""
+    return write_events(log, contract).where("is_object").drop("is_object")
+
+
 def contract_cells(checked: DataFrame, contract: DataFrame) -> DataFrame:
     """One row per checked event and contract column of its table, with the value
     (a variant, NULL when absent), whether the key is present and the JSON kind."""
@@ -238,32 +247,43 @@ def contract_report(log: DataFrame, contract: DataFrame, enums: DataFrame) -> Da
     """Every contract violation of the change events in one report.
 
     Kinds: MALFORMED, COLUMN_MISSING, NULL_REQUIRED, TYPE_CHANGE, ENUM_VALUE,
-    KEY_MISMATCH and TABLE_MISSING.  Extra tables and extra fields pass.
+    KEY_MISMATCH and TABLE_MISSING.  Extra tables and extra fields pass.  The
+    images are parsed once; all per-column checks are flags on the same
+    (event, column) rows, exploded into violations and aggregated together.
     """
-    writes = log.where(F.col("operation").isin(*WRITES)).join(
-        small(contract_tables(contract)), "table_name", "left_semi"
-    )
-    writes = writes.dropDuplicates(["sequence_number"])
-    malformed = writes.where(~is_json_object("after_image")).select(
+    writes = write_events(log, contract)
+    malformed = writes.where(~F.col("is_object")).select(
         "sequence_number",
         "table_name",
         F.lit(None).cast("string").alias("column_name"),
         F.lit("MALFORMED").alias("violation_type"),
         F.lit(None).cast("string").alias("value"),
     )
-    checked = checked_events(log, contract)
+    checked = writes.where("is_object").drop("is_object")
     cells = contract_cells(checked, contract)
-    cols = ["sequence_number", "table_name", "column_name", "violation_type", "value"]
-
-    def tag(df: DataFrame, kind: str) -> DataFrame:
-        return df.select(
-            "sequence_number",
-            "table_name",
-            "column_name",
-            F.lit(kind).alias("violation_type"),
-            F.lit(None).cast("string").alias("value"),
-        )
-
+    keys = F.create_map(*[x for kv in KEY_COLUMNS.items() for x in map(F.lit, kv)])
+    text = key_text(F.col("value"))
+    flags = [
+        ("COLUMN_MISSING", ~F.col("present") & ~F.col("column_name").isin(*AUDIT_COLUMNS)),
+        (
+            "NULL_REQUIRED",
+            F.col("present") & (F.col("kind") == "VOID") & ~F.col("column_name").isin(*OPTIONAL_COLUMNS),
+        ),
+        ("TYPE_CHANGE", wrong_kind(F.col("kind"), F.col("type_name"))),
+        (
+            "KEY_MISMATCH",
+            (F.element_at(keys, F.col("table_name")) == F.col("column_name"))
+            & text.isNotNull()
+            & (text != F.col("primary_key")),
+        ),
+    ]
+    kinds = F.filter(
+        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in flags]),
+        lambda k: k.isNotNull(),
+    )
+    per_column = cells.select(
+        "sequence_number", "table_name", "column_name", F.explode(kinds).alias("violation_type")
+    ).withColumn("value", F.lit(None).cast("string"))
     enum_bad = enum_cells(checked, enums).select(
         "sequence_number",
         "table_name",
@@ -271,16 +291,9 @@ def contract_report(log: DataFrame, contract: DataFrame, enums: DataFrame) -> Da
         F.lit("ENUM_VALUE").alias("violation_type"),
         F.col("text").alias("value"),
     )
-    frames = [
-        malformed,
-        tag(missing_columns(cells), "COLUMN_MISSING"),
-        tag(null_required(cells, skip_audit=False), "NULL_REQUIRED"),
-        tag(type_changes(cells), "TYPE_CHANGE"),
-        enum_bad,
-        tag(key_mismatches(cells), "KEY_MISMATCH"),
-    ]
+    cols = ["sequence_number", "table_name", "column_name", "violation_type", "value"]
     report = _summarise(
-        _union([f.select(*cols) for f in frames]),
+        _union([f.select(*cols) for f in (malformed, per_column, enum_bad)]),
         ["table_name", "column_name", "violation_type", "value"],
     )
     missing_tables = drift_tables(log, contract).select(
