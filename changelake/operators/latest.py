@@ -68,9 +68,11 @@ def snapshot(
         events.select("table_name", "primary_key", "sequence_number", "operation",
                       "after_image", "event_timestamp")
     )
-    v = parse_image("after_image")
+    # The parsed image is its own column, so each image is parsed once however
+    # many fields are read from it.
+    parsed = winners.withColumn("_image", parse_image("after_image"))
     meta = [F.col("primary_key"), F.col("sequence_number"), F.col("event_timestamp")]
-    return winners.select(*image_columns(v, spec), *(meta if with_meta else []))
+    return parsed.select(*image_columns(F.col("_image"), spec), *(meta if with_meta else []))
 
 
 def snapshots(log: DataFrame, specs=SHOP, **kwargs) -> dict[str, DataFrame]:

@@ -29,13 +29,27 @@ from pyspark.sql import functions as F
 from changelake.operators.sizing import small
 
 DEFAULT_ROWS_PER_SEGMENT = 1_000_000
+# Beyond this many hot keys the hot-key list is joined by shuffle instead of broadcast.
+HOT_KEY_BROADCAST_LIMIT = 100_000
 SEGMENT = "_seg"
 
 
+def _hot_count(df: DataFrame) -> int | None:
+    """Number of hot keys recorded on the segment column, if known."""
+    return df.schema[SEGMENT].metadata.get("hot_keys")
+
+
 def segment_keys(
     df: DataFrame, keys: list[str], order: str, rows_per_segment: int | None = None
 ) -> DataFrame:
-    """Add ``_seg``: 0 for ordinary keys, contiguous order ranges for hot keys."""
+    """Add ``_seg``: 0 for ordinary keys, contiguous order ranges for hot keys.
+
+    The hot keys are found with one partial aggregation.  Their list is a
+    bounded summary (at most ``rows / rows_per_segment`` keys); up to
+    ``HOT_KEY_BROADCAST_LIMIT`` of them are broadcast, more are joined by
+    shuffle.  With no hot key the rows are returned unchanged with segment 0,
+    and the column records that, so later carries cost nothing.
+    """
     rps = rows_per_segment or DEFAULT_ROWS_PER_SEGMENT
     stats = (
         df.groupBy(*keys)
@@ -46,13 +60,23 @@ def segment_keys(
         )
         .where(F.col("_n") > rps)
     )
-    hot = small(stats)
+    found = stats.limit(HOT_KEY_BROADCAST_LIMIT + 1).collect()
+    if not found:
+        return df.withColumn(SEGMENT, F.lit(0).alias(SEGMENT, metadata={"hot_keys": 0}))
+    if len(found) <= HOT_KEY_BROADCAST_LIMIT:
+        hot = F.broadcast(df.sparkSession.createDataFrame(found, stats.schema))
+    else:
+        hot = stats
     n_seg = F.ceil(F.col("_n") / F.lit(rps))
     position = (F.col(order) - F.col("_lo")).cast("double") / (
         (F.col("_hi") - F.col("_lo")).cast("double") + 1.0
     )
     seg = F.when(F.col("_n").isNull(), F.lit(0)).otherwise(F.floor(position * n_seg).cast("int"))
-    return df.join(hot, keys, "left").withColumn(SEGMENT, seg.cast("int")).drop("_n", "_lo", "_hi")
+    return (
+        df.join(hot, keys, "left")
+        .withColumn(SEGMENT, seg.cast("int").alias(SEGMENT, metadata={"hot_keys": len(found)}))
+        .drop("_n", "_lo", "_hi")
+    )
 
 
 def with_carry(
@@ -70,8 +94,15 @@ def with_carry(
     - ``_next_<c>`` for ``first_of``: the first non-NULL ``c`` after the segment.
 
     Carries are NULL for a key's first (or last) segment, so for ordinary keys,
-    which have one segment, they are all NULL.
+    which have one segment, they are all NULL; with no hot key at all they are
+    NULL columns and no summary is computed.
     """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if _hot_count(df) == 0:
+        nulls = [F.lit(None).cast(types[c]).alias(f"_carry_{c}") for c in (*last_of, *max_of)]
+        nulls += [F.lit(None).cast(types[c]).alias(f"_next_{c}") for c in first_of]
+        return df.select("*", *nulls)
+
     def where_set(c: str):
         return F.when(F.col(c).isNotNull(), F.col(order))
 

@@ -358,8 +358,10 @@ def replay_daily(log: DataFrame, spec: TableSpec, first_run: str, last_run: str)
         F.max("_best").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_win"),
         F.coalesce(F.lead("_k").over(w), last_k + 1).alias("_until"),
     )
-    v = parse_image(F.when(F.col("_win.operation") != DELETE, F.col("_win.after_image")))
-    live = winners.where(F.col("_win.operation") != DELETE).select(
+    v = F.col("_image")
+    live = winners.where(F.col("_win.operation") != DELETE).withColumn(
+        "_image", parse_image(F.col("_win.after_image"))
+    ).select(
         "_k",
         "_until",
         F.col("_win.sequence_number").alias("_seq"),

@@ -268,7 +268,10 @@ def order_customer_version(spark: SparkSession, root: str, rows_per_segment: int
         F.last("_event", ignorenulls=True).over(w), F.col("_carry__event")
     )
     matched = carried.withColumn("_match", before_point).where(F.col("_event").isNull())
-    image = parse_image(F.when(F.col("_match.op") != DELETE, F.col("_match.image")))
+    matched = matched.withColumn(
+        "_image", parse_image(F.when(F.col("_match.op") != DELETE, F.col("_match.image")))
+    )
+    image = F.col("_image")
     with_customer = matched.select(
         "order_id",
         "customer_id",

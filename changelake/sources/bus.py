@@ -38,10 +38,11 @@ def key_text(msg_key: Column) -> Column:
 
 def decode(messages: DataFrame) -> DataFrame:
     """Messages with a value, as envelope rows (copies not yet removed)."""
-    v = parse_image("msg_value")
+    v = F.col("_value")
     op = F.try_variant_get(v, "$.op", "string")
     mapping = F.create_map(*[x for kv in OPERATIONS.items() for x in map(F.lit, kv)])
-    return messages.where(F.col("msg_value").isNotNull()).select(
+    parsed = messages.where(F.col("msg_value").isNotNull()).withColumn("_value", parse_image("msg_value"))
+    return parsed.select(
         F.try_variant_get(v, "$.source.lsn", "bigint").alias("sequence_number"),
         F.try_variant_get(v, "$.source.table", "string").alias("table_name"),
         F.coalesce(F.element_at(mapping, op), F.upper(op)).alias("operation"),
