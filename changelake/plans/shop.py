@@ -136,6 +136,30 @@ def customer_order_value(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Paid, shipped or delivered live orders whose successful payments do not
+    add up to the order total (or whose total is NULL).
+
+    Payments are summed per order first, so the join sees one row per order.
+    """
+    log = log_at(spark, root)
+    orders = snapshot(log, ORDERS).where(F.col("order_status").isin(*PAID_STATUSES))
+    paid = (
+        snapshot(log, PAYMENT_ATTEMPTS)
+        .where((F.col("payment_status") == "SUCCESS") & F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.sum("amount").alias("paid"), F.count(F.lit(1)).alias("n_success"))
+    )
+    joined = orders.join(paid, "order_id", "left").select(
+        "order_id",
+        "order_status",
+        "total_amount",
+        F.coalesce("paid", F.lit(0).cast("decimal(28,2)")).alias("paid"),
+        F.coalesce("n_success", F.lit(0).cast("bigint")).alias("n_success"),
+    )
+    return joined.where(F.col("total_amount").isNull() | (F.col("total_amount") != F.col("paid")))
+
+
 def top_products_by_revenue(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """The products with the highest revenue from live, not cancelled orders."""
     log = log_at(spark, root)
