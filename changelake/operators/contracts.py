@@ -243,13 +243,17 @@ def malformed_images(log: DataFrame) -> DataFrame:
     )
 
 
-def contract_report(log: DataFrame, contract: DataFrame, enums: DataFrame) -> DataFrame:
+def contract_report(
+    log: DataFrame, contract: DataFrame, enums: DataFrame, full_load: bool = True
+) -> DataFrame:
     """Every contract violation of the change events in one report.
 
     Kinds: MALFORMED, COLUMN_MISSING, NULL_REQUIRED, TYPE_CHANGE, ENUM_VALUE,
     KEY_MISMATCH and TABLE_MISSING.  Extra tables and extra fields pass.  The
     images are parsed once; all per-column checks are flags on the same
     (event, column) rows, exploded into violations and aggregated together.
+    TABLE_MISSING applies to full loads only (``full_load=False`` for an
+    incremental batch, where a table may simply be quiet).
     """
     writes = write_events(log, contract)
     malformed = writes.where(~F.col("is_object")).select(
@@ -304,7 +308,7 @@ def contract_report(log: DataFrame, contract: DataFrame, enums: DataFrame) -> Da
         F.lit(0).cast("bigint").alias("n_events"),
         F.lit(None).cast("bigint").alias("first_sequence"),
     )
-    return report.unionByName(missing_tables)
+    return report.unionByName(missing_tables) if full_load else report
 
 
 def enforce_contracts(report: DataFrame) -> DataFrame:

@@ -85,6 +85,20 @@ def append_log(events: DataFrame, path: str) -> None:
     with_event_date(events).write.mode("append").partitionBy("table_name", "event_date").parquet(path)
 
 
+def append_checked(events: DataFrame, path: str, contract: DataFrame, enums: DataFrame) -> DataFrame:
+    """Check a batch of events against the contracts, then append it.
+
+    The whole report is produced before anything is written; when it has
+    rows, ``ContractViolation`` is raised and the log is left untouched.
+    Returns the (empty) report.
+    """
+    from changelake.operators.contracts import contract_report, enforce_contracts
+
+    report = enforce_contracts(contract_report(events, contract, enums, full_load=False))
+    append_log(events, path)
+    return report
+
+
 def lag_seconds(messages: DataFrame) -> DataFrame:
     """Per message with a value: seconds from source commit to arrival on the bus."""
     v = parse_image("msg_value")

@@ -128,13 +128,16 @@ def ingest_stream(
     checkpoint: str,
     trigger: str = FIVE_MINUTES,
     files_per_batch: int | None = None,
+    contracts: tuple[DataFrame, DataFrame] | None = None,
 ):
     """Continuously append decoded bus messages the log does not hold yet.
 
     Each micro-batch is decoded, reduced to new identities by an anti-join
     against the base log and everything appended so far, and appended
     partitioned by table and event date.  A replayed batch finds its events
-    already appended and adds nothing; late events are kept.
+    already appended and adds nothing; late events are kept.  With
+    ``contracts`` (schema contract, enum contract) every batch is checked
+    first, and a violating batch stops the stream before anything is written.
     """
     configure(spark)
     source = read_stream(spark, messages_path, messages_schema, files_per_batch)
@@ -146,7 +149,11 @@ def ingest_stream(
         log = logs[0]
         for extra in logs[1:]:
             log = log.unionByName(extra)
-        bus.append_log(bus.new_events(events, log), append_path)
+        fresh = bus.new_events(events, log)
+        if contracts is None:
+            bus.append_log(fresh, append_path)
+        else:
+            bus.append_checked(fresh, append_path, *contracts)
 
     return run(source, process, checkpoint, trigger)
 

@@ -141,3 +141,22 @@ def test_warehouse_stream_matches_batch_latest(spark, sf0001, scratch):
     )
     want = latest_events(log).select("table_name", "primary_key", "sequence_number", "operation")
     assert rows(got.collect()) == rows(want.collect())
+
+
+def test_contract_gate_blocks_the_append(spark, sf0001, scratch):
+    configure(spark)
+    messages = spark.read.parquet(f"{sf0001}/wal_messages.parquet")
+    watched = f"{scratch}/in"
+    stage(split_into_files(messages, f"{scratch}/parts", 1, "kafka_offset")[:1], watched)
+    contracts = (
+        spark.read.parquet(f"{sf0001}/schema_contract.parquet"),
+        spark.read.parquet(f"{sf0001}/enum_contract.parquet"),
+    )
+    appended = f"{scratch}/appended"
+    q = jobs.ingest_stream(
+        spark, watched, messages.schema, [f"{sf0001}/cdc_events.parquet"], appended, f"{scratch}/ckpt",
+        trigger=jobs.AVAILABLE_NOW, contracts=contracts,
+    )
+    with pytest.raises(Exception, match="contract"):
+        q.awaitTermination()
+    assert not os.path.exists(appended)
