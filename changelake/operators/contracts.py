@@ -1,23 +1,25 @@
 """Schema and enum contract checks over the change payloads.
 
 The contract is data: ``schema_contract`` (table, column, type name) and
-``enum_contract`` (column, allowed value).  Events are checked as a Spark job:
-each checked image is parsed once into a map of variants, joined with the
-(broadcast, size-checked) contract rows of its table, and every check becomes
-a column predicate on those (event, column) rows.  Violations are aggregated
-to one row per table, column and kind with the number of events and the first
-log position, so a report stays small however large the log is.
+``enum_contract`` (column, allowed value).  Both are small fixed tables, read
+once to the driver (with a size check) and turned into column expressions,
+exactly as a schema is.  Each checked event is then parsed once and every
+check of its table becomes a flag on that one row; only the violations are
+exploded into rows, which are aggregated to one row per table, column and
+kind with the number of distinct events and the first log position.  The
+work is one pass over the events, however many columns the contract has,
+and the report stays small however large the log is.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.functions.images import is_json_object, parse_image
-from changelake.operators.sizing import small
+from changelake.functions.images import _path, is_json_object, parse_image
 from changelake.spec import WRITES
 
 # Audit timestamps may be absent: early events do not carry them.
@@ -39,196 +41,264 @@ KEY_COLUMNS = {
     "order_items": "order_item_id",
     "payment_attempts": "payment_attempt_id",
 }
+# Contract tables are configuration; anything larger is not a contract.
+CONTRACT_ROW_LIMIT = 10_000
+
+# Violation kinds.  NULL_REQUIRED counts audit timestamps in the gate but not
+# in the drift report, so the drift variant has its own tag.
+MALFORMED = "MALFORMED"
+COLUMN_MISSING = "COLUMN_MISSING"
+NULL_REQUIRED = "NULL_REQUIRED"
+NULL_REQUIRED_DATA = "NULL_REQUIRED_DATA"
+TYPE_CHANGE = "TYPE_CHANGE"
+ENUM_VALUE = "ENUM_VALUE"
+KEY_MISMATCH = "KEY_MISMATCH"
+REFERENCE = "REFERENCE"
+UNKNOWN_PARENT = "UNKNOWN_PARENT"
+TABLE_MISSING = "TABLE_MISSING"
 
 
 class ContractViolation(RuntimeError):
     """Raised before an append when change events break the contract."""
 
 
+@dataclass(frozen=True)
+class Contract:
+    """The schema contract per table (columns in order) and the enum domains."""
+
+    columns: dict[str, tuple[tuple[str, str], ...]]
+    enums: dict[str, tuple[str, ...]]
+
+    @classmethod
+    def load(cls, contract: DataFrame, enums: DataFrame | None = None) -> "Contract":
+        rows = contract.select("table_name", "column_name", "type_name").limit(CONTRACT_ROW_LIMIT + 1).collect()
+        if len(rows) > CONTRACT_ROW_LIMIT:
+            raise ValueError(f"schema contract has more than {CONTRACT_ROW_LIMIT} rows")
+        columns: dict[str, list[tuple[str, str]]] = {}
+        for r in rows:
+            cols = columns.setdefault(r.table_name, [])
+            if (r.column_name, r.type_name) not in cols:
+                cols.append((r.column_name, r.type_name))
+        domains: dict[str, list[str]] = {}
+        if enums is not None:
+            for r in enums.select("column_name", "allowed_value").limit(CONTRACT_ROW_LIMIT + 1).collect():
+                domains.setdefault(r.column_name, []).append(r.allowed_value)
+        return cls(
+            {t: tuple(c) for t, c in columns.items()},
+            {c: tuple(v for v in vals if v is not None) for c, vals in domains.items()},
+        )
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def contract_tables(contract: DataFrame) -> DataFrame:
-    return contract.select("table_name").distinct()
+def wrong_kind(kind: Column, type_name: str) -> Column:
+    """True when a non-null JSON value has the wrong kind for the contract type:
+    integers for bigint and integer, numbers with at most two decimals for
+    decimal(18,2), strings for string and timestamp.  Quoted numbers are wrong."""
+    if type_name in ("bigint", "integer", "int"):
+        ok = kind == "BIGINT"
+    elif type_name.startswith("decimal"):
+        scale = F.regexp_extract(kind, r"^DECIMAL\(\d+,(\d+)\)$", 1)
+        ok = (kind == "BIGINT") | ((scale != "") & (scale.cast("int") <= 2))
+    else:
+        ok = kind == "STRING"
+    return ~ok
 
 
-def write_events(log: DataFrame, contract: DataFrame) -> DataFrame:
-    """INSERT and UPDATE events of contracted tables, one per sequence_number, with
-    the after image parsed once: ``is_object`` and the image as a map of variants."""
-    events = log.where(F.col("operation").isin(*WRITES)).join(
-        small(contract_tables(contract)), "table_name", "left_semi"
-    )
-    events = events.dropDuplicates(["sequence_number"]).select(
-        "sequence_number", "table_name", "primary_key", "after_image", parse_image("after_image").alias("_v")
+def key_text(value: Column) -> Column:
+    """A key value as decimal text; other values as their own text."""
+    return F.coalesce(
+        F.try_variant_get(value, "$", "bigint").cast("string"),
+        F.try_variant_get(value, "$", "string"),
     )
-    is_object = F.coalesce(F.col("after_image").rlike(r"^\s*\{") & F.col("_v").isNotNull(), F.lit(False))
-    return events.select(
-        "sequence_number",
-        "table_name",
-        "primary_key",
-        is_object.alias("is_object"),
-        F.try_variant_get("_v", "$", "map<string,variant>").alias("fields"),
+
+
+def _finding(column: str | None, kind: str, cond: Column, value: Column, text: Column) -> Column:
+    return F.when(
+        F.coalesce(cond, F.lit(False)),
+        F.struct(
+            F.lit(column).cast("string").alias("column_name"),
+            F.lit(kind).alias("violation_type"),
+            value.cast("string").alias("value"),
+            text.cast("string").alias("text"),
+        ),
     )
 
 
-def checked_events(log: DataFrame, contract: DataFrame) -> DataFrame:
-    """The write events whose after image is a JSON object."""
-    return write_events(log, contract).where("is_object").drop("is_object")
+class _Fields:
+    """Per-event columns of every contract and enum field, extracted once.
 
+    Checks run inside per-table branches, where Spark does not share common
+    subexpressions, so each field's value, JSON kind and text are first
+    materialised as plain columns of one projection.
+    """
 
-def contract_cells(checked: DataFrame, contract: DataFrame) -> DataFrame:
-    """One row per checked event and contract column of its table, with the value
-    (a variant, NULL when absent), whether the key is present and the JSON kind."""
-    cols = contract.select("table_name", "column_name", "type_name").distinct()
-    cells = checked.join(small(cols), "table_name")
-    value = F.element_at(F.col("fields"), F.col("column_name"))
-    return cells.select(
-        "sequence_number",
-        "table_name",
-        "primary_key",
-        "column_name",
-        "type_name",
-        F.map_contains_key("fields", F.col("column_name")).alias("present"),
-        value.alias("value"),
-        F.schema_of_variant(value).alias("kind"),
-        F.try_variant_get(value, "$", "string").alias("text"),
-    )
+    def __init__(self, names: list[str]):
+        self.index = {name: i for i, name in enumerate(names)}
 
+    def value(self, name: str) -> Column:
+        return F.col(f"_v{self.index[name]}")
+
+    def kind(self, name: str) -> Column:
+        return F.col(f"_k{self.index[name]}")
+
+    def text(self, name: str) -> Column:
+        return F.col(f"_t{self.index[name]}")
+
+    def extract(self, df: DataFrame, image: str, keep: list[str]) -> DataFrame:
+        values = df.select(
+            *keep,
+            *[F.try_variant_get(F.col(image), _path(n), "variant").alias(f"_v{i}") for n, i in self.index.items()],
+        )
+        return values.select(
+            *keep,
+            *[F.col(f"_v{i}") for i in self.index.values()],
+            *[F.schema_of_variant(f"_v{i}").alias(f"_k{i}") for i in self.index.values()],
+            *[F.try_variant_get(f"_v{i}", "$", "string").alias(f"_t{i}") for i in self.index.values()],
+        )
 
-def wrong_kind(kind: Column, type_name: Column) -> Column:
-    """True when a non-null JSON value has the wrong kind for the contract type:
-    integers for bigint and integer, numbers with at most two decimals for
-    decimal(18,2), strings for string and timestamp.  Quoted numbers are wrong."""
-    scale = F.regexp_extract(kind, r"^DECIMAL\(\d+,(\d+)\)$", 1)
-    is_int = kind == "BIGINT"
-    is_money = is_int | ((scale != "") & (scale.cast("int") <= 2))
-    ok = (
-        F.when(type_name.isin("bigint", "integer", "int"), is_int)
-        .when(type_name.startswith("decimal"), is_money)
-        .otherwise(kind == "STRING")
-    )
-    return (kind != "VOID") & ~ok
+
+def _table_findings(table: str, columns, contract: Contract, fields: _Fields, key: Column) -> list[Column]:
+    none = F.lit(None).cast("string")
+    out = []
+    for column, type_name in columns:
+        value, kind, text = fields.value(column), fields.kind(column), fields.text(column)
+        present = value.isNotNull()
+        is_null = kind == "VOID"
+        is_set = present & ~is_null
+        if column not in AUDIT_COLUMNS:
+            out.append(_finding(column, COLUMN_MISSING, ~present, none, none))
+        if column not in OPTIONAL_COLUMNS:
+            out.append(_finding(column, NULL_REQUIRED, present & is_null, none, none))
+            if column not in AUDIT_COLUMNS:
+                out.append(_finding(column, NULL_REQUIRED_DATA, present & is_null, none, none))
+        out.append(_finding(column, TYPE_CHANGE, is_set & wrong_kind(kind, type_name), none, text))
+        if KEY_COLUMNS.get(table) == column:
+            out.append(_finding(column, KEY_MISMATCH, is_set & (key_text(value) != key), none, none))
+        if (table, column) in REFERENCES:
+            out.append(_finding(column, REFERENCE, is_set, key_text(value), none))
+    for column, allowed in contract.enums.items():
+        text = fields.text(column)
+        bad = text.isNotNull() & (fields.kind(column) != "VOID") & ~text.isin(*allowed)
+        out.append(_finding(column, ENUM_VALUE, bad, text, none))
+    return out
+
+
+def findings(log: DataFrame, contract: Contract) -> DataFrame:
+    """Every violation of every INSERT and UPDATE event of a contracted table.
+
+    One row per (event row, column, kind); copies of an event give identical
+    rows, which the summaries count once.  Columns: sequence_number,
+    table_name, primary_key, column_name, violation_type, value, text.
+
+    Each table is checked in its own branch: the table filter prunes the
+    log to that table's partition, and only that table's fields are read.
+    """
+    keep = ["sequence_number", "table_name", "primary_key"]
+    none = F.lit(None).cast("string")
+    malformed = F.array(_finding(None, MALFORMED, F.lit(True), none, none))
+    branches = []
+    for table in sorted(contract.columns):
+        columns = contract.columns[table]
+        names = sorted({c for c, _ in columns} | set(contract.enums))
+        fields = _Fields(names)
+        events = log.where((F.col("table_name") == table) & F.col("operation").isin(*WRITES))
+        parsed = events.select(
+            *keep,
+            F.col("after_image").rlike(r"^\s*\{").alias("_braced"),
+            parse_image("after_image").alias("_image"),
+        ).select(
+            *keep,
+            F.coalesce(F.col("_braced") & F.col("_image").isNotNull(), F.lit(False)).alias("_object"),
+            "_image",
+        )
+        flagged = fields.extract(parsed, "_image", keep + ["_object"])
+        checks = F.array(*_table_findings(table, columns, contract, fields, F.col("primary_key")))
+        found = F.filter(F.when(F.col("_object"), checks).otherwise(malformed), lambda x: x.isNotNull())
+        branches.append(flagged.select(*keep, F.explode(found).alias("_f")).select(*keep, "_f.*"))
+    return _union(branches)
 
 
-def _summarise(cells: DataFrame, keys: list[str], extra: dict[str, Column] | None = None) -> DataFrame:
+def _summarise(rows: DataFrame, keys: list[str], extra: dict[str, Column] | None = None) -> DataFrame:
     aggs = [
-        F.count(F.lit(1)).alias("n_events"),
+        F.count_distinct("sequence_number").alias("n_events"),
         F.min("sequence_number").alias("first_sequence"),
     ]
     aggs += [c.alias(n) for n, c in (extra or {}).items()]
-    return cells.groupBy(*keys).agg(*aggs)
+    return rows.groupBy(*keys).agg(*aggs)
+
+
+def _kind(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.where(F.col("violation_type") == kind)
 
 
 def drift_tables(log: DataFrame, contract: DataFrame) -> DataFrame:
     """Contract tables with no change events at all (exact, case-sensitive)."""
     seen = log.select("table_name").distinct()
-    return contract_tables(contract).join(seen, "table_name", "left_anti")
-
-
-def missing_columns(cells: DataFrame) -> DataFrame:
-    return cells.where(~F.col("present") & ~F.col("column_name").isin(*AUDIT_COLUMNS))
+    return contract.select("table_name").distinct().join(seen, "table_name", "left_anti")
 
 
 def drift_columns(log: DataFrame, contract: DataFrame) -> DataFrame:
     """Contract columns (audit timestamps aside) absent from checked images."""
-    cells = contract_cells(checked_events(log, contract), contract)
-    return _summarise(missing_columns(cells), ["table_name", "column_name"])
-
-
-def type_changes(cells: DataFrame) -> DataFrame:
-    return cells.where(wrong_kind(F.col("kind"), F.col("type_name")))
+    rows = _kind(findings(log, Contract.load(contract)), COLUMN_MISSING)
+    return _summarise(rows, ["table_name", "column_name"])
 
 
 def drift_types(log: DataFrame, contract: DataFrame) -> DataFrame:
     """Contract columns whose values arrive as another JSON kind, with a sample."""
-    cells = contract_cells(checked_events(log, contract), contract)
-    return _summarise(
-        type_changes(cells),
-        ["table_name", "column_name"],
-        {"sample": F.min_by("text", "sequence_number")},
-    )
-
-
-def enum_cells(checked: DataFrame, enums: DataFrame) -> DataFrame:
-    """Values of enum columns, read from any checked image holding them, that the
-    contract does not allow (exact comparison)."""
-    columns = enums.select("column_name").distinct()
-    allowed = enums.select("column_name", F.col("allowed_value").alias("text")).distinct()
-    fields = checked.select(
-        "sequence_number", "table_name", F.explode("fields").alias("column_name", "value")
-    )
-    values = fields.join(small(columns), "column_name").select(
-        "sequence_number",
-        "table_name",
-        "column_name",
-        F.try_variant_get("value", "$", "string").alias("text"),
-    )
-    return values.where(F.col("text").isNotNull()).join(small(allowed), ["column_name", "text"], "left_anti")
+    rows = _kind(findings(log, Contract.load(contract)), TYPE_CHANGE)
+    return _summarise(rows, ["table_name", "column_name"], {"sample": F.min_by("text", "sequence_number")})
 
 
 def drift_enums(log: DataFrame, contract: DataFrame, enums: DataFrame) -> DataFrame:
     """Status values outside the enum contract, per column and value."""
-    bad = enum_cells(checked_events(log, contract), enums)
-    return _summarise(bad, ["column_name", "text"]).withColumnRenamed("text", "value")
-
-
-def null_required(cells: DataFrame, skip_audit: bool) -> DataFrame:
-    excluded = OPTIONAL_COLUMNS + (AUDIT_COLUMNS if skip_audit else ())
-    return cells.where(
-        F.col("present") & (F.col("kind") == "VOID") & ~F.col("column_name").isin(*excluded)
-    )
-
+    rows = _kind(findings(log, Contract.load(contract, enums)), ENUM_VALUE)
+    return _summarise(rows, ["column_name", "value"])
 
-def key_text(value: Column) -> Column:
-    """A key value as decimal text; other values as their own text."""
-    return F.coalesce(
-        F.try_variant_get(value, "$", "bigint").cast("string"),
-        F.try_variant_get(value, "$", "string"),
-    )
-
-
-def key_mismatches(cells: DataFrame) -> DataFrame:
-    keys = F.create_map(*[x for kv in KEY_COLUMNS.items() for x in map(F.lit, kv)])
-    is_key = F.element_at(keys, F.col("table_name")) == F.col("column_name")
-    text = key_text(F.col("value"))
-    return cells.where(is_key & text.isNotNull() & (text != F.col("primary_key")))
 
-
-def unknown_parents(log: DataFrame, cells: DataFrame) -> DataFrame:
+def unknown_parents(log: DataFrame, rows: DataFrame) -> DataFrame:
     """References whose decimal text is no primary_key of an INSERT or UPDATE
-    event of the parent table."""
-    pairs = F.create_map(
+    event of the parent table (one anti-join against the distinct parent keys)."""
+    parent_of = F.create_map(
         *[x for (t, c), p in REFERENCES.items() for x in (F.lit(f"{t}.{c}"), F.lit(p))]
     )
-    refs = cells.withColumn(
-        "parent", F.element_at(pairs, F.concat_ws(".", "table_name", "column_name"))
-    ).where(F.col("parent").isNotNull() & (F.col("kind") != "VOID") & F.col("present"))
-    refs = refs.withColumn("ref", key_text(F.col("value")))
+    refs = _kind(rows, REFERENCE).withColumn(
+        "parent", F.element_at(parent_of, F.concat_ws(".", "table_name", "column_name"))
+    )
     parents = (
         log.where(F.col("operation").isin(*WRITES))
-        .select(F.col("table_name").alias("parent"), F.col("primary_key").alias("ref"))
+        .select(F.col("table_name").alias("parent"), F.col("primary_key").alias("value"))
         .distinct()
     )
-    return refs.join(parents, ["parent", "ref"], "left_anti")
+    return refs.join(parents, ["parent", "value"], "left_anti").withColumn(
+        "violation_type", F.lit(UNKNOWN_PARENT)
+    )
 
 
 def drift_constraints(log: DataFrame, contract: DataFrame) -> DataFrame:
     """Nullability, key and reference drift per table, column and kind."""
-    cells = contract_cells(checked_events(log, contract), contract)
-    frames = [
-        null_required(cells, skip_audit=True).withColumn("kind", F.lit("NULL_REQUIRED")),
-        key_mismatches(cells).withColumn("kind", F.lit("KEY_MISMATCH")),
-        unknown_parents(log, cells).withColumn("kind", F.lit("UNKNOWN_PARENT")),
+    rows = findings(log, Contract.load(contract))
+    cols = ["sequence_number", "table_name", "column_name", "violation_type"]
+    nulls = _kind(rows, NULL_REQUIRED_DATA).withColumn("violation_type", F.lit(NULL_REQUIRED))
+    parts = [
+        nulls.select(*cols),
+        _kind(rows, KEY_MISMATCH).select(*cols),
+        unknown_parents(log, rows).select(*cols),
     ]
-    cols = ["sequence_number", "table_name", "column_name", "kind"]
-    return _summarise(_union([f.select(*cols) for f in frames]), ["table_name", "column_name", "kind"])
+    summary = _summarise(_union(parts), ["table_name", "column_name", "violation_type"])
+    return summary.select(
+        "table_name", "column_name", F.col("violation_type").alias("kind"), "n_events", "first_sequence"
+    )
 
 
 def malformed_images(log: DataFrame) -> DataFrame:
-    """Events whose before or after image is non-NULL and not one JSON object."""
-    events = log.dropDuplicates(["sequence_number"])
-    images = events.select(
+    """Events whose before or after image is non-NULL and not one JSON object.
+
+    Bad images are found first and only those narrow rows are de-duplicated.
+    """
+    images = log.select(
         "sequence_number",
         "table_name",
         F.explode(
@@ -238,77 +308,39 @@ def malformed_images(log: DataFrame) -> DataFrame:
             )
         ).alias("_i"),
     )
-    return images.where(F.col("_i.text").isNotNull() & ~is_json_object(F.col("_i.text"))).select(
-        "sequence_number", "table_name", "_i.image"
+    return (
+        images.where(F.col("_i.text").isNotNull() & ~is_json_object(F.col("_i.text")))
+        .select("sequence_number", "table_name", "_i.image")
+        .dropDuplicates(["sequence_number", "image"])
     )
 
 
+GATE_KINDS = (MALFORMED, COLUMN_MISSING, NULL_REQUIRED, TYPE_CHANGE, ENUM_VALUE, KEY_MISMATCH)
+
+
 def contract_report(
     log: DataFrame, contract: DataFrame, enums: DataFrame, full_load: bool = True
 ) -> DataFrame:
     """Every contract violation of the change events in one report.
 
     Kinds: MALFORMED, COLUMN_MISSING, NULL_REQUIRED, TYPE_CHANGE, ENUM_VALUE,
-    KEY_MISMATCH and TABLE_MISSING.  Extra tables and extra fields pass.  The
-    images are parsed once; all per-column checks are flags on the same
-    (event, column) rows, exploded into violations and aggregated together.
+    KEY_MISMATCH and TABLE_MISSING.  Extra tables and extra fields pass.
     TABLE_MISSING applies to full loads only (``full_load=False`` for an
     incremental batch, where a table may simply be quiet).
     """
-    writes = write_events(log, contract)
-    malformed = writes.where(~F.col("is_object")).select(
-        "sequence_number",
-        "table_name",
-        F.lit(None).cast("string").alias("column_name"),
-        F.lit("MALFORMED").alias("violation_type"),
-        F.lit(None).cast("string").alias("value"),
-    )
-    checked = writes.where("is_object").drop("is_object")
-    cells = contract_cells(checked, contract)
-    keys = F.create_map(*[x for kv in KEY_COLUMNS.items() for x in map(F.lit, kv)])
-    text = key_text(F.col("value"))
-    flags = [
-        ("COLUMN_MISSING", ~F.col("present") & ~F.col("column_name").isin(*AUDIT_COLUMNS)),
-        (
-            "NULL_REQUIRED",
-            F.col("present") & (F.col("kind") == "VOID") & ~F.col("column_name").isin(*OPTIONAL_COLUMNS),
-        ),
-        ("TYPE_CHANGE", wrong_kind(F.col("kind"), F.col("type_name"))),
-        (
-            "KEY_MISMATCH",
-            (F.element_at(keys, F.col("table_name")) == F.col("column_name"))
-            & text.isNotNull()
-            & (text != F.col("primary_key")),
-        ),
-    ]
-    kinds = F.filter(
-        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in flags]),
-        lambda k: k.isNotNull(),
-    )
-    per_column = cells.select(
-        "sequence_number", "table_name", "column_name", F.explode(kinds).alias("violation_type")
-    ).withColumn("value", F.lit(None).cast("string"))
-    enum_bad = enum_cells(checked, enums).select(
-        "sequence_number",
-        "table_name",
-        "column_name",
-        F.lit("ENUM_VALUE").alias("violation_type"),
-        F.col("text").alias("value"),
-    )
-    cols = ["sequence_number", "table_name", "column_name", "violation_type", "value"]
-    report = _summarise(
-        _union([f.select(*cols) for f in (malformed, per_column, enum_bad)]),
-        ["table_name", "column_name", "violation_type", "value"],
-    )
+    rows = findings(log, Contract.load(contract, enums)).where(F.col("violation_type").isin(*GATE_KINDS))
+    report = _summarise(rows, ["table_name", "column_name", "violation_type", "value"])
+    if not full_load:
+        return report
     missing_tables = drift_tables(log, contract).select(
         "table_name",
         F.lit(None).cast("string").alias("column_name"),
-        F.lit("TABLE_MISSING").alias("violation_type"),
+        F.lit(TABLE_MISSING).alias("violation_type"),
         F.lit(None).cast("string").alias("value"),
         F.lit(0).cast("bigint").alias("n_events"),
         F.lit(None).cast("bigint").alias("first_sequence"),
     )
-    return report.unionByName(missing_tables) if full_load else report
+    return report.unionByName(missing_tables)
 
 
 def enforce_contracts(report: DataFrame) -> DataFrame:

@@ -137,13 +137,14 @@ def order_total_mismatches(orders: DataFrame, items: DataFrame, strict: bool = F
 def status_changes(log: DataFrame) -> DataFrame:
     """Order UPDATE events with the status before and after, one per event."""
     updates = for_table(log, ORDERS.name).where(F.col("operation") == UPDATE)
-    return updates.dropDuplicates(["sequence_number"]).select(
+    # Statuses are read first so that only narrow rows are shuffled to drop copies.
+    return updates.select(
         "sequence_number",
         "primary_key",
         "event_timestamp",
         field_text(parse_image("before_image"), "order_status").alias("old_status"),
         field_text(parse_image("after_image"), "order_status").alias("new_status"),
-    )
+    ).dropDuplicates(["sequence_number"])
 
 
 def illegal_transitions(log: DataFrame, workflow: DataFrame, allow_same: bool = False) -> DataFrame:

@@ -45,7 +45,9 @@ def redelivered_events(spark: SparkSession, root: str) -> DataFrame:
 
 def events_per_table_day(spark: SparkSession, root: str) -> DataFrame:
     """Distinct events per table, operation and UTC day, for feed monitoring."""
-    events = distinct_events(log_at(spark, root))
+    events = distinct_events(
+        log_at(spark, root).select("sequence_number", "table_name", "operation", "event_timestamp")
+    )
     return events.groupBy(
         "table_name", "operation", utc_date("event_timestamp").alias("event_date")
     ).agg(F.count(F.lit(1)).alias("n_events"))
@@ -54,7 +56,7 @@ def events_per_table_day(spark: SparkSession, root: str) -> DataFrame:
 def busiest_keys(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
     """The row keys with the most distinct events (a skew watch), ranked."""
     counts = (
-        distinct_events(log_at(spark, root))
+        distinct_events(log_at(spark, root).select("sequence_number", *KEY))
         .groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("n_events"))
     )
@@ -99,7 +101,9 @@ def deleted_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def after_image_fields(spark: SparkSession, root: str) -> DataFrame:
     """Each event's after image as (field, value) rows, values as text."""
-    events = distinct_events(log_at(spark, root)).where(is_json_object("after_image"))
+    events = distinct_events(
+        log_at(spark, root).select("sequence_number", "table_name", "after_image")
+    ).where(is_json_object("after_image"))
     fields = events.select(
         "sequence_number",
         "table_name",
