@@ -203,6 +203,76 @@ dim_customer_history = _history(CUSTOMERS)
 dim_product_history = _history(PRODUCTS)
 
 
+def order_line_product_version(spark: SparkSession, root: str, rows_per_segment: int | None = None) -> DataFrame:
+    """Each live order line with the product version valid when its order was created.
+
+    A point-in-time join of the fact to the product dimension rebuilt from the
+    log: line points (product_id, order creation time) and version starts are
+    unioned per product and scanned in time order, each point taking the last
+    version that started at or before it, kept when it had not ended by then.
+    No line is paired with more than one version, and products with very many
+    versions or lines are split into segments.
+    """
+    from changelake.operators.latest import one_per_id
+    from changelake.operators.ordered import SEGMENT, segment_keys, with_carry
+    from changelake.plans.shop import first_event_time
+
+    log = log_at(spark, root)
+    versions = scd2_from_log(log, PRODUCTS, rows_per_segment=rows_per_segment)
+    orders = one_per_id(snapshot(log, ORDERS, with_meta=True), "order_id").join(
+        first_event_time(log, ORDERS.name), "primary_key"
+    ).select("order_id", F.col("first_at").alias("ordered_at"))
+    lines = snapshot(log, ORDER_ITEMS).join(orders, "order_id")
+    version_t = F.unix_micros("effective_from") * 2
+    point_t = F.unix_micros("ordered_at") * 2 + 1
+    version_struct = "struct<unit_price:decimal(18,2),category:string,effective_to:timestamp>"
+    starts = versions.where(F.col("product_id").isNotNull()).select(
+        "product_id",
+        version_t.alias("_t"),
+        F.lit(None).cast("bigint").alias("order_item_id"),
+        F.lit(None).cast("bigint").alias("order_id"),
+        F.lit(None).cast("timestamp").alias("ordered_at"),
+        F.lit(None).cast("decimal(18,2)").alias("line_unit_price"),
+        F.struct("unit_price", "category", "effective_to").cast(version_struct).alias("_version"),
+    )
+    points = lines.where(F.col("product_id").isNotNull()).select(
+        "product_id",
+        point_t.alias("_t"),
+        "order_item_id",
+        "order_id",
+        "ordered_at",
+        F.col("unit_price").alias("line_unit_price"),
+        F.lit(None).cast(version_struct).alias("_version"),
+    )
+    keys = ["product_id"]
+    seg = segment_keys(starts.unionByName(points), keys, "_t", rows_per_segment)
+    carried = with_carry(seg, keys, "_t", last_of=["_version"])
+    w = Window.partitionBy(*keys, SEGMENT).orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.coalesce(F.last("_version", ignorenulls=True).over(w), F.col("_carry__version"))
+    matched = carried.withColumn("_match", latest).where(F.col("_version").isNull())
+    valid = F.col("_match.effective_to").isNull() | (F.col("_match.effective_to") > F.col("ordered_at"))
+    found = matched.select(
+        "order_item_id",
+        "order_id",
+        "product_id",
+        "ordered_at",
+        "line_unit_price",
+        F.when(valid, F.col("_match.unit_price")).alias("catalog_unit_price"),
+        F.when(valid, F.col("_match.category")).alias("category"),
+    )
+    # Lines without a product id have no version to look up; they still give a row.
+    no_product = lines.where(F.col("product_id").isNull()).select(
+        "order_item_id",
+        "order_id",
+        "product_id",
+        "ordered_at",
+        F.col("unit_price").alias("line_unit_price"),
+        F.lit(None).cast("decimal(18,2)").alias("catalog_unit_price"),
+        F.lit(None).cast("string").alias("category"),
+    )
+    return found.unionByName(no_product)
+
+
 def dim_versions_at(spark: SparkSession, root: str, moment: str = AS_OF) -> DataFrame:
     """Customer versions valid at a moment, from the history rebuilt from the log."""
     return versions_at(scd2_from_log(log_at(spark, root), CUSTOMERS), utc(moment))

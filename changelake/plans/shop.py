@@ -312,6 +312,40 @@ def order_customer_version(spark: SparkSession, root: str, rows_per_segment: int
     return with_customer.unionByName(no_key)
 
 
+def order_payment_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per live order: when it was created, when a payment for it first succeeded,
+    and the seconds in between (NULL while no payment has succeeded).
+
+    Creation is the commit time of the order key's lowest-sequence event; the
+    first success is the earliest commit time of a payment-attempt event whose
+    after image shows SUCCESS for that order.  Both sides are aggregated to one
+    row per order before the join.
+    """
+    log = log_at(spark, root)
+    orders = one_per_id(snapshot(log, ORDERS, with_meta=True), "order_id")
+    created = first_event_time(log, ORDERS.name).withColumnRenamed("first_at", "created_at")
+    payments = for_table(log, PAYMENT_ATTEMPTS.name).where(F.col("operation").isin(*WRITES))
+    payments = payments.withColumn("_image", parse_image("after_image")).select(
+        typed_field(F.col("_image"), "order_id", "bigint").alias("order_id"),
+        field_text(F.col("_image"), "payment_status").alias("payment_status"),
+        "event_timestamp",
+    )
+    first_success = (
+        payments.where((F.col("payment_status") == "SUCCESS") & F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.min("event_timestamp").alias("first_success_at"))
+    )
+    out = orders.join(created, "primary_key").join(first_success, "order_id", "left")
+    return out.select(
+        "order_id",
+        "created_at",
+        "first_success_at",
+        ((F.unix_micros("first_success_at") - F.unix_micros("created_at")) / 1_000_000.0).alias(
+            "latency_seconds"
+        ),
+    )
+
+
 def _quantile_rows(df: DataFrame, column: str, quantiles, accuracy: int, keys=()) -> DataFrame:
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     agg = df.groupBy(*keys).agg(
@@ -348,6 +382,8 @@ def delivery_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10_00
 
 
 __all__ = [
+    "order_payment_latency",
+    "payment_reconciliation",
     "customer_order_value",
     "customer_status_month_end",
     "delivery_lag_quantiles",

@@ -172,9 +172,14 @@ def test_history_matches_brute_force(spark, rows_per_segment):
 
 
 def test_segmented_scans_match_plain_windows(spark, sf0001):
-    from changelake.plans import changes, shop
-
-    for query in (shop.product_price_changes, changes.late_clock_events, shop.order_customer_version):
+    from changelake.plans import changes, layers, shop
+
+    for query in (
+        shop.product_price_changes,
+        changes.late_clock_events,
+        shop.order_customer_version,
+        layers.order_line_product_version,
+    ):
         plain = sorted(map(tuple, query(spark, sf0001).collect()), key=str)
         split = sorted(map(tuple, query(spark, sf0001, rows_per_segment=5).collect()), key=str)
         assert plain == split, query.__name__
