@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from changelake.functions.images import parse_image, typed_field
 from changelake.functions.time import utc
-from changelake.operators.contracts import contract_report
+from changelake.operators.contracts import CONTRACT_ROW_LIMIT, contract_report
 from changelake.operators.history import incoming_rows, scd2_from_log, scd2_merge, versions_at
 from changelake.operators.latest import snapshot
 from changelake.operators.quality import rule_summary
@@ -160,12 +160,18 @@ dim_product_merge = _dim_merge(PRODUCTS)
 
 
 def refresh_warehouse(
-    spark: SparkSession, log: DataFrame, existing: dict[str, DataFrame], run_time: str = RUN_TIME
+    spark: SparkSession,
+    log: DataFrame,
+    existing: dict[str, DataFrame],
+    run_time: str = RUN_TIME,
+    silver_paths: dict[str, str] | None = None,
 ) -> dict[str, str]:
     """Merge both dimensions and rewrite the three facts; repoint after all writes.
 
     ``existing`` maps a dimension name to its current table; a missing one
-    counts as an empty dimension.
+    counts as an empty dimension.  Facts are the latest-state rows unchanged,
+    so when this run has just written them (``silver_paths``) the fact tables
+    point at those immutable folders instead of recomputing and copying them.
     """
     paths = {}
     for spec in DIMENSIONS:
@@ -174,7 +180,10 @@ def refresh_warehouse(
             old = spark.createDataFrame([], dimension_schema(spec))
         paths[spec.dimension] = write_path(merge_dimension(log, old, spec, run_time), f"warehouse/{spec.dimension}")
     for spec in FACTS:
-        paths[spec.fact] = write_path(snapshot(log, spec), f"warehouse/{spec.fact}")
+        if silver_paths and spec.name in silver_paths:
+            paths[spec.fact] = silver_paths[spec.name]
+        else:
+            paths[spec.fact] = write_path(snapshot(log, spec), f"warehouse/{spec.fact}")
     for name, path in paths.items():
         publish(spark, f"warehouse.{name}", path, run_time=run_time)
     return paths
@@ -319,7 +328,9 @@ def bootstrap_tables(spark: SparkSession, root: str) -> DataFrame:
     contract = read_table(spark, root, "schema_contract").withColumn(
         "_pos", F.monotonically_increasing_id()
     )
-    rows = contract.orderBy("_pos").collect()
+    rows = contract.orderBy("_pos").limit(CONTRACT_ROW_LIMIT + 1).collect()
+    if len(rows) > CONTRACT_ROW_LIMIT:
+        raise ValueError(f"schema contract has more than {CONTRACT_ROW_LIMIT} rows")
     tables: dict[str, list[tuple[str, str]]] = {}
     for r in rows:
         tables.setdefault(r.table_name, []).append(
@@ -374,7 +385,7 @@ def publish_catalog(spark: SparkSession, root: str, require_gates: bool = False)
     publish(spark, "bronze.cdc_events", table_path(root, "cdc_events"), **gate_props)
     for s in SHOP:
         publish(spark, f"silver.{s.name}", silver_paths[s.name], **gate_props)
-    refresh_warehouse(spark, log, existing)
+    refresh_warehouse(spark, log, existing, silver_paths=silver_paths)
     rows = []
     for d in DATASETS:
         rows.append(
