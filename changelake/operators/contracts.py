@@ -260,21 +260,31 @@ def drift_enums(log: DataFrame, contract: DataFrame, enums: DataFrame) -> DataFr
 
 def unknown_parents(log: DataFrame, rows: DataFrame) -> DataFrame:
     """References whose decimal text is no primary_key of an INSERT or UPDATE
-    event of the parent table (one anti-join against the distinct parent keys)."""
+    event of the parent table, summarised per table and column.
+
+    References are first aggregated per referenced value (partial
+    aggregation), so a value referenced by a large share of the events costs
+    one row in the anti-join against the distinct parent keys.
+    """
     parent_of = F.create_map(
         *[x for (t, c), p in REFERENCES.items() for x in (F.lit(f"{t}.{c}"), F.lit(p))]
     )
     refs = _kind(rows, REFERENCE).withColumn(
         "parent", F.element_at(parent_of, F.concat_ws(".", "table_name", "column_name"))
     )
+    per_value = refs.groupBy("table_name", "column_name", "parent", "value").agg(
+        F.count_distinct("sequence_number").alias("n_events"),
+        F.min("sequence_number").alias("first_sequence"),
+    )
     parents = (
         log.where(F.col("operation").isin(*WRITES))
         .select(F.col("table_name").alias("parent"), F.col("primary_key").alias("value"))
         .distinct()
     )
-    return refs.join(parents, ["parent", "value"], "left_anti").withColumn(
-        "violation_type", F.lit(UNKNOWN_PARENT)
-    )
+    missing = per_value.join(parents, ["parent", "value"], "left_anti")
+    return missing.groupBy("table_name", "column_name").agg(
+        F.sum("n_events").alias("n_events"), F.min("first_sequence").alias("first_sequence")
+    ).withColumn("kind", F.lit(UNKNOWN_PARENT))
 
 
 def drift_constraints(log: DataFrame, contract: DataFrame) -> DataFrame:
@@ -282,15 +292,12 @@ def drift_constraints(log: DataFrame, contract: DataFrame) -> DataFrame:
     rows = findings(log, Contract.load(contract))
     cols = ["sequence_number", "table_name", "column_name", "violation_type"]
     nulls = _kind(rows, NULL_REQUIRED_DATA).withColumn("violation_type", F.lit(NULL_REQUIRED))
-    parts = [
-        nulls.select(*cols),
-        _kind(rows, KEY_MISMATCH).select(*cols),
-        unknown_parents(log, rows).select(*cols),
-    ]
-    summary = _summarise(_union(parts), ["table_name", "column_name", "violation_type"])
-    return summary.select(
+    per_event = _union([nulls.select(*cols), _kind(rows, KEY_MISMATCH).select(*cols)])
+    summary = _summarise(per_event, ["table_name", "column_name", "violation_type"]).select(
         "table_name", "column_name", F.col("violation_type").alias("kind"), "n_events", "first_sequence"
     )
+    parents = unknown_parents(log, rows).select("table_name", "column_name", "kind", "n_events", "first_sequence")
+    return summary.unionByName(parents)
 
 
 def malformed_images(log: DataFrame) -> DataFrame:

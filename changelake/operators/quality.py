@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelake.functions.images import field_text, parse_image
+from changelake.operators.ordered import SEGMENT, segment_keys, with_carry
 from changelake.operators.sizing import small
 from changelake.sources.log import for_table
 from changelake.spec import ORDER_ITEMS, ORDERS, SHOP, SPECS, UPDATE, TableSpec
@@ -187,30 +188,38 @@ def transition_failures(changes: DataFrame, workflow: DataFrame, allow_same: boo
     return c.where(fails).drop("_status", "_known", "_from", "_to", "_edge")
 
 
-def dimension_validity(dim: DataFrame, key: str, name: str) -> DataFrame:
+def dimension_validity(dim: DataFrame, key: str, name: str, rows_per_segment: int | None = None) -> DataFrame:
     """Broken validity in a stored SCD2 dimension, per key and issue.
 
     A version covers ``[effective_from, effective_to)``; NULL ``effective_to``
-    is open.  Overlaps are found with one sorted pass per key (running maximum
-    of earlier ends, next start), never by pairing versions; an empty or
-    inverted range covers nothing and so overlaps nothing.
+    is open.  Overlaps are found with one sorted sweep per key (running
+    maximum of earlier ends, next start), never by pairing versions; keys with
+    very many versions are swept in segments that carry the running maximum
+    and the next start across.  An empty or inverted range covers nothing and
+    so overlaps nothing.  Flag counts are plain aggregates per key.
     """
     d = dim.dropDuplicates()
     start = F.col("effective_from")
     end = F.col("effective_to")
     valid = end.isNull() | (end > start)
     far = F.lit("9999-12-31 00:00:00").cast("timestamp")
-    w = Window.partitionBy(key).orderBy(start, F.coalesce(end, far))
-    ranged = d.where(valid).select(
-        key,
-        start,
-        F.coalesce(end, far).alias("_end"),
-        F.max(F.coalesce(end, far)).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_end"),
-        F.lead(start).over(w).alias("_next_start"),
+    ranges = d.where(valid).select(
+        key, "effective_from", F.coalesce(end, far).alias("_end"), F.unix_micros("effective_from").alias("_o")
+    )
+    seg = segment_keys(ranges, [key], "_o", rows_per_segment)
+    carried = with_carry(seg, [key], "_o", max_of=["_end"], first_of=["effective_from"])
+    w = Window.partitionBy(key, SEGMENT).orderBy("effective_from", "_end")
+    prev_end = F.greatest(
+        F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.col("_carry__end")
+    )
+    next_start = F.coalesce(F.lead("effective_from").over(w), F.col("_next_effective_from"))
+    swept = carried.select(key, "effective_from", "_end", prev_end.alias("_prev_end"), next_start.alias("_next"))
+    overlap = (
+        swept.where((F.col("_prev_end") > F.col("effective_from")) | (F.col("_next") < F.col("_end")))
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .withColumn("issue", F.lit("OVERLAP"))
     )
-    overlap = ranged.where(
-        (F.col("_prev_end") > F.col("effective_from")) | (F.col("_next_start") < F.col("_end"))
-    ).groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("issue", F.lit("OVERLAP"))
     flags = d.groupBy(key).agg(
         F.count_if(F.col("is_current")).alias("MULTIPLE_CURRENT"),
         F.count_if(end.isNotNull() & (end <= start)).alias("BAD_RANGE"),
@@ -230,7 +239,7 @@ def dimension_validity(dim: DataFrame, key: str, name: str) -> DataFrame:
     per_issue = per_issue.where(
         F.when(F.col("issue") == "MULTIPLE_CURRENT", F.col("n_rows") > 1).otherwise(F.col("n_rows") > 0)
     )
-    return per_issue.unionByName(overlap).select(
+    return per_issue.unionByName(overlap.select(key, "issue", "n_rows")).select(
         F.lit(name).alias("dimension"), F.col(key).alias("key_id"), "issue", "n_rows"
     )
 

@@ -289,3 +289,12 @@ def test_decode_and_idempotent_append(spark):
     log = log_of(spark, [(100, "orders", "INSERT", "7", None, '{"id": 7}', at(0))])
     fresh = new_events(decode_events(df), log).collect()
     assert sorted((e.sequence_number, e.primary_key) for e in fresh) == [(100, "8"), (200, "7")]
+
+
+def test_dimension_validity_split_matches_plain(spark, odd):
+    from changelake.operators.quality import dimension_validity
+
+    dim = spark.read.parquet(f"{odd}/dim_product_prior.parquet")
+    plain = sorted(map(tuple, dimension_validity(dim, "product_id", "d").collect()))
+    split = sorted(map(tuple, dimension_validity(dim, "product_id", "d", rows_per_segment=2).collect()))
+    assert plain == split and plain
