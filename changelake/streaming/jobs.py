@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changelake.functions.images import parse_image, typed_field
 from changelake.functions.time import hour_start
 from changelake.operators.latest import latest_events, snapshot
 from changelake.operators.quality import enforce_quality, rule_summary, status_changes, transition_failures
@@ -80,7 +81,9 @@ class Versioned:
         jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), jpath
 
-    def current_path(self) -> str | None:
+    def current_path(self, before_epoch: int | None = None) -> str | None:
+        """Newest complete version; with ``before_epoch``, the newest written by an
+        earlier micro-batch (so a replayed batch starts from the same base)."""
         fs, folder = self._fs(self.folder)
         if not fs.exists(folder):
             return None
@@ -89,21 +92,27 @@ class Versioned:
             reverse=True,
         )
         for name in names:
-            if name.startswith("v-"):
-                version = f"{self.folder}/{name}"
-                done, marker = self._fs(f"{version}/_SUCCESS")
-                if done.exists(marker):
-                    return version
+            if not name.startswith("v-"):
+                continue
+            if before_epoch is not None and int(name.split("-")[1]) >= before_epoch:
+                continue
+            version = f"{self.folder}/{name}"
+            done, marker = self._fs(f"{version}/_SUCCESS")
+            if done.exists(marker):
+                return version
         return None
 
-    def read(self) -> DataFrame:
-        current = self.current_path()
+    def read(self, before_epoch: int | None = None) -> DataFrame:
+        current = self.current_path(before_epoch)
         if current is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(current)
 
-    def write(self, df: DataFrame) -> str:
-        version = f"{self.folder}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    def write(self, df: DataFrame, epoch: int | None = None) -> str:
+        """Write a new version; ``epoch`` (a micro-batch id) orders versions by batch,
+        otherwise they are ordered by write time."""
+        order = epoch if epoch is not None else time.time_ns()
+        version = f"{self.folder}/v-{order:020d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         df.select(*[f.name for f in self.schema.fields]).write.parquet(version)
         return version
 
@@ -257,6 +266,74 @@ def apply_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
     return untouched.unionByName(latest_events(contested, keep_deletes=True))
 
 
+ORDER_WINNER = "sequence_number long, operation string, order_status string, total_amount decimal(18,2)"
+STATUS_DELTA = "order_status string, d_orders long, d_amounts long, d_total decimal(28,2)"
+FIGURE_STATE = T.StructType(
+    [
+        T.StructField("order_status", T.StringType()),
+        T.StructField("n_orders", T.LongType()),
+        T.StructField("n_amounts", T.LongType()),
+        T.StructField("total_amount", T.DecimalType(28, 2)),
+    ]
+)
+
+
+def _value(x):
+    """A pandas cell as a Python value, with pandas' missing markers as None."""
+    if x is None or (isinstance(x, float) and x != x):
+        return None
+    return x
+
+
+def winner_deltas(key, batches, state):
+    """Keep the winning event of one order key in the state store and emit the
+    change it makes to the per-status figures (old winner out, new one in).
+
+    An event only wins with a higher log position than the stored winner, so
+    copies, replays and late events that lost are ignored, and a late event
+    that wins replaces the state whatever the arrival order.
+    """
+    import pandas as pd
+
+    best = None
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        row = pdf.loc[pdf["sequence_number"].idxmax()]
+        if best is None or row["sequence_number"] > best["sequence_number"]:
+            best = row
+    old = state.get if state.exists else None
+    out = []
+    if best is not None and (old is None or int(best["sequence_number"]) > old[0]):
+        status, amount = _value(best["order_status"]), _value(best["total_amount"])
+        if old is not None and old[1] != DELETE:
+            old_amount = old[3]
+            out.append((old[2], -1, -1 if old_amount is not None else 0, -old_amount if old_amount is not None else None))
+        if best["operation"] != DELETE:
+            out.append((status, 1, 1 if amount is not None else 0, amount))
+        state.update((int(best["sequence_number"]), best["operation"], status, amount))
+    yield pd.DataFrame(out, columns=["order_status", "d_orders", "d_amounts", "d_total"])
+
+
+class StatusFigures(Versioned):
+    """Per-status figures kept as versions written by micro-batch id."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, FIGURE_STATE)
+
+    def figures(self, before_epoch: int | None = None) -> DataFrame:
+        return super().read(before_epoch).select(
+            "order_status",
+            "n_orders",
+            F.when(F.col("n_amounts") > 0, F.coalesce("total_amount", F.lit(0).cast("decimal(28,2)")))
+            .cast("decimal(28,2)")
+            .alias("total_amount"),
+        )
+
+    def read(self, before_epoch: int | None = None) -> DataFrame:
+        return self.figures(before_epoch)
+
+
 def orders_by_status_stream(
     spark: SparkSession,
     log_path: str,
@@ -264,31 +341,52 @@ def orders_by_status_stream(
     checkpoint: str,
     trigger: str = FIVE_MINUTES,
     files_per_batch: int | None = None,
-) -> tuple[object, Versioned]:
+) -> tuple[object, StatusFigures]:
     """Live order counts and value per status, republished after every micro-batch.
 
-    The latest event per order key is kept as state; a batch only changes the
-    keys it touches, and a late event replaces a key's state only when its log
-    position is higher, so arrival order never matters.
+    The winning event of every order key lives in Spark's state store
+    (``applyInPandasWithState``, checkpointed and incremental: a batch loads
+    only the keys it touches).  Each batch emits the figure changes of the
+    keys whose winner changed; they are added to the previous figures and
+    written as the version of that batch, so a replayed batch rewrites the
+    same version instead of counting twice.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     configure(spark)
-    source = read_stream(spark, log_path, ENVELOPE, files_per_batch)
-    state = Versioned(spark, f"{state_folder}/orders_state", STATE)
-    figures = Versioned(spark, f"{state_folder}/figures", FIGURES)
+    events = for_table(read_stream(spark, log_path, ENVELOPE, files_per_batch), ORDERS.name)
+    parsed = events.withColumn("_image", parse_image("after_image")).select(
+        "primary_key",
+        "sequence_number",
+        "operation",
+        typed_field(F.col("_image"), "order_status", "string").alias("order_status"),
+        typed_field(F.col("_image"), "total_amount", "decimal(18,2)").alias("total_amount"),
+    )
+    deltas = parsed.groupBy("primary_key").applyInPandasWithState(
+        winner_deltas, STATUS_DELTA, ORDER_WINNER, "append", GroupStateTimeout.NoTimeout
+    )
+    figures = StatusFigures(spark, f"{state_folder}/figures")
 
     def process(batch: DataFrame, epoch: int) -> None:
-        orders = for_table(batch, ORDERS.name)
-        new_state = state.read()
-        new_state = apply_batch(new_state, orders)
-        version = state.write(new_state)
-        live = snapshot(spark.read.schema(STATE).parquet(version), ORDERS)
-        figures.write(
-            live.groupBy("order_status").agg(
-                F.count(F.lit(1)).alias("n_orders"), F.sum("total_amount").alias("total_amount")
+        change = batch.groupBy("order_status").agg(
+            F.sum("d_orders").alias("n_orders"),
+            F.sum("d_amounts").alias("n_amounts"),
+            F.sum("d_total").alias("total_amount"),
+        )
+        base = Versioned.read(figures, before_epoch=epoch)
+        merged = (
+            base.unionByName(change)
+            .groupBy("order_status")
+            .agg(
+                F.sum("n_orders").cast("bigint").alias("n_orders"),
+                F.sum("n_amounts").cast("bigint").alias("n_amounts"),
+                F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"),
             )
+            .where(F.col("n_orders") != 0)
         )
+        figures.write(merged, epoch=epoch)
 
-    return run(source, process, checkpoint, trigger), figures
+    return run(deltas, process, checkpoint, trigger), figures
 
 
 ALERTS = T.StructType(
