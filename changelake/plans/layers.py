@@ -369,23 +369,33 @@ def run_gates(spark: SparkSession, root: str, log: DataFrame, silver_paths: dict
 def publish_catalog(spark: SparkSession, root: str, require_gates: bool = False) -> DataFrame:
     """Register the eleven layer datasets with owner, refresh interval and description.
 
-    Both gates are evaluated first and their outcome is stored as table
-    properties.  With ``require_gates=True`` nothing is published unless both
-    pass; the default publishes and marks the outcome, because the given
-    change log carries known contract drift and quality faults.
+    Everything is derived from the change log alone: the latest-state tables,
+    the facts (the latest-state folders themselves, not copies) and both
+    dimensions as full histories rebuilt from the log.  Both gates are
+    evaluated first and their outcome is stored as table properties.  With
+    ``require_gates=True`` nothing is published unless both pass; the default
+    publishes and marks the outcome, because the given change log carries
+    known contract drift and quality faults.
     """
     log = log_at(spark, root)
     silver_paths = {s.name: write_path(snapshot(log, s), f"silver/{s.name}") for s in SHOP}
     contract_ok, quality_ok = run_gates(spark, root, log, silver_paths)
     if require_gates and not (contract_ok and quality_ok):
         raise RuntimeError(f"gates failed: contract={contract_ok} quality={quality_ok}; nothing published")
-    existing = {s.dimension: read_table(spark, root, f"{s.dimension}_prior") for s in DIMENSIONS}
-    gate_props = {"contract_gate": "passed" if contract_ok else "failed",
-                  "quality_gate": "passed" if quality_ok else "failed"}
+    dim_paths = {
+        spec.dimension: write_path(scd2_from_log(log, spec), f"warehouse/{spec.dimension}") for spec in DIMENSIONS
+    }
+    gate_props = {
+        "contract_gate": "passed" if contract_ok else "failed",
+        "quality_gate": "passed" if quality_ok else "failed",
+    }
     publish(spark, "bronze.cdc_events", table_path(root, "cdc_events"), **gate_props)
     for s in SHOP:
         publish(spark, f"silver.{s.name}", silver_paths[s.name], **gate_props)
-    refresh_warehouse(spark, log, existing, silver_paths=silver_paths)
+    for spec in DIMENSIONS:
+        publish(spark, f"warehouse.{spec.dimension}", dim_paths[spec.dimension], **gate_props)
+    for spec in FACTS:
+        publish(spark, f"warehouse.{spec.fact}", silver_paths[spec.name], **gate_props)
     rows = []
     for d in DATASETS:
         rows.append(
