@@ -23,25 +23,20 @@ def parse_image(image: Column | str) -> Column:
     return F.try_parse_json(_col(image))
 
 
-def _path(field: str) -> str:
+def field_path(field: str) -> str:
     escaped = field.replace("\\", "\\\\").replace("'", "\\'")
     return f"$['{escaped}']"
 
 
 def typed_field(variant: Column, field: str, data_type: str) -> Column:
     """One top-level field cast to ``data_type``; NULL when absent or not convertible."""
-    return F.try_variant_get(variant, _path(field), data_type)
+    return F.try_variant_get(variant, field_path(field), data_type)
 
 
 def field_text(variant: Column, field: str) -> Column:
     """A top-level field as text: strings unquoted, numbers in decimal notation,
     nested values as JSON; NULL for JSON null or a missing field."""
-    return F.try_variant_get(variant, _path(field), "string")
-
-
-def has_field(variant: Column, field: str) -> Column:
-    """True when the object holds ``field`` as a key, even with a null value."""
-    return F.try_variant_get(variant, _path(field), "variant").isNotNull()
+    return F.try_variant_get(variant, field_path(field), "string")
 
 
 def is_json_object(image: Column | str) -> Column:

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.functions.images import _path, is_json_object, parse_image
+from changelake.functions.images import field_path, is_json_object, parse_image
 from changelake.spec import WRITES
 
 # Audit timestamps may be absent: early events do not carry them.
@@ -150,7 +150,7 @@ class _Fields:
     def extract(self, df: DataFrame, image: str, keep: list[str]) -> DataFrame:
         values = df.select(
             *keep,
-            *[F.try_variant_get(F.col(image), _path(n), "variant").alias(f"_v{i}") for n, i in self.index.items()],
+            *[F.try_variant_get(F.col(image), field_path(n), "variant").alias(f"_v{i}") for n, i in self.index.items()],
         )
         return values.select(
             *keep,

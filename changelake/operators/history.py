@@ -22,17 +22,7 @@ from changelake.functions.images import parse_image, typed_field
 from changelake.operators.latest import one_per_id, snapshot
 from changelake.operators.ordered import segment_keys, with_carry
 from changelake.sources.log import before, for_table
-from changelake.spec import DELETE, WRITES, TableSpec, dimension_schema
-
-
-def empty_dimension(spark, spec: TableSpec) -> DataFrame:
-    return spark.createDataFrame([], dimension_schema(spec))
-
-
-def _null_safe_equal(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    return F.expr("true") if not columns else _and(
-        [left[c].eqNullSafe(right[c]) for c in columns]
-    )
+from changelake.spec import DELETE, WRITES, TableSpec
 
 
 def _and(preds: list[Column]) -> Column:

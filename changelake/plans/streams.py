@@ -42,7 +42,7 @@ def stream_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
         trigger=jobs.AVAILABLE_NOW,
     )
     _finish(query)
-    return jobs._read_appended(spark, append_path, ENVELOPE).select(*ENVELOPE_COLUMNS)
+    return jobs.read_appended(spark, append_path, ENVELOPE).select(*ENVELOPE_COLUMNS)
 
 
 def stream_event_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +81,7 @@ def stream_transition_alerts(spark: SparkSession, root: str) -> DataFrame:
         trigger=jobs.AVAILABLE_NOW,
     )
     _finish(query)
-    return jobs._read_appended(spark, alerts, jobs.ALERTS)
+    return jobs.read_appended(spark, alerts, jobs.ALERTS)
 
 
 def stream_warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -117,7 +117,7 @@ class Versioned:
         return version
 
 
-def _read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(fs_path):
@@ -154,7 +154,7 @@ def ingest_stream(
     def process(batch: DataFrame, epoch: int) -> None:
         events = bus.decode_events(batch)
         logs = [spark.read.schema(ENVELOPE).parquet(p).select(*ENVELOPE_COLUMNS) for p in base_logs]
-        logs.append(_read_appended(spark, append_path, ENVELOPE).select(*ENVELOPE_COLUMNS))
+        logs.append(read_appended(spark, append_path, ENVELOPE).select(*ENVELOPE_COLUMNS))
         log = logs[0]
         for extra in logs[1:]:
             log = log.unionByName(extra)
@@ -215,7 +215,7 @@ def event_counts_stream(
         # The counted log is the source of truth: append the batch's unseen
         # events, then recount every window the batch touches from it.  A
         # batch replayed after a crash appends nothing and recounts the same.
-        seen = _read_appended(spark, counted_path, COUNTED).where(
+        seen = read_appended(spark, counted_path, COUNTED).where(
             F.col("sequence_number").between(bounds.lo, bounds.hi)
         )
         events.join(seen.select("sequence_number"), "sequence_number", "left_anti").write.mode(
@@ -418,7 +418,7 @@ def transition_alerts_stream(
 
     def process(batch: DataFrame, epoch: int) -> None:
         failures = transition_failures(status_changes(batch), workflow).select(*ALERTS.fieldNames())
-        emitted = _read_appended(spark, alerts_path, ALERTS).select("sequence_number")
+        emitted = read_appended(spark, alerts_path, ALERTS).select("sequence_number")
         fresh = failures.join(emitted, "sequence_number", "left_anti")
         fresh.write.mode("append").parquet(alerts_path)
 
@@ -456,7 +456,7 @@ def warehouse_refresh_stream(
         staged = f"{state_folder}/staged/{epoch}-{uuid.uuid4().hex}"
         batch.select(*ENVELOPE_COLUMNS).write.parquet(staged)
         events = spark.read.schema(ENVELOPE).parquet(staged).dropDuplicates(["sequence_number"])
-        log = _read_appended(spark, log_folder, ENVELOPE)
+        log = read_appended(spark, log_folder, ENVELOPE)
         fresh = bus.new_events(events, log)
         bus.append_log(fresh, log_folder)
         log = spark.read.schema(ENVELOPE).parquet(log_folder).select(*ENVELOPE_COLUMNS)
