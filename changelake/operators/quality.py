@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from changelake.functions.images import field_text, parse_image
 from changelake.operators.ordered import SEGMENT, segment_keys, with_carry
-from changelake.operators.sizing import small
 from changelake.sources.log import for_table
 from changelake.spec import ORDER_ITEMS, ORDERS, SHOP, SPECS, UPDATE, TableSpec
 
@@ -153,39 +152,45 @@ def illegal_transitions(log: DataFrame, workflow: DataFrame, allow_same: bool =
 
     Skipped when the old status is NULL.  Fails when the old status is no
     status of the workflow, the new status is NULL or equals the old one, or
-    the pair is not a permitted edge.  The workflow is a small rule table and
-    is broadcast after a size check; the events are never collected.
+    the pair is not a permitted edge.  The workflow is a small rule table,
+    read once into literal predicates; the events are never collected.
     """
     return transition_failures(status_changes(log), workflow, allow_same).select(
         "sequence_number", "primary_key", "old_status", "new_status"
     )
 
 
+# The workflow is configuration (a handful of edges); anything larger is not a workflow.
+WORKFLOW_ROW_LIMIT = 10_000
+
+
+def workflow_edges(workflow: DataFrame) -> set[tuple[str, str]]:
+    """The permitted (from, to) status changes, read once with a size check."""
+    rows = workflow.select("from_status", "to_status").limit(WORKFLOW_ROW_LIMIT + 1).collect()
+    if len(rows) > WORKFLOW_ROW_LIMIT:
+        raise ValueError(f"status workflow has more than {WORKFLOW_ROW_LIMIT} rows")
+    return {(r.from_status, r.to_status) for r in rows}
+
+
 def transition_failures(changes: DataFrame, workflow: DataFrame, allow_same: bool = False) -> DataFrame:
-    edges = workflow.select(
-        F.col("from_status").alias("_from"), F.col("to_status").alias("_to"), F.lit(True).alias("_edge")
-    ).distinct()
-    known = (
-        workflow.select(F.col("from_status").alias("_status"))
-        .union(workflow.select(F.col("to_status").alias("_status")))
-        .distinct()
-        .withColumn("_known", F.lit(True))
-    )
-    c = changes.where(F.col("old_status").isNotNull())
-    c = c.join(small(known), c["old_status"] == F.col("_status"), "left")
-    c = c.join(
-        small(edges),
-        (c["old_status"] == F.col("_from")) & (c["new_status"] == F.col("_to")),
-        "left",
-    )
-    same = F.col("new_status") == F.col("old_status")
+    """Status changes that break the workflow, as plain column predicates.
+
+    The workflow is a small configuration table: its statuses and edges
+    become literal sets, so checking needs no join and no shuffle.
+    """
+    edges = workflow_edges(workflow)
+    known = sorted({s for edge in edges for s in edge if s is not None})
+    pairs = sorted(f"{a}\u0000{b}" for a, b in edges if a is not None and b is not None)
+    old, new = F.col("old_status"), F.col("new_status")
+    same = new == old
+    is_edge = F.concat(old, F.lit("\u0000"), new).isin(*pairs) if pairs else F.lit(False)
     fails = (
-        F.col("_known").isNull()
-        | F.col("new_status").isNull()
-        | (same if not allow_same else F.lit(False))
-        | (F.col("_edge").isNull() & (~same if allow_same else F.lit(True)))
+        ~old.isin(*known)
+        | new.isNull()
+        | (F.lit(False) if allow_same else same)
+        | (~is_edge & (~same if allow_same else F.lit(True)))
     )
-    return c.where(fails).drop("_status", "_known", "_from", "_to", "_edge")
+    return changes.where(old.isNotNull() & fails)
 
 
 def dimension_validity(dim: DataFrame, key: str, name: str, rows_per_segment: int | None = None) -> DataFrame:

@@ -19,6 +19,14 @@ def small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return df
 
 
+def materialize_all(frames: dict[str, DataFrame], prefix: str) -> dict[str, DataFrame]:
+    """``materialize`` several frames, writing them as concurrent jobs."""
+    from changelake.sources.tables import write_paths
+
+    paths = write_paths(frames, prefix)
+    return {name: frames[name].sparkSession.read.parquet(path) for name, path in paths.items()}
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared work folder and read it back.
 

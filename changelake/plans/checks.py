@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changelake.operators import contracts, quality
 from changelake.operators.latest import snapshots
-from changelake.operators.sizing import materialize
+from changelake.operators.sizing import materialize_all
 from changelake.plans.changes import log_at
 from changelake.sources.log import read_table
 from changelake.spec import ORDER_ITEMS, ORDERS
@@ -14,7 +14,7 @@ from changelake.spec import ORDER_ITEMS, ORDERS
 
 def _latest_tables(log: DataFrame) -> dict[str, DataFrame]:
     """The five latest-state tables, materialised once for the rules that share them."""
-    return {name: materialize(df, f"checks/{name}") for name, df in snapshots(log).items()}
+    return materialize_all(snapshots(log), "checks")
 
 
 def dq_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from changelake.operators.quality import rule_summary
 from changelake.plans.changes import log_at
 from changelake.session import shared_dir
 from changelake.sources.log import for_table, read_table, table_path
-from changelake.sources.tables import ensure_database, read_or_empty, register, write_path
+from changelake.sources.tables import ensure_database, read_or_empty, register, write_path, write_paths
 from changelake.spec import (
     CUSTOMERS,
     DELETE,
@@ -117,7 +117,7 @@ def _counts(frames: dict[str, DataFrame], current: dict[str, str] | None = None)
 
 def refresh_silver(spark: SparkSession, log: DataFrame, specs=SHOP) -> dict[str, str]:
     """Write every latest-state table to a fresh folder, then repoint them all."""
-    paths = {s.name: write_path(snapshot(log, s), f"silver/{s.name}") for s in specs}
+    paths = write_paths({s.name: snapshot(log, s) for s in specs}, "silver")
     for s in specs:
         publish(spark, f"silver.{s.name}", paths[s.name])
     return paths
@@ -173,17 +173,19 @@ def refresh_warehouse(
     so when this run has just written them (``silver_paths``) the fact tables
     point at those immutable folders instead of recomputing and copying them.
     """
-    paths = {}
+    frames = {}
     for spec in DIMENSIONS:
         old = existing.get(spec.dimension)
         if old is None:
             old = spark.createDataFrame([], dimension_schema(spec))
-        paths[spec.dimension] = write_path(merge_dimension(log, old, spec, run_time), f"warehouse/{spec.dimension}")
+        frames[spec.dimension] = merge_dimension(log, old, spec, run_time)
+    reused = {}
     for spec in FACTS:
         if silver_paths and spec.name in silver_paths:
-            paths[spec.fact] = silver_paths[spec.name]
+            reused[spec.fact] = silver_paths[spec.name]
         else:
-            paths[spec.fact] = write_path(snapshot(log, spec), f"warehouse/{spec.fact}")
+            frames[spec.fact] = snapshot(log, spec)
+    paths = {**write_paths(frames, "warehouse"), **reused}
     for name, path in paths.items():
         publish(spark, f"warehouse.{name}", path, run_time=run_time)
     return paths
@@ -301,10 +303,10 @@ def restore(spark: SparkSession, log: DataFrame, moment: str) -> dict[str, str]:
     """Rebuild the five latest-state tables and both dimension histories as of
     ``moment`` from the log alone, into fresh folders; returns their paths."""
     cut = utc(moment)
-    paths = {s.name: write_path(snapshot(log, s, as_of=cut), f"restore/{s.name}") for s in SHOP}
+    frames = {s.name: snapshot(log, s, as_of=cut) for s in SHOP}
     for spec in DIMENSIONS:
-        paths[spec.dimension] = write_path(scd2_from_log(log, spec, as_of=cut), f"restore/{spec.dimension}")
-    return paths
+        frames[spec.dimension] = scd2_from_log(log, spec, as_of=cut)
+    return write_paths(frames, "restore")
 
 
 def point_in_time_restore(spark: SparkSession, root: str, moment: str = AS_OF) -> DataFrame:
@@ -378,13 +380,11 @@ def publish_catalog(spark: SparkSession, root: str, require_gates: bool = False)
     known contract drift and quality faults.
     """
     log = log_at(spark, root)
-    silver_paths = {s.name: write_path(snapshot(log, s), f"silver/{s.name}") for s in SHOP}
+    silver_paths = write_paths({s.name: snapshot(log, s) for s in SHOP}, "silver")
     contract_ok, quality_ok = run_gates(spark, root, log, silver_paths)
     if require_gates and not (contract_ok and quality_ok):
         raise RuntimeError(f"gates failed: contract={contract_ok} quality={quality_ok}; nothing published")
-    dim_paths = {
-        spec.dimension: write_path(scd2_from_log(log, spec), f"warehouse/{spec.dimension}") for spec in DIMENSIONS
-    }
+    dim_paths = write_paths({spec.dimension: scd2_from_log(log, spec) for spec in DIMENSIONS}, "warehouse")
     gate_props = {
         "contract_gate": "passed" if contract_ok else "failed",
         "quality_gate": "passed" if quality_ok else "failed",

@@ -36,6 +36,22 @@ def write_path(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return path
 
 
+def write_paths(frames: dict[str, DataFrame], prefix: str) -> dict[str, str]:
+    """Write several independent datasets to fresh folders as concurrent Spark jobs.
+
+    Each write is its own job; submitting them together lets the scheduler
+    fill idle executors while another job waits on a shuffle.  Returns the
+    folders once every write has finished; any failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not frames:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(8, len(frames))) as pool:
+        futures = {name: pool.submit(write_path, df, f"{prefix}/{name}") for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def read_or_empty(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """A catalog table, or a typed empty frame on a first run."""
     if spark.catalog.tableExists(table):
