@@ -111,9 +111,13 @@ def scd2_from_log(
     as_of=None,
     tracked: list[str] | None = None,
     rows_per_segment: int | None = None,
+    with_key: bool = False,
 ) -> DataFrame:
     """The full SCD2 history of ``spec`` rebuilt from the change log.
 
+    ``with_key`` keeps the row key text (``primary_key``) of each version, so
+    that an incremental refresh can replace the versions of touched keys.
+
     Events are one per ``sequence_number`` and grouped by ``primary_key``
     text.  Keys with very many events are split into contiguous segments of
     their log order, and each segment starts from a carry of the segments
@@ -182,6 +186,7 @@ def scd2_from_log(
     next_time = F.coalesce(F.lead("_time").over(w2), F.col("_next__time"))
     versions = ends.select("*", next_time.alias("_end")).where("_opens")
     return versions.select(
+        *(["primary_key"] if with_key else []),
         *spec.column_names,
         F.col("_time").alias("effective_from"),
         F.col("_end").alias("effective_to"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from changelake.operators.quality import enforce_quality, rule_summary, status_c
 from changelake.session import configure
 from changelake.sources import bus
 from changelake.sources.log import for_table
-from changelake.spec import DELETE, ENVELOPE, ENVELOPE_COLUMNS, ORDERS, SHOP
+from changelake.operators.history import scd2_from_log
+from changelake.spec import DELETE, ENVELOPE, ENVELOPE_COLUMNS, ORDERS, SHOP, dimension_schema
 
 FIVE_MINUTES = "5 minutes"
 AVAILABLE_NOW = "available_now"
@@ -425,6 +427,19 @@ def transition_alerts_stream(
     return run(source, process, checkpoint, trigger)
 
 
+@dataclass
+class WarehouseTables:
+    """The tables a warehouse stream keeps: latest events, latest-state tables
+    (published only when the quality rules pass) and dimensions with keys."""
+
+    latest: Versioned
+    silver: dict[str, Versioned]
+    dimensions: dict[str, Versioned]
+
+    def read(self) -> DataFrame:
+        return self.latest.read()
+
+
 def warehouse_refresh_stream(
     spark: SparkSession,
     log_path: str,
@@ -433,15 +448,16 @@ def warehouse_refresh_stream(
     workflow: DataFrame | None = None,
     trigger: str = FIVE_MINUTES,
     files_per_batch: int | None = None,
-) -> tuple[object, Versioned]:
-    """Keep the latest-event state and the latest-state tables current.
+) -> tuple[object, WarehouseTables]:
+    """Keep the latest-event state, the latest-state tables and both dimensions current.
 
     Each micro-batch is appended to the job's own change log (new identities
-    only), the keys it touches are recomputed from that whole log, so a late
-    event in the middle of a key's history counts exactly as in a batch run,
-    and the latest-state tables are rebuilt from the new state.  With a
-    ``workflow`` the quality rules run first and the tables are published
-    only when every rule passes.
+    only), and the keys it touches are recomputed from that whole log, so a
+    late event in the middle of a key's history counts exactly as in a batch
+    run: their winning events replace the latest-event state, and their SCD2
+    histories replace their versions in the dimension state.  The latest-state
+    tables are rebuilt from the new state.  With a ``workflow`` the quality
+    rules run first and the tables are published only when every rule passes.
     """
     configure(spark)
     source = read_stream(spark, log_path, ENVELOPE, files_per_batch)
@@ -450,6 +466,15 @@ def warehouse_refresh_stream(
     published: dict[str, Versioned] = {
         s.name: Versioned(spark, f"{state_folder}/silver/{s.name}", s.schema) for s in SHOP
     }
+    dimensions: dict[str, Versioned] = {
+        s.dimension: Versioned(
+            spark,
+            f"{state_folder}/dimensions/{s.dimension}",
+            T.StructType([T.StructField("primary_key", T.StringType())] + dimension_schema(s).fields),
+        )
+        for s in SHOP
+        if s.dimension
+    }
 
     def process(batch: DataFrame, epoch: int) -> None:
         touched = batch.select("table_name", "primary_key").distinct()
@@ -467,6 +492,13 @@ def warehouse_refresh_stream(
         current = state.read().join(touched, ["table_name", "primary_key"], "left_anti")
         version = state.write(current.unionByName(recomputed))
         latest = spark.read.schema(STATE).parquet(version)
+        for spec in SHOP:
+            if not spec.dimension:
+                continue
+            keys = touched.where(F.col("table_name") == spec.name).select("table_name", "primary_key")
+            history = scd2_from_log(log.join(keys, ["table_name", "primary_key"], "left_semi"), spec, with_key=True)
+            kept = dimensions[spec.dimension].read().join(keys.select("primary_key"), "primary_key", "left_anti")
+            dimensions[spec.dimension].write(kept.unionByName(history))
         tables = {s.name: snapshot(latest, s) for s in SHOP}
         if workflow is not None:
             summary = rule_summary(tables, log, workflow)
@@ -477,7 +509,7 @@ def warehouse_refresh_stream(
         for s in SHOP:
             published[s.name].write(tables[s.name])
 
-    return run(source, process, checkpoint, trigger), state
+    return run(source, process, checkpoint, trigger), WarehouseTables(state, published, dimensions)
 
 
 __all__ = [

@@ -19,7 +19,8 @@ from changelake.operators.latest import latest_events, snapshot
 from changelake.operators.quality import illegal_transitions
 from changelake.sources import bus
 from changelake.sources.log import read_log
-from changelake.spec import ENVELOPE_COLUMNS, ORDERS
+from changelake.operators.history import scd2_from_log
+from changelake.spec import CUSTOMERS, ENVELOPE_COLUMNS, ORDERS, PRODUCTS
 from changelake.streaming import jobs
 from tests.compare import rows
 
@@ -141,6 +142,9 @@ def test_warehouse_stream_matches_batch_latest(spark, sf0001, scratch):
     )
     want = latest_events(log).select("table_name", "primary_key", "sequence_number", "operation")
     assert rows(got.collect()) == rows(want.collect())
+    for spec in (CUSTOMERS, PRODUCTS):
+        streamed = state.dimensions[spec.dimension].read().drop("primary_key")
+        assert rows(streamed.collect()) == rows(scd2_from_log(log, spec).collect())
 
 
 def test_contract_gate_blocks_the_append(spark, sf0001, scratch):
