@@ -332,6 +332,71 @@ def rule_summary(tables: dict[str, DataFrame], log: DataFrame, workflow: DataFra
     return out.withColumn("passed", F.col("n_failed") == 0)
 
 
+def failure_records(
+    tables: dict[str, DataFrame], log: DataFrame, workflow: DataFrame, checked_at, specs=SHOP
+) -> DataFrame:
+    """Every failing record of every rule, as one validation-failure row each:
+    rule_name, table_name, record_id (the row's own key value as text; the
+    row key for transitions), failure_reason and event_timestamp (the check
+    time).  Built from the same rules as ``rule_summary``.
+    """
+    at = checked_at.cast("timestamp")
+    frames = []
+    for s in specs:
+        df = tables[s.name]
+        dups = df.groupBy(F.col(s.key).alias("_dup")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        frames.append(
+            df.select(s.key).join(dups, F.col(s.key).eqNullSafe(F.col("_dup")), "inner").select(
+                F.lit("duplicate_key").alias("rule_name"),
+                F.lit(s.name).alias("table_name"),
+                F.col(s.key).cast("string").alias("record_id"),
+                F.format_string("%s occurs %d times", F.coalesce(F.col(s.key).cast("string"), F.lit("NULL")), "_n")
+                .alias("failure_reason"),
+            )
+        )
+        cells = [
+            F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("r"), F.format_string("%s is NULL", F.lit(c)).alias("m")))
+            for c in s.required
+        ] + [
+            F.when(F.col(c) < 0, F.struct(F.lit("negative_amount").alias("r"),
+                                          F.format_string("%s is negative: %s", F.lit(c), F.col(c).cast("string")).alias("m")))
+            for c in s.money
+        ]
+        frames.append(
+            df.select(F.col(s.key).cast("string").alias("record_id"), F.explode(F.filter(F.array(*cells), lambda x: x.isNotNull())).alias("_f"))
+            .select(F.col("_f.r").alias("rule_name"), F.lit(s.name).alias("table_name"), "record_id", F.col("_f.m").alias("failure_reason"))
+        )
+    frames.append(
+        orphans(tables, specs).select(
+            F.lit("orphan").alias("rule_name"),
+            F.col("child_table").alias("table_name"),
+            F.col("child_id").cast("string").alias("record_id"),
+            F.format_string("%s %s has no parent", "fk_column", F.coalesce(F.col("fk_value").cast("string"), F.lit("NULL")))
+            .alias("failure_reason"),
+        )
+    )
+    frames.append(
+        order_total_mismatches(tables[ORDERS.name], tables[ORDER_ITEMS.name]).select(
+            F.lit("order_total").alias("rule_name"),
+            F.lit(ORDERS.name).alias("table_name"),
+            F.col("order_id").cast("string").alias("record_id"),
+            F.format_string("total %s differs from line sum %s", F.col("total_amount").cast("string"),
+                            F.col("calculated_total").cast("string")).alias("failure_reason"),
+        )
+    )
+    frames.append(
+        illegal_transitions(log, workflow).select(
+            F.lit("illegal_transition").alias("rule_name"),
+            F.lit(ORDERS.name).alias("table_name"),
+            F.col("primary_key").alias("record_id"),
+            F.format_string("status %s -> %s breaks the workflow (event %d)",
+                            F.coalesce("old_status", F.lit("NULL")), F.coalesce("new_status", F.lit("NULL")),
+                            "sequence_number").alias("failure_reason"),
+        )
+    )
+    return _union(frames).withColumn("event_timestamp", at)
+
+
 def df_of_pairs(anchor: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """A small literal DataFrame of (table_name, column_name) pairs."""
     spark = anchor.sparkSession

@@ -119,6 +119,36 @@ def after_image_fields(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def compacted_log(spark: SparkSession, root: str) -> DataFrame:
+    """The change log compacted to one INSERT per live row key.
+
+    Each key keeps its winning log position, commit time and key text; the
+    image is the typed latest-state row written back as JSON.  Replaying the
+    compacted log gives the same latest-state tables as the full log, so it
+    can seed a new consumer or replace old log partitions after retention.
+    """
+    from functools import reduce
+
+    from changelake.operators.latest import snapshot
+    from changelake.sources.changes import encode_changes
+    from changelake.spec import INSERT, SHOP
+
+    log = log_at(spark, root)
+    parts = []
+    for spec in SHOP:
+        rows = snapshot(log, spec, with_meta=True)
+        changes = rows.select(
+            "sequence_number",
+            F.lit(INSERT).alias("operation"),
+            "primary_key",
+            F.lit(None).cast(spec.schema).alias("before"),
+            F.struct(*spec.column_names).alias("after"),
+            "event_timestamp",
+        )
+        parts.append(encode_changes(changes, spec))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def malformed_images(spark: SparkSession, root: str) -> DataFrame:
     """Events whose images are not JSON objects, written to a quarantine table.
 

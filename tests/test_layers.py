@@ -66,3 +66,16 @@ def test_bootstrap_creates_empty_typed_tables(spark, sf0001):
     types = {(r.table_name, r.column_name): r.data_type for r in out}
     assert types[("order_items", "quantity")] == "int"
     assert types[("dim_product", "is_current")] == "boolean"
+
+
+def test_failure_records_agree_with_the_rule_counts(spark, sf001):
+    summary = checks.quality_gate(spark, sf001)
+    expected = {
+        (r.rule_name, r.table_name): r.n
+        for r in summary.groupBy("rule_name", "table_name").agg(F.sum("n_failed").alias("n")).collect()
+        if r.n
+    }
+    failures = checks.dq_failures(spark, sf001)
+    got = {(r.rule_name, r.table_name): r["count"] for r in failures.groupBy("rule_name", "table_name").count().collect()}
+    assert got == expected
+    assert failures.where(F.col("failure_reason").isNull() | F.col("event_timestamp").isNull()).count() == 0

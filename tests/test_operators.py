@@ -7,6 +7,7 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from changelake import configure
 from changelake.functions.time import utc
@@ -298,3 +299,43 @@ def test_dimension_validity_split_matches_plain(spark, odd):
     plain = sorted(map(tuple, dimension_validity(dim, "product_id", "d").collect()))
     split = sorted(map(tuple, dimension_validity(dim, "product_id", "d", rows_per_segment=2).collect()))
     assert plain == split and plain
+
+
+def test_encoded_changes_round_trip(spark):
+    from changelake.sources.changes import SchemaMismatch, encode_changes
+    from changelake.spec import CUSTOMERS
+
+    configure(spark)
+    typed = CUSTOMERS.schema
+    rows = [
+        (1, "INSERT", None, (1, "a@x", "Ann", None, None, "ACTIVE"), at(0.000001)),
+        (2, "UPDATE", (1, "a@x", "Ann", None, None, "ACTIVE"), (1, "a@x", "Ann", "Lee", "555", "ACTIVE"), at(1)),
+        (3, "INSERT", None, (2, "b@x", "Bo", "Ng", None, "SUSPENDED"), at(2)),
+        (4, "DELETE", (2, "b@x", "Bo", "Ng", None, "SUSPENDED"), None, at(3)),
+    ]
+    schema = f"sequence_number long, operation string, before {typed.simpleString()}, after {typed.simpleString()}, event_timestamp timestamp"
+    changes = spark.createDataFrame(rows, schema)
+    log = encode_changes(changes, CUSTOMERS)
+    assert [r.primary_key for r in log.orderBy("sequence_number").collect()] == ["1", "1", "2", "2"]
+    assert '"phone":null' in log.where("sequence_number = 1").first().after_image
+    assert rows_of(snapshot(log, CUSTOMERS)) == [(1, "a@x", "Ann", "Lee", "555", "ACTIVE")]
+    widened = changes.withColumn("after", F.col("after").withField("customer_id", F.col("after.customer_id").cast("string")))
+    with pytest.raises(SchemaMismatch):
+        encode_changes(widened, CUSTOMERS)
+
+
+def rows_of(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_compacted_log_replays_to_the_same_tables(spark, data_dir, folder):
+    from changelake.plans.changes import compacted_log, log_at
+    from changelake.spec import SHOP
+
+    root = f"{data_dir}/{folder}"
+    full = log_at(spark, root)
+    compact = compacted_log(spark, root)
+    assert compact.groupBy("table_name", "primary_key").count().where("count > 1").count() == 0
+    for spec in SHOP:
+        assert rows_of(snapshot(compact, spec)) == rows_of(snapshot(full, spec)), spec.name
