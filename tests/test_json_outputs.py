@@ -87,7 +87,7 @@ def test_after_image_fields_match(spark, data_dir, folder):
         for field, value in json.loads(image, parse_float=Decimal).items():  # a repeated field keeps its last value
             if isinstance(value, bool):
                 value = "true" if value else "false"
-            elif value is not None:
+            elif value is not None and not isinstance(value, (dict, list)):
                 value = str(value)
             want[(seq, field)] = (table, value)
     got = {(r.sequence_number, r.field): (r.table_name, r.value) for r in changes.after_image_fields(spark, root).collect()}
