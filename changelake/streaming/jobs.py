@@ -153,10 +153,12 @@ def ingest_stream(
     configure(spark)
     source = read_stream(spark, messages_path, messages_schema, files_per_batch)
 
+    # The append target may itself be one of the log folders; read each once.
+    folders = list(dict.fromkeys([*base_logs, append_path]))
+
     def process(batch: DataFrame, epoch: int) -> None:
         events = bus.decode_events(batch)
-        logs = [spark.read.schema(ENVELOPE).parquet(p).select(*ENVELOPE_COLUMNS) for p in base_logs]
-        logs.append(read_appended(spark, append_path, ENVELOPE).select(*ENVELOPE_COLUMNS))
+        logs = [read_appended(spark, p, ENVELOPE).select(*ENVELOPE_COLUMNS) for p in folders]
         log = logs[0]
         for extra in logs[1:]:
             log = log.unionByName(extra)
