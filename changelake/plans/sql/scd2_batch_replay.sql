@@ -1,11 +1,11 @@
 -- Daily full-snapshot merges of customers, replayed run by run from an empty dimension.
 WITH runs AS (
-  SELECT r FROM generate_series(TIMESTAMPTZ '2024-01-02 00:00:00+00', TIMESTAMPTZ '2024-06-24 00:00:00+00', INTERVAL 1 DAY) g(r)
+  SELECT r FROM generate_series(TIMESTAMP '2024-01-02 00:00:00', TIMESTAMP '2024-06-24 00:00:00', INTERVAL 1 DAY) g(r)
 ),
 events AS (SELECT DISTINCT * FROM cdc_events WHERE table_name = 'customers'),
 seen AS (
   SELECT r, e.*, row_number() OVER (PARTITION BY r, primary_key ORDER BY sequence_number DESC) AS rn
-  FROM runs JOIN events e ON e.event_timestamp < r
+  FROM runs JOIN events e ON (e.event_timestamp AT TIME ZONE 'UTC') < r
 ),
 live AS (
   SELECT r, sequence_number,
@@ -41,6 +41,6 @@ versions AS (
   FROM streaks GROUP BY customer_id, streak
 )
 SELECT customer_id, email, first_name, last_name, phone, customer_status, first_r AS effective_from,
-       CASE WHEN last_r < TIMESTAMPTZ '2024-06-24 00:00:00+00' THEN last_r + INTERVAL 1 DAY END AS effective_to,
-       last_r = TIMESTAMPTZ '2024-06-24 00:00:00+00' AS is_current
+       CASE WHEN last_r < TIMESTAMP '2024-06-24 00:00:00' THEN last_r + INTERVAL 1 DAY END AS effective_to,
+       last_r = TIMESTAMP '2024-06-24 00:00:00' AS is_current
 FROM versions
