@@ -17,7 +17,8 @@ from changelake.functions.images import parse_image, typed_field
 from changelake.functions.time import utc
 from changelake.operators.contracts import CONTRACT_ROW_LIMIT, contract_report
 from changelake.operators.history import incoming_rows, scd2_from_log, scd2_merge, versions_at
-from changelake.operators.latest import snapshot
+from changelake.operators.latest import first_event_time, one_per_id, snapshot
+from changelake.operators.ordered import SEGMENT, segment_keys, with_carry
 from changelake.operators.quality import rule_summary
 from changelake.plans.changes import log_at
 from changelake.session import shared_dir
@@ -224,10 +225,6 @@ def order_line_product_version(spark: SparkSession, root: str, rows_per_segment:
     No line is paired with more than one version, and products with very many
     versions or lines are split into segments.
     """
-    from changelake.operators.latest import one_per_id
-    from changelake.operators.ordered import SEGMENT, segment_keys, with_carry
-    from changelake.plans.shop import first_event_time
-
     log = log_at(spark, root)
     versions = scd2_from_log(log, PRODUCTS, rows_per_segment=rows_per_segment)
     orders = one_per_id(snapshot(log, ORDERS, with_meta=True), "order_id").join(

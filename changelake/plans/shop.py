@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from changelake.functions.images import field_text, parse_image, typed_field
 from changelake.functions.time import utc, utc_date
-from changelake.operators.latest import one_per_id, snapshot
+from changelake.operators.latest import first_event_time, one_per_id, snapshot
 from changelake.operators.ordered import SEGMENT, segment_keys, with_carry
+from changelake.operators.quality import status_changes
 from changelake.plans.changes import log_at
 from changelake.sources.log import for_table
 from changelake.spec import (
@@ -74,15 +75,6 @@ def order_lifecycle_durations(spark: SparkSession, root: str) -> DataFrame:
     return events.groupBy("primary_key").agg(*stage_at)
 
 
-def first_event_time(log: DataFrame, table: str) -> DataFrame:
-    """Commit time of each key's lowest-sequence event."""
-    return (
-        for_table(log, table)
-        .groupBy("primary_key")
-        .agg(F.min_by("event_timestamp", "sequence_number").alias("first_at"))
-    )
-
-
 def payment_outcomes_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day of first attempt, how live payment attempts ended."""
     log = log_at(spark, root)
@@ -181,8 +173,6 @@ def top_products_by_revenue(spark: SparkSession, root: str, top: int = 10) -> Da
 
 def status_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Order status changes counted by old and new status, NULLs included."""
-    from changelake.operators.quality import status_changes
-
     return (
         status_changes(log_at(spark, root))
         .groupBy("old_status", "new_status")
