@@ -82,8 +82,21 @@ def with_event_date(events: DataFrame) -> DataFrame:
 
 
 def append_log(events: DataFrame, path: str) -> None:
-    """Append events to the change log, partitioned by table and event date."""
-    with_event_date(events).write.mode("append").partitionBy("table_name", "event_date").parquet(path)
+    """Append events to the change log, partitioned by table and event date.
+
+    Each batch is clustered by partition first, so it adds one file per
+    (table, day) instead of one per task and partition, and rows are sorted
+    by sequence number, so the row-group statistics let a later sequence-range
+    filter (the duplicate check of ingestion) skip most of the log.
+    """
+    dated = with_event_date(events)
+    (
+        dated.repartition("table_name", "event_date")
+        .sortWithinPartitions("table_name", "event_date", "sequence_number")
+        .write.mode("append")
+        .partitionBy("table_name", "event_date")
+        .parquet(path)
+    )
 
 
 def append_checked(events: DataFrame, path: str, contract: DataFrame, enums: DataFrame) -> DataFrame:
