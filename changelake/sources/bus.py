@@ -84,14 +84,16 @@ def with_event_date(events: DataFrame) -> DataFrame:
 def append_log(events: DataFrame, path: str) -> None:
     """Append events to the change log, partitioned by table and event date.
 
-    Each batch is clustered by partition first, so it adds one file per
-    (table, day) instead of one per task and partition, and rows are sorted
-    by sequence number, so the row-group statistics let a later sequence-range
-    filter (the duplicate check of ingestion) skip most of the log.
+    Each batch is range-partitioned on (table, day, sequence number) first:
+    a task writes a contiguous, sorted sequence range of one partition, so a
+    batch adds few files instead of one per task and partition, a partition
+    that holds much of a large backfill is split across tasks, and the
+    row-group statistics let a later sequence-range filter (the duplicate
+    check of ingestion) skip most of the log.
     """
     dated = with_event_date(events)
     (
-        dated.repartition("table_name", "event_date")
+        dated.repartitionByRange("table_name", "event_date", "sequence_number")
         .sortWithinPartitions("table_name", "event_date", "sequence_number")
         .write.mode("append")
         .partitionBy("table_name", "event_date")
