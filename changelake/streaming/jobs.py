@@ -283,41 +283,49 @@ FIGURE_STATE = T.StructType(
 )
 
 
-def _value(x):
-    """A pandas cell as a Python value, with pandas' missing markers as None."""
-    if x is None or (isinstance(x, float) and x != x):
-        return None
-    return x
-
+def winner_deltas_function(delete_operation: str = DELETE):
+    """The state-store function of the order winners, built as a closure.
 
-def winner_deltas(key, batches, state):
-    """Keep the winning event of one order key in the state store and emit the
-    change it makes to the per-status figures (old winner out, new one in).
+    It refers only to its closure and builtins, so it is shipped to the
+    Python workers by value and needs no package installed there.
 
+    Per order key, the winning event is kept in the state store and the change
+    it makes to the per-status figures is emitted (old winner out, new one in).
     An event only wins with a higher log position than the stored winner, so
     copies, replays and late events that lost are ignored, and a late event
     that wins replaces the state whatever the arrival order.
     """
-    import pandas as pd
-
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        row = pdf.loc[pdf["sequence_number"].idxmax()]
-        if best is None or row["sequence_number"] > best["sequence_number"]:
-            best = row
-    old = state.get if state.exists else None
-    out = []
-    if best is not None and (old is None or int(best["sequence_number"]) > old[0]):
-        status, amount = _value(best["order_status"]), _value(best["total_amount"])
-        if old is not None and old[1] != DELETE:
-            old_amount = old[3]
-            out.append((old[2], -1, -1 if old_amount is not None else 0, -old_amount if old_amount is not None else None))
-        if best["operation"] != DELETE:
-            out.append((status, 1, 1 if amount is not None else 0, amount))
-        state.update((int(best["sequence_number"]), best["operation"], status, amount))
-    yield pd.DataFrame(out, columns=["order_status", "d_orders", "d_amounts", "d_total"])
+
+    def value(x):
+        if x is None or (isinstance(x, float) and x != x):
+            return None
+        return x
+
+    def winner_deltas(key, batches, state):
+        import pandas as pd
+
+        best = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            row = pdf.loc[pdf["sequence_number"].idxmax()]
+            if best is None or row["sequence_number"] > best["sequence_number"]:
+                best = row
+        old = state.get if state.exists else None
+        out = []
+        if best is not None and (old is None or int(best["sequence_number"]) > old[0]):
+            status, amount = value(best["order_status"]), value(best["total_amount"])
+            if old is not None and old[1] != delete_operation:
+                old_amount = old[3]
+                out.append(
+                    (old[2], -1, -1 if old_amount is not None else 0, -old_amount if old_amount is not None else None)
+                )
+            if best["operation"] != delete_operation:
+                out.append((status, 1, 1 if amount is not None else 0, amount))
+            state.update((int(best["sequence_number"]), best["operation"], status, amount))
+        yield pd.DataFrame(out, columns=["order_status", "d_orders", "d_amounts", "d_total"])
+
+    return winner_deltas
 
 
 class StatusFigures(Versioned):
@@ -366,7 +374,7 @@ def orders_by_status_stream(
         typed_field(F.col("_image"), "total_amount", "decimal(18,2)").alias("total_amount"),
     )
     deltas = parsed.groupBy("primary_key").applyInPandasWithState(
-        winner_deltas, STATUS_DELTA, ORDER_WINNER, "append", GroupStateTimeout.NoTimeout
+        winner_deltas_function(), STATUS_DELTA, ORDER_WINNER, "append", GroupStateTimeout.NoTimeout
     )
     figures = StatusFigures(spark, f"{state_folder}/figures")
 
