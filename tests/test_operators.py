@@ -339,3 +339,44 @@ def test_compacted_log_replays_to_the_same_tables(spark, data_dir, folder):
     assert compact.groupBy("table_name", "primary_key").count().where("count > 1").count() == 0
     for spec in SHOP:
         assert rows_of(snapshot(compact, spec)) == rows_of(snapshot(full, spec)), spec.name
+
+
+def test_edge_cases_of_the_log(spark):
+    from changelake.sources.log import high_water_mark
+
+    configure(spark)
+    empty = spark.createDataFrame([], ENVELOPE)
+    assert high_water_mark(empty).first().high_water_mark == 0
+
+    log = log_of(
+        spark,
+        [
+            ev(1, "customers", "INSERT", 1, cust(1), hours=0),
+            ev(2, "customers", "UPDATE", 1, cust(1, "b@x"), hours=1),
+            ev(3, "customers", "DELETE", 1, hours=2),
+            ev(4, "customers", "INSERT", 2, cust(2), hours=3),
+        ],
+    )
+    assert [r.customer_id for r in snapshot(log, CUSTOMERS).collect()] == [2]
+    ignored = {r.customer_id: r.email for r in snapshot(log, CUSTOMERS, deletes="ignore").collect()}
+    assert ignored == {1: "b@x", 2: "a@x"}
+    # An event exactly at the cut-off counts.
+    at_cut = snapshot(log, CUSTOMERS, as_of=F.lit(at(3)))
+    assert [r.customer_id for r in at_cut.collect()] == [2]
+    before_cut = snapshot(log, CUSTOMERS, as_of=F.lit(at(2.5)))
+    assert before_cut.count() == 0
+
+
+def test_redelivered_batch_adds_nothing_and_late_events_are_kept(spark):
+    configure(spark)
+    log = log_of(spark, [ev(10, "orders", "INSERT", 1, '{"order_id": 1}'), ev(20, "orders", "INSERT", 2, '{"order_id": 2}')])
+    batch = log_of(
+        spark,
+        [
+            ev(10, "orders", "INSERT", 1, '{"order_id": 1}'),  # already in the log
+            ev(20, "orders", "INSERT", 2, '{"order_id": 2}'),  # already in the log
+            ev(15, "orders", "INSERT", 3, '{"order_id": 3}'),  # unseen, below the high-water mark
+        ],
+    )
+    fresh = new_events(batch, log).collect()
+    assert [(r.sequence_number, r.primary_key) for r in fresh] == [(15, "3")]
