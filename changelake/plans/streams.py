@@ -99,3 +99,19 @@ def stream_warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     return state.read().where(F.col("operation") != DELETE).select(
         "table_name", "primary_key", "sequence_number", "operation"
     )
+
+
+def stream_dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """The customer dimension as the warehouse stream keeps it: after the whole
+    stream, every touched key's history rebuilt from the stream's own log."""
+    folder = run_dir(spark, "streams/dimension_refresh")
+    query, tables = jobs.warehouse_refresh_stream(
+        spark,
+        table_path(root, "cdc_events"),
+        f"{folder}/state",
+        f"{folder}/checkpoint",
+        trigger=jobs.AVAILABLE_NOW,
+    )
+    _finish(query)
+    return tables.dimensions["dim_customer"].read().drop("primary_key")
+
