@@ -24,6 +24,7 @@ def parse_image(image: Column | str) -> Column:
 
 
 def field_path(field: str) -> str:
+    """The variant path of a top-level field, quoted so any field name is safe."""
     escaped = field.replace("\\", "\\\\").replace("'", "\\'")
     return f"$['{escaped}']"
 

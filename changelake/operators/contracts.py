@@ -71,6 +71,7 @@ class Contract:
 
     @classmethod
     def load(cls, contract: DataFrame, enums: DataFrame | None = None) -> "Contract":
+        """Read the contract tables (bounded in size) into per-table columns and domains."""
         rows = contract.select("table_name", "column_name", "type_name").limit(CONTRACT_ROW_LIMIT + 1).collect()
         if len(rows) > CONTRACT_ROW_LIMIT:
             raise ValueError(f"schema contract has more than {CONTRACT_ROW_LIMIT} rows")

@@ -29,6 +29,7 @@ KEY = ["table_name", "primary_key"]
 
 
 def log_at(spark: SparkSession, root: str) -> DataFrame:
+    """The change log of a table folder, with the session configured for image parsing."""
     configure(spark)
     return read_log_at(spark, root)
 

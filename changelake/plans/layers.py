@@ -427,6 +427,8 @@ def scd2_batch_replay(
 
 
 def replay_daily(log: DataFrame, spec: TableSpec, first_run: str, last_run: str) -> DataFrame:
+    """The dimension left by daily full-snapshot merges from ``first_run`` to
+    ``last_run`` (00:00 UTC each), computed in one pass; see ``scd2_batch_replay``."""
     day = 86_400_000_000
     first = utc(f"{first_run} 00:00:00")
     last_k = F.lit((dt.date.fromisoformat(last_run) - dt.date.fromisoformat(first_run)).days)

@@ -19,6 +19,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One dataset of a table folder."""
     return spark.read.parquet(table_path(root, name))
 
 
@@ -28,6 +29,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log_at(spark: SparkSession, root: str) -> DataFrame:
+    """The change log (``cdc_events``) of a table folder."""
     return read_log(spark, table_path(root, "cdc_events"))
 
 

@@ -64,6 +64,7 @@ def _quote(text: str) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
+    """Create a catalog database at ``location`` unless it exists."""
     if not spark.catalog.databaseExists(database):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quote(location)}")
 

@@ -196,6 +196,7 @@ VALIDITY = (
 
 
 def dimension_schema(spec: TableSpec) -> T.StructType:
+    """Schema of the SCD2 dimension of ``spec``: its columns plus the validity columns."""
     fields = list(spec.schema.fields)
     fields += [T.StructField(c, data_type(t), True) for c, t in VALIDITY]
     return T.StructType(fields)

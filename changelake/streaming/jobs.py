@@ -121,6 +121,7 @@ class Versioned:
 
 
 def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A dataset a job appends to, or an empty one before its first append."""
     fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(fs_path):
