@@ -464,17 +464,15 @@ def replay_daily(log: DataFrame, spec: TableSpec, first_run: str, last_run: str)
     incoming = daily.withColumn("_r", F.row_number().over(wk)).where("_r = 1").drop("_r", "_seq")
     tracked = F.struct(*[F.col(c) for c in spec.tracked])
     wc = Window.partitionBy(spec.key).orderBy("_run")
-    prev_run = F.lag("_run").over(wc)
-    prev_vals = F.lag(tracked).over(wc)
+    prev_run, prev_vals = F.lag("_run").over(wc), F.lag(tracked).over(wc)
+    next_run, next_vals = F.lead("_run").over(wc), F.lead(tracked).over(wc)
     opens = prev_run.isNull() | (prev_run != F.col("_run") - 1) | ~prev_vals.eqNullSafe(tracked)
-    streaks = incoming.withColumn("_open", opens.cast("int")).withColumn(
-        "_streak", F.sum("_open").over(wc.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    versions = streaks.groupBy(spec.key, "_streak").agg(
-        F.min("_run").alias("_start"),
-        F.max("_run").alias("_end"),
-        *[F.min_by(c, "_run").alias(c) for c in spec.tracked],
-    )
+    closes = next_run.isNull() | (next_run != F.col("_run") + 1) | ~next_vals.eqNullSafe(tracked)
+    # A streak of equal incoming rows on consecutive runs is one version: keep its
+    # first and last rows; each opening row's end is its own run or the next kept row's.
+    marked = incoming.select("*", opens.alias("_open"), closes.alias("_close")).where("_open OR _close")
+    ends = F.when(F.col("_close"), F.col("_run")).otherwise(F.lead("_run").over(wc))
+    versions = marked.withColumn("_end", ends).where("_open").withColumnRenamed("_run", "_start")
 
     def run_time(k):
         return F.timestamp_micros(F.unix_micros(first) + k.cast("bigint") * day)
