@@ -55,41 +55,48 @@ def count_words(texts: DataFrame) -> DataFrame:
     return map_batches(texts.select("text"), run, "word binary, ending int, n long").groupBy("word", "ending").agg(F.sum("n").alias("n"))
 
 
-def count_neighbours(texts: DataFrame, symbols: dict[bytes, int]) -> DataFrame:
-    """How often a symbol follows another: ``pair`` (first * SIZE + second) and ``n``."""
-    shared = texts.sparkSession.sparkContext.broadcast(symbols)
+class Lexicon:
+    """Places of frequent words, and every word's symbol; a word without its own has its ending's."""
+
+    def __init__(self, counts: dict[bytes, int]):
+        self.places = {w: i for i, w in enumerate(counts)}
+        self.logs = np.log10(np.array([*counts.values(), 0], float) + 0.5)
+        own = [w for w in counts if w != END][: WORDS - 1]
+        self.symbols = np.array([*[_ending(w) for w in counts], 0])
+        self.symbols[[self.places[w] for w in own]] = np.arange(1, len(own) + 1)
+        self.symbols[self.places.get(END, -1)] = 0
+
+    def read(self, text: str | None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """A text's tokens, their places (-1: rare) and their symbols."""
+        words = encoded(text).split()
+        words.append(END)
+        find = self.places.get
+        places = np.array([find(w, -1) for w in words])
+        symbols = self.symbols[places]
+        for i in np.flatnonzero(places[:-1] < 0):
+            symbols[i] = _ending(words[i])
+        return words, places, symbols
+
+
+def count_neighbours(texts: DataFrame, frequent: dict[bytes, int]) -> DataFrame:
+    """How often a symbol follows another: ``pair`` (first * SIZE + second) and ``n``.  The end comes before a first word."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches):
-        symbols = _Symbols(shared.value)
+        lexicon = Lexicon(shared.value)
         total = np.zeros(SIZE * SIZE, np.int64)
         for batch in batches:
-            held: list[np.ndarray] = []
-            for text in batch["text"]:
-                now = symbols[encoded(text).split()]
-                held.append(now[:-1] * SIZE + now[1:])
-            pairs, counts = np.unique(np.concatenate(held), return_counts=True) if held else ([], [])
-            total[pairs] += counts
+            held = [lexicon.read(text)[2] for text in batch["text"]]
+            if held:
+                now = np.concatenate(held)  # each text ends with the end token, which is the next one's start
+                total += np.bincount(np.concatenate(([0], now[:-1])) * SIZE + now, minlength=len(total))
         pairs = np.flatnonzero(total)
         yield {"pair": pairs, "n": total[pairs]}
 
     return map_batches(texts.select("text"), run, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
-class _Symbols(dict):
-    """Symbols by word; a word's ending decides when it has none of its own."""
-
-    def __missing__(self, word: bytes) -> int:
-        return _ending(word)
-
-    def __getitem__(self, words):
-        """Symbols of a text's words, with the end token before and after them."""
-        if isinstance(words, bytes):
-            return super().__getitem__(words)
-        find = super().__getitem__
-        return np.array([find(END), *[find(w) for w in words], find(END)], np.int64)
-
-
-def train(pairs: np.ndarray, noise: float = 10.0, width: int = 32, steps: int = 250, rate: float = 0.03, seed: int = 7) -> np.ndarray:
+def train(pairs: np.ndarray, noise: float = 10.0, width: int = 32, steps: int = 180, rate: float = 0.03, seed: int = 7) -> np.ndarray:
     """Fit symbol vectors to neighbour counts; returns log10 P(second | first) as a SIZE x SIZE table.
 
     ``pairs`` are the counts.  The objective tells observed neighbours from ``noise`` times as many
@@ -127,7 +134,6 @@ class LanguageModel:
     total: int  # tokens
     distinct: int  # distinct tokens
     frequent: dict[bytes, int]  # counts of the most frequent tokens
-    symbols: dict[bytes, int]  # tokens with symbols of their own
     table: np.ndarray  # log10 P(symbol | symbol before)
     shares: np.ndarray  # log10 of the smoothed count of all words behind a symbol; 0 where it is one word
 
@@ -137,20 +143,19 @@ def fit(documents: DataFrame, text: str = "text") -> LanguageModel:
     texts = documents.select(F.col(text).alias("text"))
     counts = write_fresh(count_words(texts), "language_model")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").collect()
-    frequent = {bytes(r.word): r.n for r in top}
-    symbols = {w: i for i, w in enumerate([END, *[w for w in frequent if w != END][: WORDS - 1]])}
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toArrow()
+    frequent = dict(zip(top["word"].to_pylist(), top["n"].to_pylist(), strict=True))
     pairs = np.zeros(SIZE * SIZE, np.int64)
-    found = count_neighbours(texts, symbols).toPandas()
-    pairs[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    own = np.zeros(SIZE)
-    for word in symbols:
-        own[_ending(word)] += frequent.get(word, 0) + 0.5 if word in frequent else 0
+    found = count_neighbours(texts, frequent).toArrow()
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
+    lexicon, own = Lexicon(frequent), np.zeros(SIZE)
+    for word, n, symbol in zip(frequent, frequent.values(), lexicon.symbols.tolist()):
+        own[_ending(word)] += (n + 0.5) * (symbol < WORDS)
     shares = np.full(SIZE, 0.5)  # each ending keeps room for one unseen word
     for row in counts.groupBy("ending").agg((F.sum("n") + 0.5 * F.count("*")).alias("share")).collect():
         shares[row.ending] += row.share
     shares = np.where(np.arange(SIZE) < WORDS, 0.0, np.log10(np.maximum(shares - own, 0.5)))
-    return LanguageModel(counts, total, distinct, frequent, symbols, train(pairs.reshape(SIZE, SIZE)), shares)
+    return LanguageModel(counts, total, distinct, frequent, train(pairs.reshape(SIZE, SIZE)), shares)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -161,27 +166,24 @@ def score_texts(documents: DataFrame, model: LanguageModel, text: str = "text",
     empty.  Rows under one id, or without id, are added up.  Counts of rare words come
     from a join, so no task holds the whole vocabulary.
     """
-    parts = (model.frequent, model.symbols, model.table.astype(np.float32), model.shares)
+    parts = (model.frequent, model.table.astype(np.float32), model.shares)
     shared = documents.sparkSession.sparkContext.broadcast(parts)
 
     def run(batches):
-        frequent, own, table, shares = shared.value
-        logs = {w: float(np.log10(n + 0.5)) for w, n in frequent.items()}
-        symbols = _Symbols(own)
+        frequent, table, shares = shared.value
+        lexicon = Lexicon(frequent)
         names = ("doc_id", "word", "times", "n_tokens", "n_known", "counted", "modelled")
         for batch in batches:
             rows = []
             for i, text in zip(batch["id"], batch["text"], strict=True):
-                words = encoded(text).split()
-                now = symbols[words]
-                modelled = float(table[now[:-1], now[1:]].sum(dtype=np.float64) - shares[now[1:]].sum())
-                words.append(END)
-                found = [logs.get(w) for w in words]
-                known = [x for x in found if x is not None]
-                shared_symbols = sum([x for x, s in zip(found, now[1:].tolist(), strict=True) if x is not None and s >= WORDS])
-                rare = Counter([w for w, x in zip(words, found, strict=True) if x is None])
+                words, places, symbols = lexicon.read(text)
+                before = np.concatenate(([0], symbols[:-1]))
+                known = places >= 0
+                logs = lexicon.logs[places] * known
+                modelled = table[before, symbols].sum(dtype=np.float64) - shares[symbols].sum() + logs[symbols >= WORDS].sum()
+                rare = Counter([words[k] for k in np.flatnonzero(~known)])
                 # No word holds a space, so this row meets no count in the join.
-                rows.append((i, b" %d" % (i or 0), 0, len(words), len(known), sum(known), modelled + shared_symbols))
+                rows.append((i, b" %d" % (i or 0), 0, len(words), int(known.sum()), float(logs.sum()), float(modelled)))
                 rows += [(i, w, n, 0, 0, 0.0, 0.0) for w, n in rare.items()]
             yield dict(zip(names, zip(*rows), strict=True)) if rows else {n: [] for n in names}
 

@@ -21,7 +21,7 @@ from changelake.llm.text import map_batches
 from changelake.sources.tables import write_fresh
 
 FIELD = "<*>"
-_VARIABLE = re.compile(r"\S*[0-9]\S*")
+_DIGIT = re.compile("[0-9]")
 
 
 def parse_lines(documents: DataFrame, text: str, key: str, depth: int, least_words: int) -> DataFrame:
@@ -35,9 +35,11 @@ def parse_lines(documents: DataFrame, text: str, key: str, depth: int, least_wor
                 for place, raw in enumerate((content or "").split("\n")):
                     places.setdefault(raw, place)
                 for raw, place in places.items():
-                    words = _VARIABLE.sub(FIELD, raw).split()
+                    words = raw.split()
                     if len(words) < least_words:
                         continue
+                    if _DIGIT.search(raw):
+                        words = [FIELD if _DIGIT.search(w) else w for w in words]
                     out["doc_id"].append(i)
                     out["leaf"].append(len(words) << 32 | zlib.crc32(" ".join(words[:depth]).encode()))
                     out["line"].append(place)
@@ -49,23 +51,27 @@ def parse_lines(documents: DataFrame, text: str, key: str, depth: int, least_wor
 
 
 def recurring_lines(lines: DataFrame, least_documents: int, fixed_share: float) -> DataFrame:
-    """The lines of recurring templates: ``doc_id``, ``line``, ``template`` and ``first``, the smallest id that has it."""
+    """The lines of recurring templates: ``doc_id``, ``line``, ``template`` and ``first``, the smallest id that has it.
+
+    Lines, words at their places and templates are told apart by 64-bit hashes; a
+    template's hash combines those of its fixed words.
+    """
     shared = lines.groupBy("leaf").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).filter("x < y").select("leaf")
     seen = lines.join(shared, "leaf").select("doc_id", "line", "leaf", "masked")
     seen = write_fresh(seen, "line_templates")
     kinds = seen.groupBy("leaf", "masked").agg(F.count("*").alias("n"))
-    words = kinds.select("leaf", "masked", "n", F.posexplode(F.split("masked", " ")).alias("place", "word"))
-    support = words.groupBy("leaf", "place", "word").agg(F.sum("n").alias("support"))
-    marked = words.join(support, ["leaf", "place", "word"])
-    fixed = (F.col("support") >= least_documents) & (F.col("word") != FIELD)
-    entry = F.struct("place", F.when(fixed, F.col("word")).otherwise(FIELD).alias("word"))
-    parsed = marked.groupBy("leaf", "masked").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["word"]), " ").alias("template"),
-        F.avg(fixed.cast("double")).alias("fixed"),
+    place = F.posexplode(F.split("masked", " ")).alias("place", "word")
+    words = kinds.select("leaf", F.xxhash64("masked").alias("kind"), "n", place)
+    words = words.select("leaf", "kind", "n", (F.col("word") == FIELD).alias("field"), F.xxhash64("leaf", "place", "word").alias("entry"))
+    support = words.filter("NOT field").groupBy("entry").agg(F.sum("n").alias("support")).filter(F.col("support") >= least_documents)
+    marked = words.select("leaf", "kind", "entry").join(support, "entry", "left")
+    fixed = F.col("support").isNotNull()
+    parsed = marked.groupBy("leaf", "kind").agg(
+        F.bit_xor(F.when(fixed, F.col("entry"))).alias("template"), F.avg(fixed.cast("double")).alias("fixed")
     )
-    parsed = parsed.filter(F.col("fixed") >= fixed_share).select("leaf", "masked", "template")
-    parsed = write_fresh(parsed, "line_templates")
-    matched = write_fresh(seen.join(parsed, ["leaf", "masked"]).drop("masked"), "line_templates")
+    parsed = parsed.filter(F.col("fixed") >= fixed_share).select("leaf", "kind", "template")
+    seen = seen.select("doc_id", "line", "leaf", F.xxhash64("masked").alias("kind"))
+    matched = write_fresh(seen.join(parsed, ["leaf", "kind"]).drop("kind"), "line_templates")
     places = matched.groupBy("leaf", "template", "doc_id").agg(F.lit(1).alias("one"))
     recurring = places.groupBy("leaf", "template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
     recurring = recurring.filter(F.col("n") >= least_documents).drop("n")
@@ -74,7 +80,7 @@ def recurring_lines(lines: DataFrame, least_documents: int, fixed_share: float)
 
 def drop_recurring_lines(
     documents: DataFrame, text: str = "text", key: str = "doc_id",
-    depth: int = 3, least_words: int = 8, least_documents: int = 2, fixed_share: float = 0.8,
+    depth: int = 4, least_words: int = 8, least_documents: int = 2, fixed_share: float = 0.8,
 ) -> DataFrame:
     """Remove lines whose template came first in a document with a smaller id.
 

@@ -74,22 +74,29 @@ def list_neighbours(sketches: DataFrame) -> DataFrame:
                 pairs.append(np.stack([np.minimum(a, b)[near], np.maximum(a, b)[near]]))
             last = here[:, -NEIGHBOURS:]
             if pairs:
-                found, times = np.unique(np.concatenate(pairs, axis=1), axis=1, return_counts=True)
-                yield {"a": found[0], "b": found[1], "times": times}
+                found = np.concatenate(pairs, axis=1)
+                yield {"a": found[0], "b": found[1]}
 
     entries = map_batches(sketches, enter, "v long, v1 long, v2 long, id long, n long")
     order = ["v", "v1", "v2", "id"]
     entries = entries.repartitionByRange(*order).sortWithinPartitions(*order).select("v", "id", "n")
-    return map_batches(entries, meet, "a long, b long, times long").groupBy("a", "b").agg(F.sum("times").alias("times"))
+    return map_batches(entries, meet, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("times"))
 
 
-def _estimate(first: list[int], second: list[int]) -> float:
-    """Similarity of two sets from the smallest values of their union."""
-    a, b = np.array(first, np.int64).view(np.uint64), np.array(second, np.int64).view(np.uint64)
-    union = np.union1d(a, b)
-    if len(a) >= SKETCH or len(b) >= SKETCH:
-        union = union[:SKETCH]
-    return float((np.isin(union, a) & np.isin(union, b)).mean())
+def estimates(first: list[list[int]], second: list[list[int]]) -> np.ndarray:
+    """Similarity of each two sets, from the smallest values of their sketches' union."""
+    filler = np.iinfo(np.uint64).max
+    both = np.full((len(first), 2 * SKETCH), filler)
+    for row, a, b in zip(both, first, second, strict=True):
+        row[: len(a)] = np.asarray(a, np.int64).view(np.uint64)
+        row[SKETCH : SKETCH + len(b)] = np.asarray(b, np.int64).view(np.uint64)
+    both.sort(axis=1)
+    again = np.zeros(both.shape, bool)
+    again[:, 1:] = both[:, 1:] == both[:, :-1]
+    real = both != filler
+    full = np.array([max(len(a), len(b)) >= SKETCH for a, b in zip(first, second, strict=True)], bool)
+    used = real & ((np.cumsum(~again, axis=1) <= SKETCH) | ~full[:, None])
+    return (again & used).sum(1) / np.maximum(1, (~again & used).sum(1))
 
 
 def link_texts(documents: DataFrame, sketches: DataFrame, text: str, key: str, width: int, percent: int) -> DataFrame:
@@ -97,7 +104,7 @@ def link_texts(documents: DataFrame, sketches: DataFrame, text: str, key: str, w
 
     def likely(batches):
         for batch in batches:
-            keep = [_estimate(p, q) >= percent / 100 - MARGIN for p, q in zip(batch["p"], batch["q"], strict=True)]
+            keep = estimates(batch["p"], batch["q"]) >= percent / 100 - MARGIN
             yield {k: [x for x, good in zip(batch[k], keep, strict=True) if good] for k in ("a", "b")}
 
     def confirm(batches):
@@ -110,7 +117,7 @@ def link_texts(documents: DataFrame, sketches: DataFrame, text: str, key: str, w
     def side(frame, name, column, value):
         return frame.select(F.col("doc_id").alias(name), F.col(column).alias(value))
 
-    pairs = list_neighbours(sketches).filter((F.col("times") > 1)).select("a", "b")
+    pairs = list_neighbours(sketches).filter("times > 1").select("a", "b")
     pairs = pairs.join(side(sketches, "a", "sketch", "p"), "a").join(side(sketches, "b", "sketch", "q"), "b")
     pairs = write_fresh(map_batches(pairs.select("a", "b", "p", "q"), likely, "a long, b long"), "near_duplicates")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()

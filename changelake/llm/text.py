@@ -13,23 +13,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
-    """Run ``function`` over a partition's batches, each a dict of column lists.
+    """Run ``function`` over a partition's batches, each a dict of columns.
+
+    Integer columns without nulls come as numpy arrays, all others as lists.
 
     It yields dicts of columns (lists, arrays or Arrow arrays) in the order of ``schema``.
     """
-    target = df.sparkSession.createDataFrame([], schema).schema
-    from pyspark.sql.pandas.types import to_arrow_schema
-
+    target = StructType.fromDDL(schema)
     arrow = to_arrow_schema(target)
 
+    def values(column: pa.Array):
+        whole = pa.types.is_integer(column.type) and not column.null_count
+        return column.to_numpy() if whole else column.to_pylist()
+
     def run(batches):
-        columns = ({n: b.column(i).to_pylist() for i, n in enumerate(b.schema.names)} for b in batches)
+        columns = ({n: values(b.column(i)) for i, n in enumerate(b.schema.names)} for b in batches)
         for out in function(columns):
             yield pa.RecordBatch.from_arrays(
                 [v if isinstance(v, pa.Array) else pa.array(v, type=f.type) for v, f in zip(out.values(), arrow, strict=True)],

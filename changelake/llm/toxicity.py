@@ -19,16 +19,18 @@ from pyspark.sql import functions as F
 
 from changelake.llm.text import encoded, map_batches
 
-TRAINING_TEXTS = 5_000  # labelled texts that training reads at most, chosen by a hash of their ids
-LENGTH, STRIDE = 16, 8  # words in a window, and from one window's start to the next
+TRAINING_TEXTS = 3_000  # labelled texts that training reads at most, chosen by a hash of their ids
+LENGTH, STRIDE = 16, 12  # words in a window, and from one window's start to the next
 GROUP = 5  # letters in a group
 HIDDEN = 8
+MARKS = ".,;:!?\"'()"  # left out around words
 INPUTS = 4
 CACHED_WORDS = 300_000  # words whose inputs a task remembers before it starts afresh
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-x))
 
 
 def _groups(word: str) -> list[str]:
@@ -39,29 +41,33 @@ def _groups(word: str) -> list[str]:
 class Evidence:
     """In how many toxic and other training texts words and letter groups occur."""
 
-    def __init__(self, texts: list[list[str]], labels: list[int]):
-        self.totals = [labels.count(0), labels.count(1)]
-        counts = [Counter(), Counter()]
+    def __init__(self, odds: dict[int | None, dict[str, float]]):
+        self.odds = odds
+
+    @classmethod
+    def count(cls, texts: list[list[str]], labels: list[int]) -> Evidence:
+        totals, counts = [labels.count(0), labels.count(1)], [Counter(), Counter()]
         for words, label in zip(texts, labels, strict=True):
-            kinds = set(words)
+            kinds = {w.strip(MARKS) for w in words}
             counts[label].update(kinds)
             counts[label].update({g for w in kinds for g in _groups(w)} - kinds)
-        kept = {k: (counts[0][k], counts[1][k]) for k in {k for c in counts for k, n in c.items() if n > 2}}
-        self.odds = {label: {k: self._odds(*n, label) for k, n in kept.items()} for label in (None, 0, 1)}
-
-    def _odds(self, other: int, toxic: int, label: int | None) -> float:
-        """Log odds of toxic texts; ``label`` leaves out one text of that kind."""
-        others, toxics = self.totals
-        if label == 1 and toxic:
-            toxic, toxics = toxic - 1, toxics - 1
-        elif label == 0 and other:
-            other, others = other - 1, others - 1
-        rest = 2 / max(1, toxics)
-        return math.log((toxic / max(1, toxics) + rest) / (other / max(1, others) + rest))
+
+        def odds(key: str, left_out: int | None) -> float:
+            """Log odds of toxic texts, one text of the kind ``left_out`` not counted."""
+            known, most = [counts[0][key], counts[1][key]], list(totals)
+            if left_out is not None and known[left_out]:
+                known[left_out] -= 1
+                most[left_out] -= 1
+            other, toxic = (n / max(1, total) for n, total in zip(known, most, strict=True))
+            rest = 2 / max(1, most[1])
+            return math.log((toxic + rest) / (other + rest))
+
+        kept = {k for c in counts for k, n in c.items() if n > 2}
+        return cls({label: {k: odds(k, label) for k in kept} for label in (None, 0, 1)})
 
     def inputs(self, word: str, label: int | None = None) -> tuple[float, float, float, float]:
         """Log odds of the word and of its letter groups, for a new text or for a training text of ``label``."""
-        odds = self.odds[label]
+        odds, word = self.odds[label], word.strip(MARKS)
         groups = [odds.get(g, 0.0) for g in _groups(word)]
         return odds.get(word, 0.0), max(groups), sum(groups) / len(groups), 1.0
 
@@ -163,13 +169,13 @@ def _summary(logits: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.n
 
 
 def _words(text: str | None) -> list[str]:
-    return [w.strip(".,;:!?\"'()") for w in encoded(text).decode().split()]
+    return encoded(text).decode().split()
 
 
 def train(texts: list[str], labels: list[int], epochs: int = 6, seed: int = 5) -> tuple[Evidence, Network]:
     """Fit to labelled texts.  In a toxic text the windows with most evidence count as toxic."""
     words = [_words(t) for t in texts]
-    evidence, network, random = Evidence(words, labels), Network.new(), np.random.default_rng(seed)
+    evidence, network, random = Evidence.count(words, labels), Network.new(), np.random.default_rng(seed)
     if len(set(labels)) < 2:
         network.weights[-1] = np.array([0.0, 0.0, 4.0 if 1 in labels else -4.0], np.float32)
         return evidence, network
@@ -223,10 +229,12 @@ def fit(documents: DataFrame, labels: DataFrame, text: str = "text", key: str =
 
 def score_texts(documents: DataFrame, model: tuple[Evidence, Network], text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per row ``doc_id`` and ``score``, from 0 to 1.  Null and empty texts are scored as a text without words."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    evidence, network = model
+    shared = documents.sparkSession.sparkContext.broadcast(({None: evidence.odds[None]}, network.weights))
 
     def run(batches: Iterator[dict]):
-        evidence, network = shared.value
+        odds, weights = shared.value
+        evidence, network = Evidence(odds), Network(weights)
         known: dict[str, int] = {}
         inputs = np.zeros((1, INPUTS), np.float32)
         for batch in batches:
