@@ -19,8 +19,17 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_image(image: Column | str) -> Column:
-    """Variant of a JSON image; NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(_col(image))
+    """Variant of a JSON image; NULL when the text is NULL or not exactly one JSON value.
+
+    The parser ignores whatever follows a value, so the text is read as the only
+    element of an array.  Text with a closing bracket could end that array early
+    and must also parse as a field of an object.
+    """
+    c = _col(image)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    closed = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull()
+    return F.when(single & (~F.contains(c, F.lit("]")) | closed), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def field_path(field: str) -> str:

@@ -2,7 +2,7 @@
 
 The contract is data: ``schema_contract`` (table, column, type name) and
 ``enum_contract`` (column, allowed value).  Both are small fixed tables, read
-once to the driver (with a size check) and turned into column expressions,
+once to the driver and turned into column expressions,
 exactly as a schema is.  Each checked event is then parsed once and every
 check of its table becomes a flag on that one row; only the violations are
 exploded into rows, which are aggregated to one row per table, column and
@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.images import field_path, is_json_object, parse_image
-from changelake.spec import WRITES
+from changelake.sources.tables import folder_of, write_fresh
+from changelake.spec import IDENTITY, WRITES
 
 # Audit timestamps may be absent: early events do not carry them.
 AUDIT_COLUMNS = ("created_at", "updated_at", "attempt_timestamp")
@@ -41,8 +42,6 @@ KEY_COLUMNS = {
     "order_items": "order_item_id",
     "payment_attempts": "payment_attempt_id",
 }
-# Contract tables are configuration; anything larger is not a contract.
-CONTRACT_ROW_LIMIT = 10_000
 
 # Violation kinds.  NULL_REQUIRED counts audit timestamps in the gate but not
 # in the drift report, so the drift variant has its own tag.
@@ -71,10 +70,8 @@ class Contract:
 
     @classmethod
     def load(cls, contract: DataFrame, enums: DataFrame | None = None) -> "Contract":
-        """Read the contract tables (bounded in size) into per-table columns and domains."""
-        rows = contract.select("table_name", "column_name", "type_name").limit(CONTRACT_ROW_LIMIT + 1).collect()
-        if len(rows) > CONTRACT_ROW_LIMIT:
-            raise ValueError(f"schema contract has more than {CONTRACT_ROW_LIMIT} rows")
+        """Read the whole contract tables into per-table columns and domains."""
+        rows = contract.select("table_name", "column_name", "type_name").collect()
         columns: dict[str, list[tuple[str, str]]] = {}
         for r in rows:
             cols = columns.setdefault(r.table_name, [])
@@ -82,7 +79,7 @@ class Contract:
                 cols.append((r.column_name, r.type_name))
         domains: dict[str, list[str]] = {}
         if enums is not None:
-            for r in enums.select("column_name", "allowed_value").limit(CONTRACT_ROW_LIMIT + 1).collect():
+            for r in enums.select("column_name", "allowed_value").distinct().collect():
                 domains.setdefault(r.column_name, []).append(r.allowed_value)
         return cls(
             {t: tuple(c) for t, c in columns.items()},
@@ -116,7 +113,7 @@ def key_text(value: Column) -> Column:
     )
 
 
-def _finding(column: str | None, kind: str, cond: Column, value: Column, text: Column) -> Column:
+def finding(column: str | None, kind: str, cond: Column, value: Column, text: Column) -> Column:
     return F.when(
         F.coalesce(cond, F.lit(False)),
         F.struct(
@@ -128,7 +125,7 @@ def _finding(column: str | None, kind: str, cond: Column, value: Column, text: C
     )
 
 
-class _Fields:
+class Fields:
     """Per-event columns of every contract and enum field, extracted once.
 
     Checks run inside per-table branches, where Spark does not share common
@@ -161,7 +158,7 @@ class _Fields:
         )
 
 
-def _table_findings(table: str, columns, contract: Contract, fields: _Fields, key: Column) -> list[Column]:
+def _table_findings(table: str, columns, contract: Contract, fields: Fields, key: Column) -> list[Column]:
     none = F.lit(None).cast("string")
     out = []
     for column, type_name in columns:
@@ -170,20 +167,20 @@ def _table_findings(table: str, columns, contract: Contract, fields: _Fields, ke
         is_null = kind == "VOID"
         is_set = present & ~is_null
         if column not in AUDIT_COLUMNS:
-            out.append(_finding(column, COLUMN_MISSING, ~present, none, none))
+            out.append(finding(column, COLUMN_MISSING, ~present, none, none))
         if column not in OPTIONAL_COLUMNS:
-            out.append(_finding(column, NULL_REQUIRED, present & is_null, none, none))
+            out.append(finding(column, NULL_REQUIRED, present & is_null, none, none))
             if column not in AUDIT_COLUMNS:
-                out.append(_finding(column, NULL_REQUIRED_DATA, present & is_null, none, none))
-        out.append(_finding(column, TYPE_CHANGE, is_set & wrong_kind(kind, type_name), none, text))
+                out.append(finding(column, NULL_REQUIRED_DATA, present & is_null, none, none))
+        out.append(finding(column, TYPE_CHANGE, is_set & wrong_kind(kind, type_name), none, text))
         if KEY_COLUMNS.get(table) == column:
-            out.append(_finding(column, KEY_MISMATCH, is_set & (key_text(value) != key), none, none))
+            out.append(finding(column, KEY_MISMATCH, is_set & (key_text(value) != key), none, none))
         if (table, column) in REFERENCES:
-            out.append(_finding(column, REFERENCE, is_set, key_text(value), none))
+            out.append(finding(column, REFERENCE, is_set, key_text(value), none))
     for column, allowed in contract.enums.items():
         text = fields.text(column)
         bad = text.isNotNull() & (fields.kind(column) != "VOID") & ~text.isin(*allowed)
-        out.append(_finding(column, ENUM_VALUE, bad, text, none))
+        out.append(finding(column, ENUM_VALUE, bad, text, none))
     return out
 
 
@@ -199,12 +196,12 @@ def findings(log: DataFrame, contract: Contract) -> DataFrame:
     """
     keep = ["sequence_number", "table_name", "primary_key"]
     none = F.lit(None).cast("string")
-    malformed = F.array(_finding(None, MALFORMED, F.lit(True), none, none))
+    malformed = F.array(finding(None, MALFORMED, F.lit(True), none, none))
     branches = []
     for table in sorted(contract.columns):
         columns = contract.columns[table]
         names = sorted({c for c, _ in columns} | set(contract.enums))
-        fields = _Fields(names)
+        fields = Fields(names)
         events = log.where((F.col("table_name") == table) & F.col("operation").isin(*WRITES))
         parsed = events.select(
             *keep,
@@ -224,7 +221,7 @@ def findings(log: DataFrame, contract: Contract) -> DataFrame:
 
 def _summarise(rows: DataFrame, keys: list[str], extra: dict[str, Column] | None = None) -> DataFrame:
     aggs = [
-        F.count_distinct("sequence_number").alias("n_events"),
+        F.count_distinct(*IDENTITY).alias("n_events"),
         F.min("sequence_number").alias("first_sequence"),
     ]
     aggs += [c.alias(n) for n, c in (extra or {}).items()]
@@ -274,7 +271,7 @@ def unknown_parents(log: DataFrame, rows: DataFrame) -> DataFrame:
         "parent", F.element_at(parent_of, F.concat_ws(".", "table_name", "column_name"))
     )
     per_value = refs.groupBy("table_name", "column_name", "parent", "value").agg(
-        F.count_distinct("sequence_number").alias("n_events"),
+        F.count_distinct(*IDENTITY).alias("n_events"),
         F.min("sequence_number").alias("first_sequence"),
     )
     parents = (
@@ -291,7 +288,7 @@ def unknown_parents(log: DataFrame, rows: DataFrame) -> DataFrame:
 def drift_constraints(log: DataFrame, contract: DataFrame) -> DataFrame:
     """Nullability, key and reference drift per table, column and kind."""
     rows = findings(log, Contract.load(contract))
-    cols = ["sequence_number", "table_name", "column_name", "violation_type"]
+    cols = [*IDENTITY, "column_name", "violation_type"]
     nulls = _kind(rows, NULL_REQUIRED_DATA).withColumn("violation_type", F.lit(NULL_REQUIRED))
     per_event = _union([nulls.select(*cols), _kind(rows, KEY_MISMATCH).select(*cols)])
     summary = _summarise(per_event, ["table_name", "column_name", "violation_type"]).select(
@@ -307,8 +304,7 @@ def malformed_images(log: DataFrame) -> DataFrame:
     Bad images are found first and only those narrow rows are de-duplicated.
     """
     images = log.select(
-        "sequence_number",
-        "table_name",
+        *IDENTITY,
         F.explode(
             F.array(
                 F.struct(F.lit("before").alias("image"), F.col("before_image").alias("text")),
@@ -318,8 +314,9 @@ def malformed_images(log: DataFrame) -> DataFrame:
     )
     return (
         images.where(F.col("_i.text").isNotNull() & ~is_json_object(F.col("_i.text")))
-        .select("sequence_number", "table_name", "_i.image")
-        .dropDuplicates(["sequence_number", "image"])
+        .select(*IDENTITY, "_i.image")
+        .distinct()
+        .select("sequence_number", "table_name", "image")
     )
 
 
@@ -352,14 +349,12 @@ def contract_report(
 
 
 def enforce_contracts(report: DataFrame) -> DataFrame:
-    """Raise ``ContractViolation`` listing the violations when the report has rows."""
-    sample = report.limit(20).collect()
-    if sample:
-        listed = ", ".join(
-            f"{r.violation_type}({r.table_name}.{r.column_name}"
-            + (f"={r.value}" if r.value is not None else "")
-            + f")x{r.n_events}"
-            for r in sample
-        )
-        raise ContractViolation(f"change events break the contract: {listed}")
-    return report
+    """Raise ``ContractViolation`` when the report has rows.
+
+    The whole report is written to the shared work folder first; the error names
+    its files' folder and the number of violations.
+    """
+    kept = write_fresh(report, "violations/contract")
+    if count := kept.count():
+        raise ContractViolation(f"change events break the contract: {count} violations listed in {folder_of(kept)}")
+    return kept

@@ -71,38 +71,20 @@ def scd2_merge(
     new = incoming.select(*[F.col(c).alias(f"_n_{c}") for c in cols], F.lit(True).alias("_new"))
     cond = _and([cur[f"_o_{c}"].eqNullSafe(new[f"_n_{c}"]) for c in match_cols])
     joined = cur.join(new, cond, "full_outer")
-    is_old = F.col("_old").isNotNull()
-    is_new = F.col("_new").isNotNull()
     t = effective_at.cast("timestamp")
-
-    kept = joined.where(is_old & is_new).select(
-        *[F.col(f"_o_{c}").alias(c) for c in cols],
-        "effective_from",
-        F.lit(None).cast("timestamp").alias("effective_to"),
-        F.lit(True).alias("is_current"),
-    )
-    ended = joined.where(is_old & ~is_new).select(
-        *[F.col(f"_o_{c}").alias(c) for c in cols],
-        "effective_from",
-        t.alias("effective_to"),
-        F.lit(False).alias("is_current"),
-    )
+    closes = F.col("_new").isNull()
     if not close_missing:
-        touched = incoming.select(F.col(spec.key).alias("_k")).distinct()
-        untouched = ended.join(touched, ended[spec.key].eqNullSafe(touched["_k"]), "left_anti")
-        ended = ended.join(untouched, cols + ["effective_from"], "left_anti")
-        kept = kept.unionByName(
-            untouched.withColumn("effective_to", F.lit(None).cast("timestamp")).withColumn(
-                "is_current", F.lit(True)
-            )
-        )
-    opened = joined.where(~is_old & is_new).select(
-        *[F.col(f"_n_{c}").alias(c) for c in cols],
-        t.alias("effective_from"),
-        F.lit(None).cast("timestamp").alias("effective_to"),
-        F.lit(True).alias("is_current"),
+        present = incoming.select(F.col(spec.key).alias("_k")).distinct().withColumn("_present", F.lit(True))
+        joined = joined.join(present, joined[f"_o_{spec.key}"].eqNullSafe(present["_k"]), "left")
+        closes &= F.col("_present").isNotNull()
+    is_old = F.col("_old").isNotNull()
+    merged = joined.select(
+        *[F.when(is_old, F.col(f"_o_{c}")).otherwise(F.col(f"_n_{c}")).alias(c) for c in cols],
+        F.when(is_old, F.col("effective_from")).otherwise(t).alias("effective_from"),
+        F.when(is_old & closes, t).alias("effective_to"),
+        (~(is_old & closes)).alias("is_current"),
     )
-    return closed.unionByName(kept).unionByName(ended).unionByName(opened)
+    return closed.unionByName(merged)
 
 
 def scd2_from_log(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from changelake.functions.images import field_text, parse_image
 from changelake.operators.ordered import SEGMENT, segment_keys, with_carry
 from changelake.sources.log import for_table
+from changelake.sources.tables import folder_of, write_fresh
 from changelake.spec import ORDER_ITEMS, ORDERS, SHOP, SPECS, UPDATE, TableSpec
 
 
@@ -144,7 +145,7 @@ def status_changes(log: DataFrame) -> DataFrame:
         "event_timestamp",
         field_text(parse_image("before_image"), "order_status").alias("old_status"),
         field_text(parse_image("after_image"), "order_status").alias("new_status"),
-    ).dropDuplicates(["sequence_number"])
+    ).dropDuplicates(["primary_key", "sequence_number"])
 
 
 def illegal_transitions(log: DataFrame, workflow: DataFrame, allow_same: bool = False) -> DataFrame:
@@ -160,15 +161,9 @@ def illegal_transitions(log: DataFrame, workflow: DataFrame, allow_same: bool =
     )
 
 
-# The workflow is configuration (a handful of edges); anything larger is not a workflow.
-WORKFLOW_ROW_LIMIT = 10_000
-
-
 def workflow_edges(workflow: DataFrame) -> set[tuple[str, str]]:
-    """The permitted (from, to) status changes, read once with a size check."""
-    rows = workflow.select("from_status", "to_status").limit(WORKFLOW_ROW_LIMIT + 1).collect()
-    if len(rows) > WORKFLOW_ROW_LIMIT:
-        raise ValueError(f"status workflow has more than {WORKFLOW_ROW_LIMIT} rows")
+    """The permitted (from, to) status changes, read once."""
+    rows = workflow.select("from_status", "to_status").distinct().collect()
     return {(r.from_status, r.to_status) for r in rows}
 
 
@@ -404,10 +399,11 @@ def df_of_pairs(anchor: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
 
 
 def enforce_quality(summary: DataFrame) -> DataFrame:
-    """Raise ``QualityGateFailed`` when any rule failed; return the summary otherwise."""
-    failed = summary.where(~F.col("passed")).select("rule_name", "table_name", "column_name", "n_failed")
-    sample = failed.limit(20).collect()
-    if sample:
-        listed = ", ".join(f"{r.rule_name}({r.table_name}.{r.column_name})={r.n_failed}" for r in sample)
-        raise QualityGateFailed(f"data quality rules failed: {listed}")
-    return summary
+    """Raise ``QualityGateFailed`` when any rule failed; return the summary otherwise.
+
+    The whole summary is written to the shared work folder first, and the error names it.
+    """
+    kept = write_fresh(summary, "violations/quality")
+    if count := kept.where(~F.col("passed")).count():
+        raise QualityGateFailed(f"data quality rules failed: {count}, listed in {folder_of(kept)}")
+    return kept

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.functions.images import image_columns, parse_image
+from changelake.operators.bus_contracts import bus_contract_report
 from changelake.operators.latest import latest_events
 from changelake.plans.changes import log_at
 from changelake.plans.layers import publish
@@ -13,7 +14,7 @@ from changelake.plans.shop import _quantile_rows
 from changelake.session import configure, run_dir
 from changelake.sources import bus
 from changelake.sources.log import for_table, read_log, read_table
-from changelake.sources.tables import write_path
+from changelake.sources.tables import write_fresh, write_path
 from changelake.spec import DELETE, ENVELOPE_COLUMNS, ORDERS, TableSpec
 
 
@@ -60,6 +61,17 @@ def ingest_bus_batch(spark: SparkSession, root: str) -> DataFrame:
     return appended
 
 
+def bus_contract_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Contract violations of the bus messages; the batch is appended only when there are none."""
+    configure(spark)
+    messages = read_table(spark, root, "wal_messages")
+    report = bus_contract_report(messages, read_table(spark, root, "schema_contract"), read_table(spark, root, "enum_contract"))
+    report = write_fresh(report, "violations/bus")
+    if report.isEmpty():
+        bus.append_log(bus.decode_events(messages), run_dir(spark, "bronze/appended"))
+    return report
+
+
 def keyed_state(events: DataFrame, spec: TableSpec) -> DataFrame:
     """Per primary_key the winning event, deletes kept, with its typed columns."""
     winners = latest_events(events, keep_deletes=True)

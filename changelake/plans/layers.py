@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from changelake.functions.images import parse_image, typed_field
 from changelake.functions.time import utc
-from changelake.operators.contracts import CONTRACT_ROW_LIMIT, contract_report
+from changelake.operators.contracts import contract_report
 from changelake.operators.history import incoming_rows, scd2_from_log, scd2_merge, versions_at
 from changelake.operators.latest import first_event_time, one_per_id, snapshot
 from changelake.operators.ordered import SEGMENT, segment_keys, with_carry
@@ -23,7 +23,7 @@ from changelake.operators.quality import rule_summary
 from changelake.plans.changes import log_at
 from changelake.session import shared_dir
 from changelake.sources.log import for_table, read_table, table_path
-from changelake.sources.tables import ensure_database, read_or_empty, register, write_path, write_paths
+from changelake.sources.tables import ensure_database, read_if_present, read_or_empty, register, write_path, write_paths
 from changelake.spec import (
     CUSTOMERS,
     DELETE,
@@ -143,10 +143,15 @@ def merge_dimension(
     return scd2_merge(existing, incoming_rows(log, spec), spec, utc(run_time))
 
 
+def prior_dimension(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
+    """The dimension that the last run left; empty on a first run."""
+    return read_if_present(spark, table_path(root, f"{spec.dimension}_prior"), dimension_schema(spec))
+
+
 def _dim_merge(spec: TableSpec):
     def query(spark: SparkSession, root: str) -> DataFrame:
         log = log_at(spark, root)
-        existing = read_table(spark, root, f"{spec.dimension}_prior")
+        existing = prior_dimension(spark, root, spec)
         path = write_path(merge_dimension(log, existing, spec), f"warehouse/{spec.dimension}")
         publish(spark, f"warehouse.{spec.dimension}", path, run_time=RUN_TIME)
         return spark.table(f"warehouse.{spec.dimension}")
@@ -195,7 +200,7 @@ def refresh_warehouse(
 def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Merge the dimensions and rewrite the facts at the run time; rows per dataset."""
     log = log_at(spark, root)
-    existing = {s.dimension: read_table(spark, root, f"{s.dimension}_prior") for s in DIMENSIONS}
+    existing = {s.dimension: prior_dimension(spark, root, s) for s in DIMENSIONS}
     paths = refresh_warehouse(spark, log, existing)
     frames = {name: spark.read.parquet(path) for name, path in paths.items()}
     flags = {s.dimension: "is_current" for s in DIMENSIONS}
@@ -327,9 +332,7 @@ def bootstrap_tables(spark: SparkSession, root: str) -> DataFrame:
     contract = read_table(spark, root, "schema_contract").withColumn(
         "_pos", F.monotonically_increasing_id()
     )
-    rows = contract.orderBy("_pos").limit(CONTRACT_ROW_LIMIT + 1).collect()
-    if len(rows) > CONTRACT_ROW_LIMIT:
-        raise ValueError(f"schema contract has more than {CONTRACT_ROW_LIMIT} rows")
+    rows = contract.orderBy("_pos").collect()
     tables: dict[str, list[tuple[str, str]]] = {}
     for r in rows:
         tables.setdefault(r.table_name, []).append(
@@ -365,46 +368,37 @@ def run_gates(spark: SparkSession, root: str, log: DataFrame, silver_paths: dict
     return contract_ok, quality_ok
 
 
-def publish_catalog(spark: SparkSession, root: str, require_gates: bool = False) -> DataFrame:
-    """Register the eleven layer datasets with owner, refresh interval and description.
+def publish_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Build the eleven layer datasets and register them once both gates pass.
 
-    Everything is derived from the change log alone: the latest-state tables,
-    the facts (the latest-state folders themselves, not copies) and both
-    dimensions as full histories rebuilt from the log.  Both gates are
-    evaluated first and their outcome is stored as table properties.  With
-    ``require_gates=True`` nothing is published unless both pass; the default
-    publishes and marks the outcome, because the given change log carries
-    known contract drift and quality faults.
+    Everything is derived from the change log alone: the latest-state tables, the facts (the
+    latest-state folders themselves, not copies) and both dimensions as full histories.
+    When the contract gate or a quality rule fails, nothing is registered and published
+    tables keep pointing at the last passing run; ``published`` tells which it was.
     """
     log = log_at(spark, root)
-    silver_paths = write_paths({s.name: snapshot(log, s) for s in SHOP}, "silver")
-    contract_ok, quality_ok = run_gates(spark, root, log, silver_paths)
-    if require_gates and not (contract_ok and quality_ok):
-        raise RuntimeError(f"gates failed: contract={contract_ok} quality={quality_ok}; nothing published")
-    dim_paths = write_paths({spec.dimension: scd2_from_log(log, spec) for spec in DIMENSIONS}, "warehouse")
-    gate_props = {
-        "contract_gate": "passed" if contract_ok else "failed",
-        "quality_gate": "passed" if quality_ok else "failed",
-    }
-    publish(spark, "bronze.cdc_events", table_path(root, "cdc_events"), **gate_props)
-    for s in SHOP:
-        publish(spark, f"silver.{s.name}", silver_paths[s.name], **gate_props)
-    for spec in DIMENSIONS:
-        publish(spark, f"warehouse.{spec.dimension}", dim_paths[spec.dimension], **gate_props)
-    for spec in FACTS:
-        publish(spark, f"warehouse.{spec.fact}", silver_paths[spec.name], **gate_props)
-    rows = []
-    for d in DATASETS:
-        rows.append(
-            spark.table(d.name).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(d.name).alias("name"),
-                F.lit(d.layer).alias("layer"),
-                F.lit(d.owner).alias("data_owner"),
-                F.lit(d.refresh_frequency).alias("refresh_frequency"),
-                F.lit(d.description).alias("description"),
-                "row_count",
-            )
+    paths = write_paths({s.name: snapshot(log, s) for s in SHOP}, "silver")
+    histories = write_paths({s.dimension: scd2_from_log(log, s) for s in DIMENSIONS}, "warehouse")
+    published = all(run_gates(spark, root, log, paths))
+    folders = {"bronze.cdc_events": table_path(root, "cdc_events")}
+    folders |= {f"silver.{name}": path for name, path in paths.items()}
+    folders |= {f"warehouse.{name}": path for name, path in histories.items()}
+    folders |= {f"warehouse.{s.fact}": paths[s.name] for s in FACTS}
+    if published:
+        for name, path in folders.items():
+            publish(spark, name, path)
+    rows = [
+        spark.read.parquet(folders[d.name]).agg(F.count("*").alias("row_count")).select(
+            F.lit(d.name).alias("name"),
+            F.lit(d.layer).alias("layer"),
+            F.lit(d.owner).alias("data_owner"),
+            F.lit(d.refresh_frequency).alias("refresh_frequency"),
+            F.lit(d.description).alias("description"),
+            "row_count",
+            F.lit(published).alias("published"),
         )
+        for d in DATASETS
+    ]
     return reduce(lambda a, b: a.unionByName(b), rows)
 
 

@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 
 from changelake.session import configure, run_dir
 from changelake.sources.log import read_table, table_path
+from changelake.sources.tables import read_if_present
 from changelake.spec import DELETE, ENVELOPE, ENVELOPE_COLUMNS
 from changelake.streaming import jobs
 
-TIMEOUT_SECONDS = 3600
-
 
 def _finish(query) -> None:
-    query.awaitTermination(TIMEOUT_SECONDS)
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    """Wait until the stream has processed everything; its failure is raised here."""
+    query.awaitTermination()
 
 
 def stream_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +40,7 @@ def stream_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
         trigger=jobs.AVAILABLE_NOW,
     )
     _finish(query)
-    return jobs.read_appended(spark, append_path, ENVELOPE).select(*ENVELOPE_COLUMNS)
+    return read_if_present(spark, append_path, ENVELOPE).select(*ENVELOPE_COLUMNS)
 
 
 def stream_event_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +79,7 @@ def stream_transition_alerts(spark: SparkSession, root: str) -> DataFrame:
         trigger=jobs.AVAILABLE_NOW,
     )
     _finish(query)
-    return jobs.read_appended(spark, alerts, jobs.ALERTS)
+    return read_if_present(spark, alerts, jobs.ALERTS)
 
 
 def stream_warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:

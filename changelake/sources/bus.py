@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.images import parse_image
-from changelake.operators.contracts import contract_report, enforce_contracts
+from changelake.operators.bus_contracts import bus_contract_report
+from changelake.operators.contracts import enforce_contracts
 from changelake.functions.time import utc_date
-from changelake.spec import DELETE, ENVELOPE_COLUMNS, INSERT, UPDATE
-
-IDENTITY = ["table_name", "primary_key", "sequence_number"]
+from changelake.spec import DELETE, ENVELOPE_COLUMNS, IDENTITY, INSERT, UPDATE
 
 # Change operation codes of the capture tool and the envelope operation they mean.
 OPERATIONS = {"c": INSERT, "r": INSERT, "u": UPDATE, "d": DELETE}
@@ -101,16 +100,12 @@ def append_log(events: DataFrame, path: str) -> None:
     )
 
 
-def append_checked(events: DataFrame, path: str, contract: DataFrame, enums: DataFrame) -> DataFrame:
-    """Check a batch of events against the contracts, then append it.
+def check_messages(messages: DataFrame, contract: DataFrame, enums: DataFrame) -> DataFrame:
+    """Check a batch of messages in the bus's own encoding before any of it is appended.
 
-    The whole report is produced before anything is written; when it has
-    rows, ``ContractViolation`` is raised and the log is left untouched.
-    Returns the (empty) report.
+    Raises ``ContractViolation`` when the report has rows; returns the empty report otherwise.
     """
-    report = enforce_contracts(contract_report(events, contract, enums, full_load=False))
-    append_log(events, path)
-    return report
+    return enforce_contracts(bus_contract_report(messages, contract, enums))
 
 
 def lag_seconds(messages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.spec import ENVELOPE, ENVELOPE_COLUMNS
+from changelake.spec import ENVELOPE, ENVELOPE_COLUMNS, IDENTITY
 
 
 def table_path(root: str, name: str) -> str:
@@ -39,12 +39,12 @@ def for_table(log: DataFrame, table: str) -> DataFrame:
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
-    """One row per ``sequence_number``: redelivered copies of an event collapse.
+    """One row per event: redelivered copies collapse.
 
-    Copies are exact, so which one survives does not matter; the shuffle is
-    on ``sequence_number``, which is unique per event and never skewed.
+    Snapshot reads of many rows share one log position, so an event is named by
+    its table, key and position.  Copies are exact, so any of them may survive.
     """
-    return log.dropDuplicates(["sequence_number"])
+    return log.dropDuplicates(IDENTITY)
 
 
 def before(log: DataFrame, cutoff: Column, inclusive: bool = True) -> DataFrame:

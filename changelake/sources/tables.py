@@ -27,6 +27,19 @@ def write_fresh(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return spark.read.parquet(path)
 
 
+def folder_of(df: DataFrame) -> str:
+    """The folder that a written dataset was read back from."""
+    return df.inputFiles()[0].rsplit("/", 1)[0]
+
+
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet dataset, or a typed empty frame while it does not exist."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_path(df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
     """Like ``write_fresh`` but return the folder written."""
     spark = df.sparkSession

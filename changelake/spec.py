@@ -26,6 +26,9 @@ ENVELOPE = T.StructType(
 )
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
+# What names one event: snapshot reads of many rows share a log position.
+IDENTITY = ["table_name", "primary_key", "sequence_number"]
+
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 WRITES = (INSERT, UPDATE)
 
@@ -168,22 +171,6 @@ PAYMENT_ATTEMPTS = TableSpec(
 SHOP: tuple[TableSpec, ...] = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENT_ATTEMPTS)
 SPECS: dict[str, TableSpec] = {s.name: s for s in SHOP}
 
-# Allowed values of the status columns.
-ENUM_DOMAINS: dict[str, tuple[str, ...]] = {
-    "customer_status": ("ACTIVE", "INACTIVE", "SUSPENDED"),
-    "product_status": ("ACTIVE", "DISCONTINUED"),
-    "order_status": ("CREATED", "PAID", "SHIPPED", "DELIVERED", "CANCELLED"),
-    "payment_status": ("SUCCESS", "FAILED", "PENDING"),
-}
-
-# Permitted order status changes; DELIVERED and CANCELLED are terminal.
-ORDER_WORKFLOW: tuple[tuple[str, str], ...] = (
-    ("CREATED", "PAID"),
-    ("CREATED", "CANCELLED"),
-    ("PAID", "SHIPPED"),
-    ("SHIPPED", "DELIVERED"),
-)
-
 # Order statuses that mean the order has been paid for.
 PAID_STATUSES = ("PAID", "SHIPPED", "DELIVERED")
 

@@ -22,12 +22,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from changelake.functions.images import parse_image, typed_field
 from changelake.functions.time import hour_start
 from changelake.operators.latest import latest_events, snapshot
-from changelake.operators.quality import enforce_quality, rule_summary, status_changes, transition_failures
+from changelake.operators.quality import QualityGateFailed, enforce_quality, rule_summary, status_changes, transition_failures
 from changelake.session import configure
 from changelake.sources import bus
 from changelake.sources.log import for_table
+from changelake.sources.tables import read_if_present
 from changelake.operators.history import scd2_from_log
-from changelake.spec import DELETE, ENVELOPE, ENVELOPE_COLUMNS, ORDERS, SHOP, dimension_schema
+from changelake.spec import DELETE, ENVELOPE, ENVELOPE_COLUMNS, IDENTITY, ORDERS, SHOP, dimension_schema
 
 FIVE_MINUTES = "5 minutes"
 AVAILABLE_NOW = "available_now"
@@ -120,15 +121,6 @@ class Versioned:
         return version
 
 
-def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A dataset a job appends to, or an empty one before its first append."""
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(fs_path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 # ---------------------------------------------------------------- ingestion
 
 
@@ -159,16 +151,15 @@ def ingest_stream(
     folders = list(dict.fromkeys([*base_logs, append_path]))
 
     def process(batch: DataFrame, epoch: int) -> None:
+        if contracts is not None:
+            bus.check_messages(batch, *contracts)
         events = bus.decode_events(batch)
-        logs = [read_appended(spark, p, ENVELOPE).select(*ENVELOPE_COLUMNS) for p in folders]
+        logs = [read_if_present(spark, p, ENVELOPE).select(*ENVELOPE_COLUMNS) for p in folders]
         log = logs[0]
         for extra in logs[1:]:
             log = log.unionByName(extra)
         fresh = bus.new_events(events, log)
-        if contracts is None:
-            bus.append_log(fresh, append_path)
-        else:
-            bus.append_checked(fresh, append_path, *contracts)
+        bus.append_log(fresh, append_path)
 
     return run(source, process, checkpoint, trigger)
 
@@ -179,6 +170,7 @@ COUNTED = T.StructType(
     [
         T.StructField("sequence_number", T.LongType()),
         T.StructField("table_name", T.StringType()),
+        T.StructField("primary_key", T.StringType()),
         T.StructField("window_start", T.TimestampType()),
     ]
 )
@@ -202,7 +194,7 @@ def event_counts_stream(
     """Hourly distinct-event counts per table, updated after every micro-batch.
 
     Events are counted once: a batch's events are checked against the events
-    counted so far (by sequence number, within the batch's range) before
+    counted so far (by table, key and log position, within the batch's range) before
     their counts are added, so copies, replays and late events are all
     handled without a watermark and no event is ever dropped.
     """
@@ -213,18 +205,18 @@ def event_counts_stream(
 
     def process(batch: DataFrame, epoch: int) -> None:
         events = batch.select(
-            "sequence_number", "table_name", hour_start("event_timestamp").alias("window_start")
-        ).dropDuplicates(["sequence_number"])
+            "sequence_number", "table_name", "primary_key", hour_start("event_timestamp").alias("window_start")
+        ).dropDuplicates(IDENTITY)
         bounds = events.agg(F.min("sequence_number").alias("lo"), F.max("sequence_number").alias("hi")).first()
         if bounds.lo is None:
             return
         # The counted log is the source of truth: append the batch's unseen
         # events, then recount every window the batch touches from it.  A
         # batch replayed after a crash appends nothing and recounts the same.
-        seen = read_appended(spark, counted_path, COUNTED).where(
+        seen = read_if_present(spark, counted_path, COUNTED).where(
             F.col("sequence_number").between(bounds.lo, bounds.hi)
         )
-        events.join(seen.select("sequence_number"), "sequence_number", "left_anti").write.mode(
+        events.join(seen.select(*IDENTITY), IDENTITY, "left_anti").write.mode(
             "append"
         ).parquet(counted_path)
         touched = events.select("table_name", "window_start").distinct()
@@ -233,7 +225,7 @@ def event_counts_stream(
             .parquet(counted_path)
             .join(touched, ["table_name", "window_start"], "left_semi")
             .groupBy("table_name", "window_start")
-            .agg(F.countDistinct("sequence_number").alias("n_events"))
+            .agg(F.count_distinct(*IDENTITY).alias("n_events"))
         )
         kept = counts.read().join(touched, ["table_name", "window_start"], "left_anti")
         counts.write(kept.unionByName(recount))
@@ -253,25 +245,6 @@ STATE = T.StructType(
         T.StructField("event_timestamp", T.TimestampType()),
     ]
 )
-FIGURES = T.StructType(
-    [
-        T.StructField("order_status", T.StringType()),
-        T.StructField("n_orders", T.LongType()),
-        T.StructField("total_amount", T.DecimalType(28, 2)),
-    ]
-)
-
-
-def apply_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """New latest-event state: keys the batch touches take the higher log position."""
-    incoming = latest_events(batch.select(*STATE.fieldNames()), keep_deletes=True)
-    keys = ["table_name", "primary_key"]
-    touched = incoming.select(*keys)
-    untouched = state.join(touched, keys, "left_anti")
-    contested = state.join(touched, keys, "left_semi").unionByName(incoming)
-    return untouched.unionByName(latest_events(contested, keep_deletes=True))
-
-
 ORDER_WINNER = "sequence_number long, operation string, order_status string, total_amount decimal(18,2)"
 STATUS_DELTA = "order_status string, d_orders long, d_amounts long, d_total decimal(28,2)"
 FIGURE_STATE = T.StructType(
@@ -430,9 +403,9 @@ def transition_alerts_stream(
 
     def process(batch: DataFrame, epoch: int) -> None:
         failures = transition_failures(status_changes(batch), workflow).select(*ALERTS.fieldNames())
-        emitted = read_appended(spark, alerts_path, ALERTS).select("sequence_number")
-        fresh = failures.join(emitted, "sequence_number", "left_anti")
-        fresh.write.mode("append").parquet(alerts_path)
+        emitted = read_if_present(spark, alerts_path, ALERTS).select("primary_key", "sequence_number")
+        fresh = failures.join(emitted, ["primary_key", "sequence_number"], "left_anti")
+        fresh.select(*ALERTS.fieldNames()).write.mode("append").parquet(alerts_path)
 
     return run(source, process, checkpoint, trigger)
 
@@ -467,7 +440,7 @@ def warehouse_refresh_stream(
     run: their winning events replace the latest-event state, and their SCD2
     histories replace their versions in the dimension state.  The latest-state
     tables are rebuilt from the new state.  With a ``workflow`` the quality
-    rules run first and the tables are published only when every rule passes.
+    rules run first, and tables and dimensions are published only when every rule passes.
     """
     configure(spark)
     source = read_stream(spark, log_path, ENVELOPE, files_per_batch)
@@ -476,22 +449,23 @@ def warehouse_refresh_stream(
     published: dict[str, Versioned] = {
         s.name: Versioned(spark, f"{state_folder}/silver/{s.name}", s.schema) for s in SHOP
     }
-    dimensions: dict[str, Versioned] = {
-        s.dimension: Versioned(
-            spark,
-            f"{state_folder}/dimensions/{s.dimension}",
-            T.StructType([T.StructField("primary_key", T.StringType())] + dimension_schema(s).fields),
-        )
-        for s in SHOP
-        if s.dimension
-    }
+    def dimension_tables(folder: str) -> dict[str, Versioned]:
+        key = T.StructField("primary_key", T.StringType())
+        return {
+            d.dimension: Versioned(spark, f"{folder}/{d.dimension}", T.StructType([key] + dimension_schema(d).fields))
+            for d in SHOP
+            if d.dimension
+        }
+
+    # Histories follow every batch; readers see them only after the rules have passed.
+    rebuilt, dimensions = dimension_tables(f"{state_folder}/histories"), dimension_tables(f"{state_folder}/dimensions")
 
     def process(batch: DataFrame, epoch: int) -> None:
         touched = batch.select("table_name", "primary_key").distinct()
         staged = f"{state_folder}/staged/{epoch}-{uuid.uuid4().hex}"
         batch.select(*ENVELOPE_COLUMNS).write.parquet(staged)
-        events = spark.read.schema(ENVELOPE).parquet(staged).dropDuplicates(["sequence_number"])
-        log = read_appended(spark, log_folder, ENVELOPE)
+        events = spark.read.schema(ENVELOPE).parquet(staged).dropDuplicates(IDENTITY)
+        log = read_if_present(spark, log_folder, ENVELOPE)
         fresh = bus.new_events(events, log)
         bus.append_log(fresh, log_folder)
         log = spark.read.schema(ENVELOPE).parquet(log_folder).select(*ENVELOPE_COLUMNS)
@@ -502,20 +476,26 @@ def warehouse_refresh_stream(
         current = state.read().join(touched, ["table_name", "primary_key"], "left_anti")
         version = state.write(current.unionByName(recomputed))
         latest = spark.read.schema(STATE).parquet(version)
+        tables = {s.name: snapshot(latest, s) for s in SHOP}
+        passed = True
+        if workflow is not None:
+            try:
+                enforce_quality(rule_summary(tables, log, workflow))
+            except QualityGateFailed:
+                passed = False
+        histories = {}
         for spec in SHOP:
             if not spec.dimension:
                 continue
             keys = touched.where(F.col("table_name") == spec.name).select("table_name", "primary_key")
             history = scd2_from_log(log.join(keys, ["table_name", "primary_key"], "left_semi"), spec, with_key=True)
-            kept = dimensions[spec.dimension].read().join(keys.select("primary_key"), "primary_key", "left_anti")
-            dimensions[spec.dimension].write(kept.unionByName(history))
-        tables = {s.name: snapshot(latest, s) for s in SHOP}
-        if workflow is not None:
-            summary = rule_summary(tables, log, workflow)
-            try:
-                enforce_quality(summary)
-            except Exception:
-                return
+            kept = rebuilt[spec.dimension].read().join(keys.select("primary_key"), "primary_key", "left_anti")
+            version = rebuilt[spec.dimension].write(kept.unionByName(history))
+            histories[spec.dimension] = spark.read.schema(rebuilt[spec.dimension].schema).parquet(version)
+        if not passed:
+            return
+        for name, history in histories.items():
+            dimensions[name].write(history)
         for s in SHOP:
             published[s.name].write(tables[s.name])
 
@@ -526,7 +506,6 @@ __all__ = [
     "AVAILABLE_NOW",
     "FIVE_MINUTES",
     "Versioned",
-    "apply_batch",
     "event_counts_stream",
     "ingest_stream",
     "orders_by_status_stream",
