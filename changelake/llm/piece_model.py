@@ -18,7 +18,7 @@ from tokenizers import AddedToken, Tokenizer, models, normalizers
 from changelake.llm.text import map_batches
 
 MARK = "▁"  # stands for a space inside pieces
-CACHED_UNITS = 500_000  # encoded words that a task remembers before it starts afresh
+CACHED_UNITS = 200_000  # encoded words that a task remembers before it starts afresh
 
 #: Piece types and model types of the file format
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)

@@ -94,26 +94,29 @@ def quality_rules(documents: DataFrame, text: str = "text", rules: tuple = RULES
     or blank text has no words and fails the rule on length.  Input columns
     named like an added one are replaced.
     """
-    m = F.col("_measures")
-    found = documents.withColumn("_measures", bind(measures(F.col(text)), lambda x: x))
-    values = {k: m["w"][k] for k in ("n_words", "word_chars", "n_repeat_words", "stop_words")}
-    values |= {"n_symbols": m["n_symbols"], "n_dup_lines": m["l"]["n_dup_lines"]}
-    ratio = lambda a, b: F.try_divide(a, b)
-    ratios = {
-        "repeat_word_ratio": ratio(values["n_repeat_words"], values["n_words"]),
-        "mean_word_length": ratio(values["word_chars"], values["n_words"]),
-        "symbol_ratio": ratio(values["n_symbols"], values["n_words"]),
-        "capital_ratio": ratio(m["n_capitals"], values["word_chars"]),
-        "dup_line_ratio": ratio(values["n_dup_lines"], m["l"]["n_lines"]),
+    found = documents.withColumn("_quality", bind(measures(F.col(text)), lambda m: verdict(m, rules)))
+    names = found.schema["_quality"].dataType.names
+    return found.withColumns({n: F.col("_quality")[n] for n in names}).drop("_quality")
+
+
+def verdict(m: Column, rules: tuple) -> Column:
+    """Measures, ratios, failed rules and ``kept`` as one struct, so that a filter on it costs one evaluation."""
+    known = {k: m["w"][k] for k in ("n_words", "word_chars", "n_repeat_words", "stop_words")}
+    known |= {"n_symbols": m["n_symbols"], "n_dup_lines": m["l"]["n_dup_lines"]}
+    known |= {
+        "repeat_word_ratio": F.try_divide(known["n_repeat_words"], known["n_words"]),
+        "mean_word_length": F.try_divide(known["word_chars"], known["n_words"]),
+        "symbol_ratio": F.try_divide(known["n_symbols"], known["n_words"]),
+        "capital_ratio": F.try_divide(m["n_capitals"], known["word_chars"]),
+        "dup_line_ratio": F.try_divide(known["n_dup_lines"], m["l"]["n_lines"]),
     }
-    known = values | ratios
     checks = []
     for name, least, most in rules:
-        inside = F.lit(True)
+        outside = F.lit(False)
         if least is not None:
-            inside &= known[name] >= least
+            outside |= known[name] < least
         if most is not None:
-            inside &= known[name] <= most
-        checks.append(F.when(~inside, F.lit(name)))
+            outside |= known[name] > most
+        checks.append(F.when(outside, F.lit(name)))
     failed = F.array_compact(F.array(*checks))
-    return found.withColumns(known | {"failed_rules": failed, "kept": F.size(failed) == 0}).drop("_measures")
+    return F.struct(*[c.alias(n) for n, c in known.items()], failed.alias("failed_rules"), (F.size(failed) == 0).alias("kept"))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BATCH_BYTES = 4_000_000  # of a batch that a function gets at once; a longer row comes alone
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -34,8 +36,14 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[dict]], Iterable[dic
         whole = pa.types.is_integer(column.type) and not column.null_count
         return column.to_numpy() if whole else column.to_pylist()
 
+    def parts(batches):
+        """Smaller batches, so that the Python objects made of one stay few."""
+        for batch in batches:
+            step = max(1, batch.num_rows * BATCH_BYTES // max(1, batch.nbytes))
+            yield from (batch.slice(i, step) for i in range(0, batch.num_rows, step))
+
     def run(batches):
-        columns = ({n: values(b.column(i)) for i, n in enumerate(b.schema.names)} for b in batches)
+        columns = ({n: values(b.column(i)) for i, n in enumerate(b.schema.names)} for b in parts(batches))
         for out in function(columns):
             yield pa.RecordBatch.from_arrays(
                 [v if isinstance(v, pa.Array) else pa.array(v, type=f.type) for v, f in zip(out.values(), arrow, strict=True)],

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from changelake.llm.piece_model import BPE, NORMAL, USER_DEFINED, PieceModel
 from changelake.llm.text import map_batches
 
-CACHED_WORDS = 500_000  # counted words that a task remembers before it starts afresh
+CACHED_WORDS = 300_000  # counted words that a task remembers before it starts afresh
 
 
 def piece_scores(model: PieceModel) -> dict[str, float]:
