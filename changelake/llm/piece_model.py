@@ -18,7 +18,8 @@ from tokenizers import AddedToken, Tokenizer, models, normalizers
 from changelake.llm.text import map_batches
 
 MARK = "▁"  # stands for a space inside pieces
-CACHED_UNITS = 200_000  # encoded words that a task remembers before it starts afresh
+CALL_UNITS = 4_000  # words that one call encodes; each takes about a kilobyte meanwhile
+CACHED_UNITS = 250_000  # encoded words that a task remembers before it starts afresh
 
 #: Piece types and model types of the file format
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
@@ -164,11 +165,12 @@ def encode_texts(documents: DataFrame, model: bytes, text: str = "text", key: st
                 known.clear()
                 differ.clear()
             new = list({u for units in texts for u in units if u not in known})
-            if new:
-                for unit, got in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            for i in range(0, len(new), CALL_UNITS):
+                part = new[i : i + CALL_UNITS]
+                for unit, got in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
                     known[unit] = np.array(got.ids, np.int32).tobytes()
-                plain = [(u[1:] if pieces.add_prefix and u[0] == MARK else u).replace(MARK, " ") for u in new]
-                for unit, ids in zip(new, peer.encode(plain, num_threads=1), strict=True):
+                plain = [(u[1:] if pieces.add_prefix and u[0] == MARK else u).replace(MARK, " ") for u in part]
+                for unit, ids in zip(part, peer.encode(plain, num_threads=1), strict=True):
                     if known[unit] != np.array(ids, np.int32).tobytes():
                         differ.add(unit)
             joined = [b"".join([known[u] for u in units]) for units in texts]
