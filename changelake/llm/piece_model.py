@@ -171,6 +171,8 @@ def encode_texts(documents: DataFrame, model: bytes, text: str = "text", key: st
                     known[unit] = np.array(got.ids, np.int32).tobytes()
                 plain = [(u[1:] if pieces.add_prefix and u[0] == MARK else u).replace(MARK, " ") for u in part]
                 for unit, ids in zip(part, peer.encode(plain, num_threads=1), strict=True):
+                    # A lone space at a text's end: by itself the library reads it as no text.
+                    ids = ids or [peer.piece_to_id(unit)]
                     if known[unit] != np.array(ids, np.int32).tobytes():
                         differ.add(unit)
             joined = [b"".join([known[u] for u in units]) for units in texts]
