@@ -45,7 +45,9 @@ def write_archive(pages: DataFrame, captured_at: str, least_bytes: int = 0) -> s
     owners = narrow.groupBy("digest").agg(F.max("page_id").alias("owner"))
     folder = run_dir(pages.sparkSession, "web_archive")
 
-    kept = rows.join(owners.withColumnRenamed("digest", "d"), (F.col("digest") == F.col("d")) & F.col("page_id").eqNullSafe(F.col("owner")))
+    # Only the digest is a join key, so payloads are shuffled once for the join and the removal of copies.
+    largest = F.col("owner").isNull() | (F.col("page_id") >= F.col("owner"))
+    kept = rows.join(owners, "digest").filter(largest)
     kept.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{folder}/payloads")
 
     revisit = (F.col("length") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("owner"))
