@@ -4,9 +4,9 @@ One hash function orders all shingles; a text's sketch is its smallest values.
 Texts that retain a common value meet in that value's inverted list.  Lists are
 kept in the order of the values that follow, which puts similar texts side by
 side, so a text is compared with its neighbours instead of with a whole list,
-and a very long list is spread over many tasks.  Pairs that meet repeatedly
-are filtered by the similarity estimated from the union of their sketches, and
-the rest is confirmed on the full shingle sets.
+and a very long list is spread over many tasks.  Neighbours whose sampled bits
+differ too much are passed over at once; pairs that meet repeatedly are filtered by the similarity estimated from the union of their sketches, and the rest is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -25,61 +25,87 @@ SKETCH = 64  # retained values a text
 LISTS = 32  # inverted lists that a text enters: those of its smallest values
 NEIGHBOURS = 16  # texts on either side that it is compared with in each list
 MARGIN = 0.2  # about four standard errors of the estimate at the threshold
+BITS = 128  # sampled from the whole set of a text
+
+
+def sampled_bits(found: np.ndarray) -> np.ndarray:
+    """One bit of the smallest value in each of ``BITS`` bins, as two integers.
+
+    Two sets agree in a bit with a chance of at least (1 + similarity) / 2.
+    """
+    bits = np.zeros(BITS, np.uint8)
+    falling = found[::-1]  # so that a bin's smallest value is written last
+    bits[(falling % np.uint64(BITS)).astype(np.intp)] = (falling >> np.uint64(8)) & np.uint64(1)
+    return np.packbits(bits).view(np.int64)
+
+
+def most_differing(percent: int) -> float:
+    """Sampled bits that differ between sets of this similarity: the mean and four standard errors."""
+    share = (1 - percent / 100) / 2
+    return BITS * share + 4 * (BITS * share * (1 - share)) ** 0.5
 
 
 def sketch_texts(documents: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5) -> DataFrame:
-    """Per row ``doc_id``, ``n_shingles``, a digest of the shingle set and its smallest values."""
+    """Per row ``doc_id``, ``n_shingles``, a digest of the shingle set, its smallest values and its sampled bits."""
 
     def run(batches):
         for batch in batches:
-            out = {"doc_id": batch["id"], "n_shingles": [], "digest": [], "sketch": []}
+            out = {"doc_id": batch["id"], "n_shingles": [], "digest": [], "sketch": [], "bits": []}
             for _, words in word_hashes([encoded(t) for t in batch["text"]]):
                 found = shingles(words, width)
                 out["n_shingles"].append(len(found))
                 out["digest"].append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 out["sketch"].append(found[:SKETCH].view(np.int64))
+                out["bits"].append(sampled_bits(found))
             yield out
 
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    return map_batches(rows, run, "doc_id long, n_shingles long, digest binary, sketch array<long>")
+    return map_batches(rows, run, "doc_id long, n_shingles long, digest binary, sketch array<long>, bits array<long>")
 
 
-def list_neighbours(sketches: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of different texts that are neighbours in inverted lists, and in how many."""
+def list_neighbours(sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of different texts that are neighbours in inverted lists, and in how many.
+
+    Pairs are left out whose sizes or sampled bits speak against ``percent`` similarity.
+    """
+    half = np.uint64(32)
+    most = most_differing(percent)
 
     def enter(batches):
         for batch in batches:
-            sizes, rows, ids, lengths = [], [], [], []
-            for i, n, sketch in zip(batch["doc_id"], batch["n_shingles"], batch["sketch"], strict=True):
+            rows, lengths = [], []
+            for sketch in batch["sketch"]:
                 values = np.array([*sketch[: LISTS + 2], 0, 0], np.int64)
-                count = min(LISTS, len(sketch))
-                rows.append(np.lib.stride_tricks.sliding_window_view(values, 3)[:count])
-                ids.append(i)
-                sizes.append(n)
-                lengths.append(count)
+                lengths.append(min(LISTS, len(sketch)))
+                rows.append(np.lib.stride_tricks.sliding_window_view(values, 3)[: lengths[-1]])
             if rows:
-                v = np.concatenate(rows)
-                yield {"v": v[:, 0], "v1": v[:, 1], "v2": v[:, 2], "id": np.repeat(ids, lengths), "n": np.repeat(sizes, lengths)}
+                v, second, third = np.concatenate(rows).T
+                after = (second.view(np.uint64) >> half << half) | (third.view(np.uint64) >> half)
+                whole = [batch["doc_id"], batch["n_shingles"], *np.array(batch["bits"], np.int64).T]
+                yield {"v": v, "after": after.view(np.int64)} | {i: np.repeat(x, lengths) for i, x in enumerate(whole)}
 
     def meet(batches):
-        last = np.empty((3, 0), np.int64)
+        last = np.empty((5, 0), np.int64)
         for batch in batches:
             old = last.shape[1]
-            here = np.concatenate([last, np.array([batch["v"], batch["id"], batch["n"]], np.int64)], axis=1)
+            here = np.concatenate([last, np.array([batch[k] for k in ("v", "id", "n", "p", "q")], np.int64)], axis=1)
             pairs = []
             for step in range(1, min(NEIGHBOURS, here.shape[1] - 1) + 1):
                 skip = max(0, old - step)  # pairs within the rows held back were made before
-                (v, a, m), (w, b, n) = here[:, skip:-step], here[:, skip + step :]
-                near = (v == w) & (4 * np.minimum(m, n) >= 3 * np.maximum(m, n)) & (a != b)
-                pairs.append(np.stack([np.minimum(a, b)[near], np.maximum(a, b)[near]]))
+                one, two = here[:, skip:-step], here[:, skip + step :]
+                (a, m), (b, n) = one[1:3], two[1:3]
+                near = (one[0] == two[0]) & (100 * np.minimum(m, n) >= percent * np.maximum(m, n)) & (a != b)
+                one, two = one[:, near], two[:, near]
+                like = np.bitwise_count((one[3:] ^ two[3:]).view(np.uint64)).sum(axis=0) <= most
+                pairs.append(np.sort([one[1, like], two[1, like]], axis=0))
             last = here[:, -NEIGHBOURS:]
             if pairs:
                 found = np.concatenate(pairs, axis=1)
                 yield {"a": found[0], "b": found[1]}
 
-    entries = map_batches(sketches, enter, "v long, v1 long, v2 long, id long, n long")
-    order = ["v", "v1", "v2", "id"]
-    entries = entries.repartitionByRange(*order).sortWithinPartitions(*order).select("v", "id", "n")
+    entries = map_batches(sketches, enter, "v long, after long, id long, n long, p long, q long")
+    order = ["v", "after", "id"]
+    entries = entries.repartitionByRange(*order).sortWithinPartitions(*order).select("v", "id", "n", "p", "q")
     return map_batches(entries, meet, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("times"))
 
 
@@ -117,7 +143,7 @@ def link_texts(documents: DataFrame, sketches: DataFrame, text: str, key: str, w
     def side(frame, name, column, value):
         return frame.select(F.col("doc_id").alias(name), F.col(column).alias(value))
 
-    pairs = list_neighbours(sketches).filter("times > 1").select("a", "b")
+    pairs = list_neighbours(sketches, percent).filter("times > 1").select("a", "b")
     pairs = pairs.join(side(sketches, "a", "sketch", "p"), "a").join(side(sketches, "b", "sketch", "q"), "b")
     pairs = write_fresh(map_batches(pairs.select("a", "b", "p", "q"), likely, "a long, b long"), "near_duplicates")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
