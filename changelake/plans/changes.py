@@ -28,10 +28,13 @@ from changelake.spec import INSERT, SHOP
 KEY = ["table_name", "primary_key"]
 
 
-def log_at(spark: SparkSession, root: str) -> DataFrame:
-    """The change log of a table folder, with the session configured for image parsing."""
+def log_at(spark: SparkSession, root: str, until: str | None = None) -> DataFrame:
+    """The change log of a table folder, with the session configured for image parsing.
+
+    ``until``, a UTC time, spares reading the days after it.
+    """
     configure(spark)
-    return read_log_at(spark, root)
+    return read_log_at(spark, root, until)
 
 
 def bronze_distinct_events(spark: SparkSession, root: str) -> DataFrame:
@@ -129,9 +132,11 @@ def compacted_log(spark: SparkSession, root: str) -> DataFrame:
     """The change log compacted to one INSERT per live row key.
 
     Each key keeps its winning log position, commit time and key text; the
-    image is the typed latest-state row written back as JSON.  Replaying the
-    compacted log gives the same latest-state tables as the full log, so it
-    can seed a new consumer or replace old log partitions after retention.
+    image is the typed latest-state row written back as JSON; tables without a
+    typed layout keep their image as it is.  Replaying the compacted log gives the
+    same latest-state tables as the full log, so it can seed a new consumer.  It
+    holds no deletes, so it cannot stand in for old partitions of a log that
+    still receives late events.
     """
     log = log_at(spark, root)
     parts = []
@@ -146,6 +151,9 @@ def compacted_log(spark: SparkSession, root: str) -> DataFrame:
             "event_timestamp",
         )
         parts.append(encode_changes(changes, spec))
+    others = latest(log.where(~F.col("table_name").isin([s.name for s in SHOP])))
+    inserts = {"operation": F.lit(INSERT), "before_image": F.lit(None).cast("string")}
+    parts.append(others.withColumns(inserts))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

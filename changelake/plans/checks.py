@@ -9,8 +9,9 @@ from changelake.operators.latest import snapshots
 from changelake.operators.sizing import materialize_all
 from changelake.functions.time import utc
 from changelake.plans.changes import log_at
-from changelake.session import run_dir
+from changelake.session import shared_dir
 from changelake.sources.log import read_table
+from changelake.sources.tables import write_fresh
 from changelake.spec import ORDER_ITEMS, ORDERS
 
 
@@ -71,20 +72,25 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     return quality.rule_summary(_latest_tables(log), log, read_table(spark, root, "status_workflow"))
 
 
+def failures_path(spark: SparkSession) -> str:
+    """Folder of the lasting table of validation failures."""
+    return f"{shared_dir(spark)}/changelake/checks/all_failures"
+
+
 def dq_failures(spark: SparkSession, root: str, checked_at: str = "2024-06-24 00:00:00") -> DataFrame:
     """Every failing record of every quality rule, appended to the failures log.
 
     One row per failure with the rule, table, record id, a readable reason
-    and the check time; the rows are written to the failures dataset (an
-    append-only Parquet table) and returned as written.
+    and the check time.  This run's rows are returned; the table in the shared
+    work folder (``failures_path``) keeps those of every run.
     """
     log = log_at(spark, root)
     failures = quality.failure_records(
         _latest_tables(log), log, read_table(spark, root, "status_workflow"), utc(checked_at)
     )
-    path = run_dir(spark, "checks/failures")
-    failures.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    failures = write_fresh(failures, "checks/failures")
+    failures.write.mode("append").parquet(failures_path(spark))
+    return failures
 
 
 def _contract(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -293,12 +293,12 @@ def dim_versions_at(spark: SparkSession, root: str, moment: str = AS_OF) -> Data
 
 def orders_as_of(spark: SparkSession, root: str, moment: str = AS_OF) -> DataFrame:
     """Latest live orders as they stood at a past moment (inclusive)."""
-    return snapshot(log_at(spark, root), ORDERS, as_of=utc(moment))
+    return snapshot(log_at(spark, root, until=moment), ORDERS, as_of=utc(moment))
 
 
 def customers_as_of(spark: SparkSession, root: str, moment: str = AS_OF) -> DataFrame:
     """Latest live customers as they stood at a past moment (inclusive)."""
-    return snapshot(log_at(spark, root), CUSTOMERS, as_of=utc(moment))
+    return snapshot(log_at(spark, root, until=moment), CUSTOMERS, as_of=utc(moment))
 
 
 def restore(spark: SparkSession, log: DataFrame, moment: str) -> dict[str, str]:
@@ -313,7 +313,7 @@ def restore(spark: SparkSession, log: DataFrame, moment: str) -> dict[str, str]:
 
 def point_in_time_restore(spark: SparkSession, root: str, moment: str = AS_OF) -> DataFrame:
     """Restore the seven tables as of a moment; rows and live rows per dataset."""
-    paths = restore(spark, log_at(spark, root), moment)
+    paths = restore(spark, log_at(spark, root, until=moment), moment)
     frames = {name: spark.read.parquet(path) for name, path in paths.items()}
     return _counts(frames, {s.dimension: "is_current" for s in DIMENSIONS})
 

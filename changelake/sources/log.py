@@ -7,6 +7,8 @@ the fixed envelope schema, so no file listing or inference is needed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +25,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the change log with the envelope schema; partition columns are dropped."""
-    return spark.read.schema(ENVELOPE).parquet(path).select(*ENVELOPE_COLUMNS)
+def read_log(spark: SparkSession, path: str, until: str | None = None) -> DataFrame:
+    """Scan the change log with the envelope schema; partition columns are dropped.
+
+    With ``until``, a UTC wall-clock time, a log partitioned by day is read only up to
+    that day.  Later events of the day itself stay, so a cut-off still needs ``before``.
+    """
+    log = spark.read.schema(ENVELOPE).parquet(path)
+    if until and "event_date" in log.columns:
+        log = log.where(F.col("event_date") <= F.lit(dt.datetime.fromisoformat(until).date()))
+    return log.select(*ENVELOPE_COLUMNS)
 
 
-def read_log_at(spark: SparkSession, root: str) -> DataFrame:
-    """The change log (``cdc_events``) of a table folder."""
-    return read_log(spark, table_path(root, "cdc_events"))
+def read_log_at(spark: SparkSession, root: str, until: str | None = None) -> DataFrame:
+    """The change log (``cdc_events``) of a table folder; ``until`` as in ``read_log``."""
+    return read_log(spark, table_path(root, "cdc_events"), until)
 
 
 def for_table(log: DataFrame, table: str) -> DataFrame:

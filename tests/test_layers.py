@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.operators.quality import QualityGateFailed, enforce_quality
-from changelake.plans import checks, layers
+from changelake.plans import changes, checks, layers
 from changelake.plans.changes import log_at
+from changelake.sources.bus import append_log
 from changelake.spec import CUSTOMERS, PRODUCTS, SHOP, dimension_schema
 
 
@@ -77,3 +78,26 @@ def test_failure_records_agree_with_the_rule_counts(spark, sf001):
     got = {(r.rule_name, r.table_name): r["count"] for r in failures.groupBy("rule_name", "table_name").count().collect()}
     assert got == expected
     assert failures.where(F.col("failure_reason").isNull() | F.col("event_timestamp").isNull()).count() == 0
+
+
+def test_failures_of_every_run_are_kept(spark, sf0001):
+    count = checks.dq_failures(spark, sf0001).count()
+    kept = spark.read.parquet(checks.failures_path(spark)).count()
+    assert checks.dq_failures(spark, sf0001).count() == count > 0
+    assert spark.read.parquet(checks.failures_path(spark)).count() == kept + count
+
+
+def test_past_states_read_only_the_days_before(spark, sf0001, tmp_path):
+    append_log(log_at(spark, sf0001), str(tmp_path / "cdc_events.parquet"))
+    found = layers.orders_as_of(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "event_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    expected = layers.orders_as_of(spark, sf0001)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty() and not found.isEmpty()
+
+
+def test_compacted_log_holds_every_live_key(spark, sf0001):
+    compact = changes.compacted_log(spark, sf0001).select("table_name", "primary_key")
+    live = changes.latest_events(spark, sf0001).select("table_name", "primary_key")
+    assert live.where("table_name = 'cart_sessions'").count() > 0
+    assert compact.exceptAll(live).isEmpty() and live.exceptAll(compact).isEmpty()
