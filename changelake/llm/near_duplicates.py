@@ -3,10 +3,15 @@
 One hash function orders all shingles; a text's sketch is its smallest values.
 Texts that retain a common value meet in that value's inverted list.  Lists are
 kept in the order of the values that follow, which puts similar texts side by
-side, so a text is compared with its neighbours instead of with a whole list,
-and a very long list is spread over many tasks.  Neighbours whose sampled bits
-differ too much are passed over at once; pairs that meet repeatedly are filtered by the similarity estimated from the union of their sketches, and the rest is
-confirmed on the full shingle sets.
+side, so a text is first compared with its neighbours, and a very long list is
+spread over many tasks.  Neighbours whose sampled bits differ too much are passed
+over at once; pairs that meet repeatedly are filtered by the similarity estimated
+from the union of their sketches, and the rest is confirmed on the full shingle sets.
+
+Lists longer than a neighbourhood are then compared in full, block against block,
+but only across the groups found so far.  Groups with texts
+that may be alike are gathered, and every two of their texts from different groups are
+compared on their full sets.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +29,8 @@ from changelake.sources.tables import write_fresh
 
 SKETCH = 64  # retained values a text
 LISTS = 32  # inverted lists that a text enters: those of its smallest values
-NEIGHBOURS = 16  # texts on either side that it is compared with in each list
+NEIGHBOURS = 16  # texts on either side that it is first compared with in each list
+BLOCK = 1024  # texts of a long list that meet another such block in one task
 MARGIN = 0.2  # about four standard errors of the estimate at the threshold
 BITS = 128  # sampled from the whole set of a text
 
@@ -153,6 +160,106 @@ def link_texts(documents: DataFrame, sketches: DataFrame, text: str, key: str, w
     return map_batches(pairs.select("a", "b", "s", "t"), confirm, "a long, b long")
 
 
+def block_pairs(rows: DataFrame) -> DataFrame:
+    """Rows of ``place``, ``id`` and ``component``, once for each two blocks ``low`` and ``high`` that their block is in.
+
+    Only blocks of one place meet.  A component larger than a block has blocks of its own,
+    which do not meet each other, and a place with a single component has none.
+    """
+    kinds = rows.groupBy("place", "component").agg(F.count("*").alias("size"))
+    large = F.col("size") > BLOCK
+    places = kinds.groupBy("place").agg(F.sum(F.when(~large, F.col("size"))).alias("rest"), F.count("*").alias("kinds"))
+    parts = F.ceil(F.when(large, F.col("size")).otherwise(F.col("rest")) / BLOCK).alias("parts")
+    kinds = kinds.join(places.filter("kinds > 1"), "place")
+    kinds = kinds.select("place", "component", F.when(large, F.col("component")).alias("home"), parts)
+    block = lambda part: F.xxhash64("home", part).alias("block")
+    part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    blocks = kinds.select("place", "home", "parts").distinct().select("place", "home", part).select("place", "home", block("part"))
+    others = blocks.select("place", F.col("home").alias("other_home"), F.col("block").alias("other"))
+    pairs = blocks.join(others, "place").filter("home IS NULL OR other_home IS NULL OR home <> other_home")
+    pairs = pairs.select("place", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    dealt = rows.join(kinds, ["place", "component"]).withColumn("block", block(F.expr("pmod(xxhash64(id), parts)")))
+    return dealt.drop("home", "parts").join(pairs, ["place", "block"]).drop("block")
+
+
+def joining_links(ids: np.ndarray, components: np.ndarray, alike) -> pd.DataFrame:
+    """Links ``a``-``b`` that join all components with texts alike; ``alike(i, others)`` tells which others are like ``i``."""
+    components, links = components.copy(), []
+    for i in range(len(ids) - 1):
+        others = i + 1 + np.flatnonzero(components[i + 1 :] != components[i])
+        if len(others):
+            others = others[alike(i, others)]
+            joined, first = np.unique(components[others], return_index=True)
+            links += [(ids[i], ids[k]) for k in others[first]]
+            if len(joined):
+                components[np.isin(components, joined)] = components[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+
+def likeness(n: np.ndarray, bits: np.ndarray, percent: int):
+    """Whether sizes and sampled bits allow two texts to be ``percent`` similar."""
+    most = most_differing(percent)
+
+    def alike(i: int, others: np.ndarray) -> np.ndarray:
+        sized = 100 * np.minimum(n[i], n[others]) >= percent * np.maximum(n[i], n[others])
+        return sized & (np.bitwise_count((bits[i] ^ bits[others]).view(np.uint64)).sum(axis=1) <= most)
+
+    return alike
+
+
+def link_groups(
+    documents: DataFrame, sketches: DataFrame, groups: DataFrame, text: str, key: str, width: int, percent: int
+) -> DataFrame | None:
+    """Confirmed links between texts of different ``groups`` that share a list but are no neighbours in it.
+
+    Short texts enter few lists, so theirs are compared in full at any length.  None if no texts can be alike.
+    """
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        possible = likeness(rows["n"].to_numpy(), rows[["p", "q"]].to_numpy(), percent)
+        components = rows["component"].to_numpy()
+        return joining_links(components, components, possible)
+
+    def confirm(rows: pd.DataFrame) -> pd.DataFrame:
+        sets = {i: shingles(words, width) for i, words in word_hashes([encoded(t) for t in rows["text"]])}
+        order = sorted(sets, key=lambda i: len(sets[i]))  # a text that others contain comes early and joins them
+        rows, sets = rows.iloc[order], [sets[i] for i in order]
+        sizes = np.array([len(x) for x in sets])
+        possible = likeness(sizes, np.array([sampled_bits(x) for x in sets]), percent)
+        starts = np.cumsum(sizes) - sizes
+        values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        here = np.zeros(len(values), bool)
+
+        def alike(i: int, others: np.ndarray) -> np.ndarray:
+            good = possible(i, others)
+            own = codes[starts[i] : starts[i] + sizes[i]]
+            here[own] = True
+            both = np.array([np.count_nonzero(here[codes[starts[k] : starts[k] + sizes[k]]]) for k in others[good]], np.int64)
+            here[own] = False
+            good[good] = 100 * both >= percent * (sizes[i] + sizes[others[good]] - both)
+            return good
+
+        return joining_links(rows["id"].to_numpy(), rows["component"].to_numpy(), alike)
+
+    component = F.coalesce("component", "id").alias("component")
+    grouped = sketches.withColumnRenamed("doc_id", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    whole = [F.col("n_shingles").alias("n"), F.col("bits")[0].alias("p"), F.col("bits")[1].alias("q")]
+    rows = grouped.select("id", *whole, component, F.explode(F.slice("sketch", 1, LISTS)).alias("place"))
+    lists = rows.groupBy("place").agg(F.count("*").alias("length"), F.min("n").alias("least"), (F.min("component") < F.max("component")).alias("apart"))
+    lists = lists.filter("apart").filter((F.col("length") > NEIGHBOURS + 1) | (F.col("least") < LISTS))
+    rows = write_fresh(rows.join(lists.select("place"), "place"), "near_duplicates")
+    near = block_pairs(rows).groupBy("place", "low", "high").applyInPandas(meet, "a long, b long")
+    near = write_fresh(near.distinct(), "near_duplicates")
+    if near.isEmpty():
+        return None
+    gathered = connected_components(near).select(F.col("node").alias("component"), F.col("component").alias("place"))
+    gathered = gathered.union(gathered.select("place", "place")).distinct()  # a smallest node is not among the nodes
+    rows = write_fresh(grouped.select("id", component).distinct().join(gathered, "component"), "near_duplicates")
+    texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).filter("text IS NOT NULL")
+    pairs = block_pairs(rows).join(texts, "id")
+    return pairs.groupBy("place", "low", "high").applyInPandas(confirm, "a long, b long")
+
+
 def near_duplicates(
     documents: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5, percent: int = 75
 ) -> DataFrame:
@@ -170,6 +277,9 @@ def near_duplicates(
     distinct = filled.join(owners, (filled.digest == owners.digest) & (filled.doc_id == owners.owner), "left_semi")
     links = link_texts(documents, distinct, text, key, width, percent)
     groups = connected_components(links)
+    more = link_groups(documents, distinct, groups, text, key, width, percent)
+    if more is not None:
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     owners = owners.join(groups, owners.owner == groups.node, "left")
     owners = owners.select("digest", F.coalesce("component", "owner").alias("group"))
     found = sketches.select("doc_id", "n_shingles", "digest").join(owners, "digest", "left")
