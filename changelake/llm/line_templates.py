@@ -5,12 +5,14 @@ fields, and a line descends a tree of fixed depth by its number of words and its
 leading words.  Within a leaf, a word that several lines share at its place is
 part of their template and any other is a variable field.  A template that
 recurs in several documents is kept where it comes first and dropped elsewhere.
+A line that recurs exactly is a template of its own, whatever fields it holds.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,29 +27,45 @@ _DIGIT = re.compile("[0-9]")
 
 
 def parse_lines(documents: DataFrame, text: str, key: str, depth: int, least_words: int) -> DataFrame:
-    """One row for each distinct line of a document with ``least_words`` or more words: its leaf and masked words."""
+    """One row for each distinct line of a document that has words: a hash of it, its leaf and its masked words.
+
+    Lines of fewer than ``least_words`` words have no leaf and no masked words.
+    """
 
     def run(batches):
         for batch in batches:
-            out = {"doc_id": [], "leaf": [], "line": [], "masked": []}
+            out = {"doc_id": [], "leaf": [], "line": [], "masked": [], "exact": []}
             for i, content in zip(batch["id"], batch["text"], strict=True):
                 places: dict[str, int] = {}
                 for place, raw in enumerate((content or "").split("\n")):
                     places.setdefault(raw, place)
                 for raw, place in places.items():
                     words = raw.split()
+                    if not words:
+                        continue
+                    out["doc_id"].append(i)
+                    out["line"].append(place)
+                    out["exact"].append(int.from_bytes(blake2b(raw.encode(), digest_size=8).digest(), "big", signed=True))
                     if len(words) < least_words:
+                        out["leaf"].append(None)
+                        out["masked"].append(None)
                         continue
                     if _DIGIT.search(raw):
                         words = [FIELD if _DIGIT.search(w) else w for w in words]
-                    out["doc_id"].append(i)
                     out["leaf"].append(len(words) << 32 | zlib.crc32(" ".join(words[:depth]).encode()))
-                    out["line"].append(place)
                     out["masked"].append(" ".join(words))
             yield out
 
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    return map_batches(rows, run, "doc_id long, leaf long, line int, masked string")
+    return map_batches(rows, run, "doc_id long, leaf long, line int, masked string, exact long")
+
+
+def equal_lines(lines: DataFrame, least_documents: int, least_short: int) -> DataFrame:
+    """The lines that recur exactly: ``doc_id``, ``line``, ``template`` and ``first``, as for ``recurring_lines``."""
+    places = lines.groupBy("exact", "doc_id").agg(F.max(F.col("leaf").isNull()).alias("short"))
+    recurring = places.groupBy("exact").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("short").alias("short"))
+    recurring = recurring.filter(F.col("n") >= F.when(F.col("short"), least_short).otherwise(least_documents))
+    return lines.join(recurring.select("exact", "first"), "exact").select("doc_id", "line", F.col("exact").alias("template"), "first")
 
 
 def recurring_lines(lines: DataFrame, least_documents: int, fixed_share: float) -> DataFrame:
@@ -56,7 +74,7 @@ def recurring_lines(lines: DataFrame, least_documents: int, fixed_share: float)
     Lines, words at their places and templates are told apart by 64-bit hashes; a
     template's hash combines those of its fixed words.
     """
-    shared = lines.groupBy("leaf").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).filter("x < y").select("leaf")
+    shared = lines.filter("leaf IS NOT NULL").groupBy("leaf").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).filter("x < y").select("leaf")
     seen = lines.join(shared, "leaf").select("doc_id", "line", "leaf", "masked")
     seen = write_fresh(seen, "line_templates")
     kinds = seen.groupBy("leaf", "masked").agg(F.count("*").alias("n"))
@@ -81,17 +99,20 @@ def recurring_lines(lines: DataFrame, least_documents: int, fixed_share: float)
 def drop_recurring_lines(
     documents: DataFrame, text: str = "text", key: str = "doc_id",
     depth: int = 4, least_words: int = 8, least_documents: int = 2, fixed_share: float = 0.8,
+    least_short: int = 3,
 ) -> DataFrame:
     """Remove lines whose template came first in a document with a smaller id.
 
     Returns every row of ``documents`` with ``text`` changed, and ``n_dropped``, the number of
     lines removed from it.  A template needs ``least_documents`` documents and at
-    least ``fixed_share`` of its words fixed.  Lines of fewer than ``least_words`` words
-    stay, and so do null and empty texts and rows without an id.  Rows under
+    least ``fixed_share`` of its words fixed, unless the line recurs exactly.  Lines of fewer
+    than ``least_words`` words must recur exactly, in ``least_short`` documents.  Lines without
+    words, null and empty texts and rows without an id stay.  Rows under
     one id count as one document.  An input column named ``n_dropped`` is replaced.
     """
     lines = write_fresh(parse_lines(documents.filter(F.col(key).isNotNull()), text, key, depth, least_words), "line_templates")
-    later = recurring_lines(lines, least_documents, fixed_share).filter("doc_id > first")
+    found = recurring_lines(lines, least_documents, fixed_share).union(equal_lines(lines, least_documents, least_short))
+    later = found.filter("doc_id > first")
     gone = later.groupBy("doc_id").agg(F.collect_set("line").alias("_gone")).withColumnRenamed("doc_id", "_id")
     found = documents.drop("n_dropped").join(gone, F.col(key).cast("long") == F.col("_id"), "left")
     left = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(without_lines(text, "_gone"))
