@@ -142,11 +142,12 @@ class PieceModel:
 
 
 def encode_texts(documents: DataFrame, model: bytes, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Token ids of each text: ``doc_id``, ``tokens``, ``n_tokens`` and ``parity``.
+    """Token ids of each text, decoded again: ``doc_id``, ``tokens``, ``n_tokens``, ``parity``, ``decode_parity``, ``restored``.
 
-    ``parity`` tells whether the SentencePiece library gives the same ids for every word
-    of the text.  Words that occur again are encoded once; new ones of a batch go to the
-    tokenizer's threads together.  A null or empty text has no tokens.
+    ``parity`` tells whether the SentencePiece library gives the same ids for the whole text,
+    ``decode_parity`` whether it decodes them to the same text as ``PieceModel.decode``, and
+    ``restored`` whether that is the text itself.  Words that occur again are encoded once; new
+    ones of a batch go to the tokenizer's threads together.  A null or empty text has no tokens.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -158,32 +159,32 @@ def encode_texts(documents: DataFrame, model: bytes, text: str = "text", key: st
         pieces = PieceModel.parse(shared.value)
         tokenizer, peer = pieces.tokenizer(), sentencepiece.SentencePieceProcessor(model_proto=shared.value)
         known: dict[str, bytes] = {}
-        differ: set[str] = set()
         for batch in batches:
-            texts = [pieces.units(pieces.normalise(t or "")) for t in batch["text"]]
+            raw = [t or "" for t in batch["text"]]
+            texts = [pieces.units(pieces.normalise(t)) for t in raw]
             if len(known) > CACHED_UNITS:
                 known.clear()
-                differ.clear()
             new = list({u for units in texts for u in units if u not in known})
             for i in range(0, len(new), CALL_UNITS):
                 part = new[i : i + CALL_UNITS]
                 for unit, got in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
                     known[unit] = np.array(got.ids, np.int32).tobytes()
-                plain = [(u[1:] if pieces.add_prefix and u[0] == MARK else u).replace(MARK, " ") for u in part]
-                for unit, ids in zip(part, peer.encode(plain, num_threads=1), strict=True):
-                    # A lone space at a text's end: by itself the library reads it as no text.
-                    ids = ids or [peer.piece_to_id(unit)]
-                    if known[unit] != np.array(ids, np.int32).tobytes():
-                        differ.add(unit)
             joined = [b"".join([known[u] for u in units]) for units in texts]
             counts = np.array([len(x) // 4 for x in joined], np.int64)
             offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(joined), np.int32)))
-            parity = [not differ or differ.isdisjoint(units) for units in texts]
-            yield {"doc_id": batch["id"], "tokens": tokens, "n_tokens": counts, "parity": parity}
+            out = {"doc_id": batch["id"], "tokens": tokens, "n_tokens": counts, "parity": [], "decode_parity": [], "restored": []}
+            for content, data in zip(raw, joined, strict=True):
+                ids = np.frombuffer(data, np.int32).tolist()
+                decoded = pieces.decode(ids)
+                out["parity"].append(peer.encode(content) == ids)
+                out["decode_parity"].append(peer.decode(ids) == decoded)
+                out["restored"].append(decoded == content)
+            yield out
 
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    return map_batches(rows, run, "doc_id long, tokens array<int>, n_tokens long, parity boolean")
+    schema = "doc_id long, tokens array<int>, n_tokens long, parity boolean, decode_parity boolean, restored boolean"
+    return map_batches(rows, run, schema)
 
 
 def decode_tokens(encoded: DataFrame, model: bytes) -> DataFrame:

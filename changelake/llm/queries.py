@@ -50,7 +50,7 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of every text, checked against the SentencePiece library."""
+    """Token ids of every text, decoded again; both ways are checked against the SentencePiece library."""
     return piece_model.encode_texts(read_table(spark, folder, "documents"), piece_file())
 
 

@@ -84,3 +84,4 @@ def test_encoded_texts(spark, folder, texts):
     for r in rows:
         assert list(r.tokens) == peer.encode(texts[r.doc_id] or ""), r.doc_id
         assert r.parity and r.n_tokens == len(r.tokens)
+        assert r.decode_parity and r.restored == (peer.decode(list(r.tokens)) == (texts[r.doc_id] or ""))
