@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from changelake.llm.text import encoded, map_batches
 
 TRAINING_TEXTS = 3_000  # labelled texts that training reads at most, chosen by a hash of their ids
-LENGTH, STRIDE = 16, 12  # words in a window, and from one window's start to the next
+LENGTH = 16  # words in a window; one starts at every word
+TRAINING_STEP = 12  # words between the windows that training chooses from
 GROUP = 5  # letters in a group
 HIDDEN = 8
 MARKS = ".,;:!?\"'()"  # left out around words
@@ -156,11 +157,10 @@ class Network:
 
 
 def text_windows(places: np.ndarray) -> np.ndarray:
-    """All overlapping windows of a text's words; the last one is filled up with zeros."""
-    count = max(1, -(-(len(places) - LENGTH) // STRIDE) + 1)
-    filled = np.zeros((count - 1) * STRIDE + LENGTH, np.int64)
+    """All overlapping windows of a text's words; that of a shorter text is filled up with zeros."""
+    filled = np.zeros(max(LENGTH, len(places)), np.int64)
     filled[: len(places)] = places
-    return np.lib.stride_tricks.sliding_window_view(filled, LENGTH)[::STRIDE]
+    return np.lib.stride_tricks.sliding_window_view(filled, LENGTH)
 
 
 def _summary(logits: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -184,10 +184,11 @@ def train(texts: list[str], labels: list[int], epochs: int = 6, seed: int = 5) -
         kinds = {w: i for i, w in enumerate(dict.fromkeys(content), 1)}
         matrix = np.array([[0.0] * INPUTS, *[evidence.inputs(w, label) for w in kinds]], np.float32)
         windows = text_windows(np.array([kinds[w] for w in content], np.int64))
-        weight = matrix[windows][:, :, :2].max(1).sum(1)
-        best = np.argsort(-weight)[: 2 if label == 0 else 1 + len(windows) // 8]
-        chosen = best if label else np.unique(np.concatenate([best, random.integers(0, len(windows), 2)]))
-        rows.append(matrix[windows[chosen]])
+        some = windows[::TRAINING_STEP]
+        weight = matrix[some][:, :, :2].max(1).sum(1)
+        best = np.argsort(-weight)[: 2 if label == 0 else 1 + len(some) // 8]
+        chosen = best if label else np.unique(np.concatenate([best, random.integers(0, len(some), 2)]))
+        rows.append(matrix[some[chosen]])
         targets += [label] * len(chosen)
         matrices.append((matrix, windows))
     inputs, targets = np.concatenate(rows).transpose(1, 0, 2), np.array(targets, np.float32)
