@@ -23,7 +23,7 @@ from changelake.sources.changes import encode_changes
 from changelake.sources.log import distinct_events, read_log_at, redelivered
 from changelake.sources.log import high_water_mark as hwm
 from changelake.sources.tables import write_fresh
-from changelake.spec import INSERT, SHOP
+from changelake.spec import IDENTITY, INSERT, SHOP
 
 KEY = ["table_name", "primary_key"]
 
@@ -55,7 +55,7 @@ def redelivered_events(spark: SparkSession, root: str) -> DataFrame:
 def events_per_table_day(spark: SparkSession, root: str) -> DataFrame:
     """Distinct events per table, operation and UTC day, for feed monitoring."""
     events = distinct_events(
-        log_at(spark, root).select("sequence_number", "table_name", "operation", "event_timestamp")
+        log_at(spark, root).select(*IDENTITY, "operation", "event_timestamp")
     )
     return events.groupBy(
         "table_name", "operation", utc_date("event_timestamp").alias("event_date")
@@ -111,7 +111,7 @@ def deleted_keys(spark: SparkSession, root: str) -> DataFrame:
 def after_image_fields(spark: SparkSession, root: str) -> DataFrame:
     """Each event's after image as (field, value) rows, values as text."""
     events = distinct_events(
-        log_at(spark, root).select("sequence_number", "table_name", "after_image")
+        log_at(spark, root).select(*IDENTITY, "after_image")
     ).where(is_json_object("after_image"))
     fields = events.select(
         "sequence_number",
