@@ -16,8 +16,10 @@ from changelake.llm import (
     line_templates,
     near_duplicates,
     piece_model,
+    quality_model,
     quality_rules,
     secret_scan,
+    source_divergence,
     token_counts,
     toxicity,
     web_archive,
@@ -110,3 +112,17 @@ def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(documents.filter(~held_out), read_table(spark, folder, "labels"))
     scores = toxicity.score_texts(documents, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def text_quality_score(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is a good one, learned from four fifths of the labels."""
+    held_out = fold("doc_id", 5) == 0
+    found = quality_model.measured(read_table(spark, folder, "documents"))
+    model = quality_model.fit(found.filter(~held_out), read_table(spark, folder, "labels"))
+    scores = quality_model.score_statistics(found, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which terms."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 import math
 import re
 from collections import Counter, defaultdict
@@ -115,3 +116,76 @@ def secrets(text):
     joined = ",".join(f"{kind}:{a}:{b}" for a, _, kind, b in sorted(spans))
     counts = Counter(kind for _, _, kind, _ in spans)
     return counts["assign"], counts["access"], counts["hex"], hashlib.sha256(joined.encode()).hexdigest()
+
+
+def divergence(documents, least=10, top=10):
+    """Rows (lang, source, part, item, value, rank) of the source audit, from plain counts."""
+    counts, docs = defaultdict(Counter), defaultdict(Counter)
+    for lang, source, text in documents:
+        terms = words(text, r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+        counts[lang or "", source or ""].update(terms)
+        docs[lang or ""].update(set(terms))
+    found = []
+    for lang, spread in docs.items():
+        kept = [t for t, n in spread.items() if n >= least]
+        sources = {s: c for (l, s), c in counts.items() if l == lang}
+        whole = Counter()
+        for c in sources.values():
+            whole.update(c)
+
+        def shares(c):
+            size = sum(c[t] for t in kept) + 2 * len(kept)
+            return {t: 1 + 1_000_000_000 * (c[t] + 2) // size for t in kept}
+
+        price = lambda p, q: (p - q) ** 2 // (p + q)
+        known, base = {s: shares(c) for s, c in sources.items()}, shares(whole)
+        for source, p in known.items():
+            pairs = [(o, sum(price(p[t], q[t]) for t in kept)) for o, q in known.items() if o != source]
+            terms = [(t, price(p[t], base[t])) for t in kept if sources[source][t] and p[t] > base[t]]
+            for part, rows in (("pair", pairs), ("term", terms)):
+                rows.sort(key=lambda r: (-r[1], r[0].encode()))
+                found += [(lang, source, part, *r, i) for i, r in enumerate(rows, 1) if part == "pair" or i <= top]
+    return found
+
+
+def repaired(rows):
+    """Least (cost, audit) and repaired lines for turns (role, text, fault), by trying edits in order of cost."""
+    heap, seen = [(0, "", 0, "", ())], set()
+    while True:
+        cost, audit, i, initials, lines = heapq.heappop(heap)
+        if i == len(rows) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, lines
+        if (i, initials) in seen or not re.fullmatch("s?(ua)*u?", initials):
+            continue
+        seen.add((i, initials))
+        add = lambda price, edit, used, role, text: heapq.heappush(
+            heap, (cost + price, audit + edit, i + used, initials + (role[:1] or "-"), (*lines, f"{role}:{text}"))
+        )
+        for role in ("user", "assistant"):
+            add(5, "I", 0, role, "")
+        if i < len(rows):
+            role, text, fault = rows[i]
+            heapq.heappush(heap, (cost + 2, audit + "D", i + 1, initials, lines))
+            if fault in ("", "truncated"):
+                more = 5 * (fault == "truncated")
+                add(more, "K", 1, role, text)
+                for new in ("user", "assistant"):
+                    add(more + 1, "R", 1, new, text)
+
+
+def conversation(turns):
+    """(gaps, blank, duplicate, truncated, illegal, cost, audit, digest) of turns (turn, role, text)."""
+    turns = sorted(turns, key=lambda t: (t[0] is not None, t[0] or 0, t[1].encode(), t[2].encode()))
+    rows, seen = [], set()
+    for _, role, text in turns:
+        filled = re.findall(r"[^\x20\x09-\x0D]", text)
+        fault = "blank" if not filled else "duplicate" if (role, text) in seen else "" if filled[-1] in ".!?" else "truncated"
+        seen.add((role, text))
+        rows.append((role, text, fault))
+    numbers = {t for t, _, _ in turns if t is not None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in zip(rows, rows[1:]))
+    cost, audit, lines = repaired(rows)
+    faults = Counter(f for _, _, f in rows)
+    digest = hashlib.sha256("\n".join(lines).encode()).hexdigest()
+    return gaps, faults["blank"], faults["duplicate"], faults["truncated"], illegal, cost, audit, digest

@@ -85,3 +85,20 @@ def test_encoded_texts(spark, folder, texts):
         assert list(r.tokens) == peer.encode(texts[r.doc_id] or ""), r.doc_id
         assert r.parity and r.n_tokens == len(r.tokens)
         assert r.decode_parity and r.restored == (peer.decode(list(r.tokens)) == (texts[r.doc_id] or ""))
+
+
+def test_text_quality_score(spark, folder):
+    labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
+    found = queries.text_quality_score(spark, folder).collect()
+    assert len(found) == spark.read.parquet(f"{folder}/documents.parquet").count()
+    assert all(0 <= r.score <= 1 and r.predicted == int(r.score >= 0.3) and r.held_out == (part(r.doc_id, 5) == 0) for r in found)
+    held_out = [(r.score, labels[r.doc_id]) for r in found if r.held_out and labels.get(r.doc_id) in (0, 1)]
+    good, bad = ([s for s, label in held_out if label == k] for k in (1, 0))
+    better = sum((a > b) + (a == b) / 2 for a in good for b in bad)
+    assert better >= 0.97 * len(good) * len(bad)
+
+
+def test_source_divergences(spark, folder):
+    rows = spark.read.parquet(f"{folder}/documents.parquet").select("lang", "source", "text").collect()
+    found = queries.source_divergences(spark, folder).collect()
+    assert sorted(map(tuple, found)) == sorted(plain.divergence(rows))
