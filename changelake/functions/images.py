@@ -21,11 +21,20 @@ def _col(c: Column | str) -> Column:
 def parse_image(image: Column | str) -> Column:
     """Variant of a JSON image; NULL when the text is NULL or not exactly one JSON value.
 
-    The parser ignores whatever follows a value, so the text is read as the only
-    element of an array.  Text with a closing bracket could end that array early
-    and must also parse as a field of an object.
+    The parser ignores whatever follows a value.  An object whose first closing brace
+    ends the text, as in nearly all images, has nothing after it and is parsed as it is.
     """
     c = _col(image)
+    plain = F.startswith(c, F.lit("{")) & (F.instr(c, "}") == F.length(F.rtrim(c)))
+    return F.when(plain, F.try_parse_json(c)).otherwise(_parse_alone(c))
+
+
+def _parse_alone(c: Column) -> Column:
+    """The value that is all of the text, read as the only element of an array.
+
+    Text with a closing bracket could end that array early and must also parse as a
+    field of an object.
+    """
     wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     closed = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull()
@@ -55,6 +64,28 @@ def is_json_object(image: Column | str) -> Column:
     return F.coalesce(c.rlike(r"^\s*\{") & parse_image(c).isNotNull(), F.lit(False))
 
 
+def canonical_image(image: Column | str) -> Column:
+    """JSON text that is the same for images with the same values; NULL unless the image is a JSON object.
+
+    Fields come in the order of their names, without spaces, and numbers without needless
+    zeros.  A number written with an exponent is read as a decimal.
+    """
+    c = _col(image)
+    fields = F.try_variant_get(parse_image(c), "$", "map<string,variant>")
+    plain = lambda v: F.when(
+        F.schema_of_variant(v) == "DOUBLE", F.try_variant_get(v, "$", "decimal(38,12)").cast("variant")
+    ).otherwise(v)
+    exponent = F.regexp_like(c, F.lit("[0-9][eE][-+]?[0-9]"))
+    text = F.when(exponent, F.to_json(F.transform_values(fields, lambda _, v: plain(v)))).otherwise(F.to_json(parse_image(c)))
+    return F.when(is_json_object(c), text)
+
+
+def keep_fields(image: Column | str, names: list[str]) -> Column:
+    """The image with only those of ``names`` that it has; NULL unless it is a JSON object."""
+    fields = F.try_variant_get(parse_image(image), "$", "map<string,variant>")
+    return F.when(is_json_object(image), F.to_json(F.map_filter(fields, lambda name, _: name.isin(names))))
+
+
 def image_columns(variant: Column, spec: TableSpec) -> list[Column]:
     """The latest-state columns of ``spec`` read from a parsed image."""
     return [typed_field(variant, name, dtype).alias(name) for name, dtype in spec.columns]

@@ -1,25 +1,12 @@
-"""Size checks before broadcasting, and materialising intermediate tables."""
+"""Writing intermediate tables, so that they are computed once and their size is known."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from changelake.session import run_dir
 from changelake.sources.tables import write_paths
 
-# Rule and contract tables stay far below this; anything larger is joined by shuffle.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it; beyond ``max_rows`` the planner
-    (with adaptive execution and runtime sizes) picks the join instead."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def materialize_all(frames: dict[str, DataFrame], prefix: str) -> dict[str, DataFrame]:
     """``materialize`` several frames, writing them as concurrent jobs."""
     paths = write_paths(frames, prefix)

@@ -5,11 +5,10 @@ In a change log one row key can hold a tenth or more of all events (a product
 repriced all the time), so the ordered operators here split such keys:
 
 1. ``segment_keys`` counts rows per key (a partial aggregation, cheap even for
-   a hot key).  Keys above ``rows_per_segment`` rows are cut into contiguous
-   ranges of their order column, about ``rows_per_segment`` rows each; all
-   other keys form a single segment 0.  The list of hot keys has at most
-   ``total_rows / rows_per_segment`` entries and is broadcast only after its
-   size is checked.
+   a hot key).  Keys above ``rows_per_segment`` rows are cut at approximate
+   quantiles of their order column, so that every segment holds about as many
+   rows however unevenly the order values lie; all other keys form a single
+   segment 0.
 2. ``with_carry`` summarises every segment (last value, running maximum,
    first value) and passes the summaries along each key's segments with a
    small window, so a segment's rows can finish a scan that began in the
@@ -21,17 +20,18 @@ single task.  When no key is hot, both steps reduce to a plain window.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changelake.operators.sizing import small
+from changelake.operators.intermediate import materialize
 
 DEFAULT_ROWS_PER_SEGMENT = 1_000_000
-# Beyond this many hot keys the hot-key list is joined by shuffle instead of broadcast.
-HOT_KEY_BROADCAST_LIMIT = 100_000
 SEGMENT = "_seg"
+# A cut may miss its quantile by this share of a segment.
+CUT_ERROR = 0.1
 
 
 def _hot_count(df: DataFrame) -> int | None:
@@ -44,38 +44,31 @@ def segment_keys(
 ) -> DataFrame:
     """Add ``_seg``: 0 for ordinary keys, contiguous order ranges for hot keys.
 
-    The hot keys are found with one partial aggregation.  Their list is a
-    bounded summary (at most ``rows / rows_per_segment`` keys); up to
-    ``HOT_KEY_BROADCAST_LIMIT`` of them are broadcast, more are joined by
-    shuffle.  With no hot key the rows are returned unchanged with segment 0,
-    and the column records that, so later carries cost nothing.
+    Rows that share an order value stay in one segment.  The cuts of hot keys are
+    written to the shared work folder: a recomputed task finds the same ones, and the
+    planner sees how large the table is when it chooses the join.  With no hot key
+    the rows are returned unchanged with segment 0, and the column records that, so
+    later carries cost nothing.
     """
     rps = rows_per_segment or DEFAULT_ROWS_PER_SEGMENT
-    stats = (
-        df.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min(order).alias("_lo"),
-            F.max(order).alias("_hi"),
-        )
-        .where(F.col("_n") > rps)
-    )
-    found = stats.limit(HOT_KEY_BROADCAST_LIMIT + 1).collect()
-    if not found:
+    counts = materialize(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rps), "hot_keys")
+    hot_keys, most = counts.agg(F.count(F.lit(1)), F.max("_n")).first()
+    if not hot_keys:
         return df.withColumn(SEGMENT, F.lit(0).alias(SEGMENT, metadata={"hot_keys": 0}))
-    if len(found) <= HOT_KEY_BROADCAST_LIMIT:
-        hot = F.broadcast(df.sparkSession.createDataFrame(found, stats.schema))
-    else:
-        hot = stats
-    n_seg = F.ceil(F.col("_n") / F.lit(rps))
-    position = (F.col(order) - F.col("_lo")).cast("double") / (
-        (F.col("_hi") - F.col("_lo")).cast("double") + 1.0
-    )
-    seg = F.when(F.col("_n").isNull(), F.lit(0)).otherwise(F.floor(position * n_seg).cast("int"))
+    # Quantiles as fine as the largest key needs; smaller keys take every few of them.
+    parts = math.ceil(most / rps)
+    shares = [i / parts for i in range(1, parts)]
+    quantiles = F.percentile_approx(order, shares, math.ceil(parts / CUT_ERROR))
+    found = df.join(counts, keys).groupBy(*keys, "_n").agg(quantiles.alias("_q"))
+    own = F.ceil(F.col("_n") / F.lit(rps))
+    cuts = F.transform(F.sequence(F.lit(1), own - 1), lambda i: F.get("_q", F.round(i * parts / own).cast("int") - 1))
+    cuts = materialize(found.select(*keys, F.array_distinct(cuts).alias("_cuts")), "hot_key_cuts")
+    passed = F.size(F.filter("_cuts", lambda cut: cut < F.col(order)))
+    seg = F.when(F.col("_cuts").isNull(), 0).otherwise(passed)
     return (
-        df.join(hot, keys, "left")
-        .withColumn(SEGMENT, seg.cast("int").alias(SEGMENT, metadata={"hot_keys": len(found)}))
-        .drop("_n", "_lo", "_hi")
+        df.join(cuts, keys, "left")
+        .withColumn(SEGMENT, seg.cast("int").alias(SEGMENT, metadata={"hot_keys": hot_keys}))
+        .drop("_cuts")
     )
 
 
@@ -131,12 +124,26 @@ def with_carry(
             for c in first_of
         ],
     )
-    # Only segments of hot keys carry anything (an ordinary key has one segment),
-    # so the non-NULL carries number at most the hot segments and are broadcast
-    # after a size check: the scanned rows are not shuffled for this join.
+    # Only segments of hot keys carry anything (an ordinary key has one segment), so
+    # the carries are few.  Written down, their size lets the planner join them without
+    # shuffling the scanned rows.
     names = carries.columns[len(keys) + 1:]
     carries = carries.where(reduce(lambda a, b: a | b, [F.col(n).isNotNull() for n in names]))
-    return df.join(small(carries), [*keys, SEGMENT], "left")
+    return df.join(materialize(carries, "carries"), [*keys, SEGMENT], "left")
+
+
+def with_previous(
+    df: DataFrame, keys: list[str], order: str, columns: list[str], rows_per_segment: int | None = None
+) -> DataFrame:
+    """One row per key and ``order`` value, with ``previous``: a struct of ``columns`` of
+    the row before it, NULL for a key's first row.  Rows equal in ``order`` are copies."""
+    seg = segment_keys(df, keys, order, rows_per_segment)
+    w = Window.partitionBy(*keys, SEGMENT).orderBy(order)
+    seg = seg.withColumn("_before", F.lag(order).over(w))
+    seg = seg.where(F.col("_before").isNull() | (F.col("_before") != F.col(order))).drop("_before")
+    carried = with_carry(seg.withColumn("_row", F.struct(*columns)), keys, order, last_of=["_row"])
+    previous = F.coalesce(F.lag("_row").over(w), F.col("_carry__row"))
+    return carried.withColumn("previous", previous).drop("_row", "_carry__row", SEGMENT)
 
 
 def running_prior_max(df: DataFrame, keys: list[str], order: str, value: str, out: str) -> DataFrame:

@@ -148,15 +148,21 @@ def status_changes(log: DataFrame) -> DataFrame:
     ).dropDuplicates(["primary_key", "sequence_number"])
 
 
-def illegal_transitions(log: DataFrame, workflow: DataFrame, allow_same: bool = False) -> DataFrame:
+def illegal_transitions(
+    log: DataFrame, workflow: DataFrame, allow_same: bool = False, accepted_until: int = 0
+) -> DataFrame:
     """Order updates whose status change breaks the workflow.
 
+    The log is append-only, so an illegal change stays in it.  ``accepted_until`` is the
+    log position up to which changes were looked at and accepted; only later ones count.
+
     Skipped when the old status is NULL.  Fails when the old status is no
     status of the workflow, the new status is NULL or equals the old one, or
     the pair is not a permitted edge.  The workflow is a small rule table,
     read once into literal predicates; the events are never collected.
     """
-    return transition_failures(status_changes(log), workflow, allow_same).select(
+    later = log.where(F.col("sequence_number") > accepted_until) if accepted_until else log
+    return transition_failures(status_changes(later), workflow, allow_same).select(
         "sequence_number", "primary_key", "old_status", "new_status"
     )
 
@@ -250,9 +256,13 @@ def _row_rule_counts(df: DataFrame, spec: TableSpec) -> list[tuple[str, str, Col
     return rules
 
 
-def rule_summary(tables: dict[str, DataFrame], log: DataFrame, workflow: DataFrame, specs=SHOP) -> DataFrame:
+def rule_summary(
+    tables: dict[str, DataFrame], log: DataFrame, workflow: DataFrame, specs=SHOP, accepted_until: int = 0
+) -> DataFrame:
     """Failures per rule, table and column, with ``passed``; every rule has a row.
 
+    Illegal status changes up to the log position ``accepted_until`` do not count.
+
     Tables should be materialised first: each is read by several rules.
     """
     frames = []
@@ -314,7 +324,7 @@ def rule_summary(tables: dict[str, DataFrame], log: DataFrame, workflow: DataFra
         )
     )
     frames.append(
-        illegal_transitions(log, workflow)
+        illegal_transitions(log, workflow, accepted_until=accepted_until)
         .agg(F.count(F.lit(1)).alias("n_failed"))
         .select(
             F.lit(ORDERS.name).alias("table_name"),

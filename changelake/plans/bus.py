@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.functions.images import image_columns, parse_image
 from changelake.operators.bus_contracts import bus_contract_report
+from changelake.operators.intermediate import materialize
 from changelake.operators.latest import latest_events
 from changelake.plans.changes import log_at
 from changelake.plans.layers import publish
 from changelake.plans.shop import _quantile_rows
-from changelake.session import configure, run_dir
+from changelake.session import configure, shared_dir
 from changelake.sources import bus
-from changelake.sources.log import for_table, read_log, read_table
-from changelake.sources.tables import write_fresh, write_path
-from changelake.spec import DELETE, ENVELOPE_COLUMNS, ORDERS, TableSpec
+from changelake.sources.log import for_table, high_water_mark, read_log, read_table, table_path
+from changelake.sources.tables import read_if_present, write_fresh, write_path
+from changelake.spec import DATED_ENVELOPE, DELETE, ORDERS, TableSpec
 
 
 def decode_bus_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -24,41 +27,55 @@ def decode_bus_messages(spark: SparkSession, root: str) -> DataFrame:
     return bus.decode_events(read_table(spark, root, "wal_messages"))
 
 
-def read_logs(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The change log stored under several folders (the base log and its appends)."""
-    frames = [read_log(spark, p) for p in paths]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def lasting_log(spark: SparkSession, root: str) -> str:
+    """Folder of the events that ingestion has added to the change log of a table folder."""
+    return f"{shared_dir(spark)}/changelake/bronze/{hashlib.sha256(root.encode()).hexdigest()[:16]}/cdc_events"
 
 
 def ingest_batch(
-    spark: SparkSession, messages: DataFrame, log_paths: list[str], append_path: str
+    spark: SparkSession,
+    messages: DataFrame,
+    log_paths: list[str],
+    append_path: str,
+    contracts: tuple[DataFrame, DataFrame] | None,
 ) -> tuple[DataFrame, int]:
-    """Decode a message batch, keep the events the log lacks, append them.
+    """Append the events of a message batch that the log does not hold yet.
+
+    The log is stored under ``log_paths`` and ``append_path``, which need not exist.
+    ``contracts`` (schema contract, enum contract) are checked before anything is written,
+    and a faulty batch raises ``ContractViolation``; only None leaves out the check.
 
-    ``log_paths`` are all folders the log is stored in (``append_path``
-    included once it exists).  Returns the appended events and the log's new
-    high-water mark.  Running the same batch again appends nothing.
+    Returns the events that ``log_paths`` lack and the log's new high-water mark.  Running
+    the same batch again appends nothing and returns the same.
     """
     configure(spark)
-    log = read_logs(spark, log_paths)
-    fresh = bus.new_events(bus.decode_events(messages), log)
-    staged = write_path(fresh, "ingest/staged")
-    appended = spark.read.parquet(staged).select(*ENVELOPE_COLUMNS)
-    bus.append_log(appended, append_path)
-    mark = log.agg(F.max("sequence_number")).first()[0] or 0
-    added = appended.agg(F.max("sequence_number")).first()[0]
-    return appended, max(mark, added or 0)
+    if contracts is not None:
+        bus.check_messages(messages, *contracts)
+    fresh = materialize(bus.decode_events(messages), "ingest/decoded")
+    for path in log_paths:
+        fresh = bus.new_events(fresh, read_log(spark, path, dated=True))
+    fresh = materialize(fresh, "ingest/fresh")
+
+    def appended() -> DataFrame:
+        return read_if_present(spark, append_path, DATED_ENVELOPE)
+
+    # Written down before the append, which would otherwise read the folder that it changes.
+    bus.append_log(materialize(bus.new_events(fresh, appended()), "ingest/added"), append_path)
+    logs = [*(read_log(spark, p) for p in log_paths), appended()]
+    return fresh, max(high_water_mark(log).first()[0] for log in logs)
 
 
 def ingest_bus_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Append the bus messages the change log does not hold yet; the new events."""
-    append_path = run_dir(spark, "bronze/appended")
-    base = f"{root.rstrip('/')}/cdc_events.parquet"
-    appended, _ = ingest_batch(spark, read_table(spark, root, "wal_messages"), [base], append_path)
-    return appended
+    """Append the bus messages' events to the change log; those that the stored log lacks.
+
+    Each call notes the log's high-water mark in the table ``high_water_marks`` beside the
+    appended events.  ``bus_contract_gate`` is the same step behind the contracts.
+    """
+    path = lasting_log(spark, root)
+    fresh, mark = ingest_batch(spark, read_table(spark, root, "wal_messages"), [table_path(root, "cdc_events")], path, None)
+    marks = spark.range(1).select(F.current_timestamp().alias("ingested_at"), F.lit(mark).cast("long").alias("high_water_mark"))
+    marks.write.mode("append").parquet(f"{path.rsplit('/', 1)[0]}/high_water_marks")
+    return fresh
 
 
 def bus_contract_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +85,7 @@ def bus_contract_gate(spark: SparkSession, root: str) -> DataFrame:
     report = bus_contract_report(messages, read_table(spark, root, "schema_contract"), read_table(spark, root, "enum_contract"))
     report = write_fresh(report, "violations/bus")
     if report.isEmpty():
-        bus.append_log(bus.decode_events(messages), run_dir(spark, "bronze/appended"))
+        ingest_batch(spark, messages, [table_path(root, "cdc_events")], lasting_log(spark, root), None)
     return report
 
 

@@ -91,9 +91,7 @@ def late_clock_events(spark: SparkSession, root: str, rows_per_segment: int | No
     seg = segment_keys(events, KEY, "sequence_number", rows_per_segment)
     scanned = running_prior_max(seg, KEY, "sequence_number", "event_timestamp", "prior_max")
     late = scanned.where(F.col("event_timestamp") < F.col("prior_max"))
-    return late.select(*KEY, "sequence_number", "event_timestamp", "prior_max").dropDuplicates(
-        ["sequence_number"]
-    )
+    return late.select(*KEY, "sequence_number", "event_timestamp", "prior_max").dropDuplicates(IDENTITY)
 
 
 def latest_events(spark: SparkSession, root: str) -> DataFrame:

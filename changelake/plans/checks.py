@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changelake.operators import contracts, quality
 from changelake.operators.latest import snapshots
-from changelake.operators.sizing import materialize_all
+from changelake.operators.intermediate import materialize_all
 from changelake.functions.time import utc
 from changelake.plans.changes import log_at
 from changelake.session import shared_dir

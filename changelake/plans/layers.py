@@ -75,14 +75,14 @@ silver_order_items = _silver(ORDER_ITEMS)
 silver_payment_attempts = _silver(PAYMENT_ATTEMPTS)
 
 
-def publish(spark: SparkSession, name: str, path: str, partition_by: list[str] | None = None, **props) -> None:
+def publish(spark: SparkSession, name: str, path: str, **props) -> None:
     """Register (or repoint) one layer dataset with its catalog metadata."""
     meta = DATASET_BY_NAME[name]
     database = meta.layer
     ensure_database(spark, database, f"{shared_dir(spark)}/changelake/catalog/{database}")
     properties = {"data_owner": meta.owner, "refresh_frequency": meta.refresh_frequency, "layer": meta.layer}
     properties.update({k: str(v) for k, v in props.items()})
-    register(spark, name, path, meta.description, properties, partition_by)
+    register(spark, name, path, meta.description, properties)
 
 
 def _fact(spec: TableSpec):
@@ -357,29 +357,36 @@ def bootstrap_tables(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(out, "table_name string, column_name string, data_type string, ordinal int")
 
 
-def run_gates(spark: SparkSession, root: str, log: DataFrame, silver_paths: dict[str, str]) -> tuple[bool, bool]:
-    """Evaluate the contract and quality gates; returns (contract ok, quality ok)."""
+def run_gates(
+    spark: SparkSession, root: str, log: DataFrame, silver_paths: dict[str, str], accepted_until: int = 0
+) -> tuple[bool, bool]:
+    """Evaluate the contract and quality gates; returns (contract ok, quality ok).
+
+    Illegal status changes up to the log position ``accepted_until`` are accepted.
+    """
     contract = read_table(spark, root, "schema_contract")
     enums = read_table(spark, root, "enum_contract")
     workflow = read_table(spark, root, "status_workflow")
     contract_ok = contract_report(log, contract, enums).isEmpty()
     tables = {name: spark.read.parquet(path) for name, path in silver_paths.items()}
-    quality_ok = rule_summary(tables, log, workflow).where(~F.col("passed")).isEmpty()
+    quality_ok = rule_summary(tables, log, workflow, accepted_until=accepted_until).where(~F.col("passed")).isEmpty()
     return contract_ok, quality_ok
 
 
-def publish_catalog(spark: SparkSession, root: str) -> DataFrame:
+def publish_catalog(spark: SparkSession, root: str, accepted_until: int = 0) -> DataFrame:
     """Build the eleven layer datasets and register them once both gates pass.
 
     Everything is derived from the change log alone: the latest-state tables, the facts (the
     latest-state folders themselves, not copies) and both dimensions as full histories.
     When the contract gate or a quality rule fails, nothing is registered and published
     tables keep pointing at the last passing run; ``published`` tells which it was.
+    Illegal status changes stay in the log for ever; those up to the log position
+    ``accepted_until`` no longer block publication.
     """
     log = log_at(spark, root)
     paths = write_paths({s.name: snapshot(log, s) for s in SHOP}, "silver")
     histories = write_paths({s.dimension: scd2_from_log(log, s) for s in DIMENSIONS}, "warehouse")
-    published = all(run_gates(spark, root, log, paths))
+    published = all(run_gates(spark, root, log, paths, accepted_until))
     folders = {"bronze.cdc_events": table_path(root, "cdc_events")}
     folders |= {f"silver.{name}": path for name, path in paths.items()}
     folders |= {f"warehouse.{name}": path for name, path in histories.items()}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from changelake.functions.images import field_text, parse_image, typed_field
 from changelake.functions.time import utc, utc_date
+from changelake.operators.intermediate import materialize
 from changelake.operators.latest import first_event_time, one_per_id, snapshot
 from changelake.operators.ordered import SEGMENT, segment_keys, with_carry
 from changelake.operators.quality import status_changes
@@ -388,3 +389,27 @@ __all__ = [
     "status_transition_matrix",
     "top_products_by_revenue",
 ]
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than chance they do.
+
+    A basket is the set of products of one live order that was not cancelled.  Pairs are
+    made within each basket and counted on both sides of the shuffle, so a product that
+    is in nearly every basket never has its baskets in one place.
+    """
+    log = log_at(spark, root)
+    orders = snapshot(log, ORDERS).where(~F.col("order_status").eqNullSafe(F.lit("CANCELLED"))).select("order_id").distinct()
+    lines = snapshot(log, ORDER_ITEMS).where("product_id IS NOT NULL").join(orders, "order_id", "left_semi")
+    baskets = materialize(lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("products")), "baskets")
+
+    holding = materialize(baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("n")), "basket_counts")
+    first = baskets.select("products", F.posexplode("products").alias("place", "product_a"))
+    # Only the products after the first one of a pair, so that no basket is held as all of its pairs.
+    later = F.slice("products", F.col("place") + 2, F.size("products"))
+    pairs = first.select("product_a", F.explode(later).alias("product_b"))
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("n_orders"))
+    for side in ("a", "b"):
+        pairs = pairs.join(holding.select(F.col("product").alias(f"product_{side}"), F.col("n").alias(f"n_{side}")), f"product_{side}")
+    lift = F.col("n_orders") * F.lit(baskets.count()) / (F.col("n_a").cast("double") * F.col("n_b"))
+    return pairs.select("product_a", "product_b", "n_orders", lift.alias("lift"))

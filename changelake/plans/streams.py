@@ -38,6 +38,7 @@ def stream_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
         append_path,
         f"{folder}/checkpoint",
         trigger=jobs.AVAILABLE_NOW,
+        contracts=None,  # ``bus_contract_gate`` reports the violations of these messages
     )
     _finish(query)
     return read_if_present(spark, append_path, ENVELOPE).select(*ENVELOPE_COLUMNS)

@@ -24,14 +24,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written tables and checkpoints live there so that every executor can
-    read them back after a node is lost.  Without that setting, a folder in
-    the catalog warehouse (``spark.sql.warehouse.dir``) is used.
+    read them back after a node is lost.  A cluster must have that setting; a
+    session on one machine may leave it out and uses a folder in its catalog
+    warehouse (``spark.sql.warehouse.dir``).
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        # The catalog warehouse is shared by every executor as well.
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_changelake_work"
     return path.rstrip("/")
 

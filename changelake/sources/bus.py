@@ -12,6 +12,8 @@ identity under new bus offsets.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,18 +63,25 @@ def decode_events(messages: DataFrame) -> DataFrame:
 def new_events(batch: DataFrame, log: DataFrame) -> DataFrame:
     """Events of ``batch`` whose identity the log does not hold yet.
 
-    The log side is narrowed to the batch's tables and sequence range before
-    the anti-join, so only the slice of the log that could match is scanned
-    (the range is pushed down to Parquet row-group statistics).  Late events
-    are kept: the test is on identity, never on a high-water mark.
+    Late events are kept: the test is on identity, never on a high-water mark.  Of a log
+    with an ``event_date`` column (``read_log(dated=True)``) only the partitions of the
+    batch's tables and days are read, with a day on either side in case the clocks of the
+    log and the bus differ around midnight.  ``batch`` is read twice; write it down first
+    if it is costly.
     """
-    bounds = batch.agg(F.min("sequence_number").alias("lo"), F.max("sequence_number").alias("hi")).first()
-    if bounds is None or bounds.lo is None:
+    bounds = batch.agg(
+        F.min("sequence_number").alias("lo"),
+        F.max("sequence_number").alias("hi"),
+        F.collect_set("table_name").alias("tables"),
+        F.collect_set(utc_date("event_timestamp")).alias("days"),
+    ).first()
+    if bounds.lo is None:
         return batch.limit(0)
-    candidates = log.where(F.col("sequence_number").between(bounds.lo, bounds.hi)).select(*IDENTITY)
-    tables = batch.select("table_name").distinct()
-    candidates = candidates.join(tables, "table_name", "left_semi")
-    return batch.join(candidates, IDENTITY, "left_anti")
+    known = log.where(F.col("sequence_number").between(bounds.lo, bounds.hi) & F.col("table_name").isin(bounds.tables))
+    if "event_date" in log.columns:
+        days = sorted({day + dt.timedelta(days=k) for day in bounds.days for k in (-1, 0, 1)})
+        known = known.where(F.col("event_date").isin(days))
+    return batch.join(known.select(*IDENTITY), IDENTITY, "left_anti")
 
 
 def with_event_date(events: DataFrame) -> DataFrame:

@@ -25,16 +25,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_log(spark: SparkSession, path: str, until: str | None = None) -> DataFrame:
+def read_log(spark: SparkSession, path: str, until: str | None = None, dated: bool = False) -> DataFrame:
     """Scan the change log with the envelope schema; partition columns are dropped.
 
     With ``until``, a UTC wall-clock time, a log partitioned by day is read only up to
     that day.  Later events of the day itself stay, so a cut-off still needs ``before``.
+    ``dated`` keeps the partition column ``event_date`` of a log that has one.
     """
     log = spark.read.schema(ENVELOPE).parquet(path)
     if until and "event_date" in log.columns:
         log = log.where(F.col("event_date") <= F.lit(dt.datetime.fromisoformat(until).date()))
-    return log.select(*ENVELOPE_COLUMNS)
+    return log.select(*ENVELOPE_COLUMNS, *(["event_date"] if dated and "event_date" in log.columns else []))
 
 
 def read_log_at(spark: SparkSession, root: str, until: str | None = None) -> DataFrame:
@@ -70,9 +71,6 @@ def high_water_mark(log: DataFrame) -> DataFrame:
 
 
 def redelivered(log: DataFrame) -> DataFrame:
-    """Log positions held by more than one row, with the number of copies."""
-    return (
-        log.groupBy("sequence_number")
-        .agg(F.first("table_name").alias("table_name"), F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    """Events held by more than one row: log position, table and number of copies."""
+    copies = log.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return copies.select("sequence_number", "table_name", "copies")

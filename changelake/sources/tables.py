@@ -32,10 +32,15 @@ def folder_of(df: DataFrame) -> str:
     return df.inputFiles()[0].rsplit("/", 1)[0]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file or folder at ``path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A Parquet dataset, or a typed empty frame while it does not exist."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -76,6 +81,11 @@ def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _listing(spark: SparkSession, path: str) -> list:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return list(location.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(location))
+
+
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     """Create a catalog database at ``location`` unless it exists."""
     if not spark.catalog.databaseExists(database):
@@ -88,24 +98,31 @@ def register(
     path: str,
     comment: str,
     properties: dict[str, str],
-    partition_by: list[str] | None = None,
 ) -> None:
     """Create ``table`` over ``path``, or repoint it there if it exists.
 
+    The columns and partitions are those found at ``path``.  A partitioned table is
+    created anew, as the catalog would keep the old folder of each known partition; the
+    files, which are not the table's own, stay.
+
     Properties carry the catalog metadata (``data_owner``, ``refresh_frequency``
     and so on); ``owner`` is a reserved property name in Spark.
     """
     props = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in properties.items())
-    if spark.catalog.tableExists(table):
+    divided = any(s.isDirectory() and "=" in s.getPath().getName() for s in _listing(spark, path))
+    known = spark.catalog.tableExists(table)
+    if known and (divided or any(c.isPartition for c in spark.catalog.listColumns(table))):
+        spark.sql(f"DROP TABLE {table}")
+        known = False
+    if known:
         spark.sql(f"ALTER TABLE {table} SET LOCATION {_quote(path)}")
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({props})")
         spark.sql(f"COMMENT ON TABLE {table} IS {_quote(comment)}")
     else:
-        parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         spark.sql(
-            f"CREATE TABLE {table} USING parquet {parts} LOCATION {_quote(path)} "
+            f"CREATE TABLE {table} USING parquet LOCATION {_quote(path)} "
             f"COMMENT {_quote(comment)} TBLPROPERTIES ({props})"
         )
-    if partition_by:
+    if divided:
         spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)

@@ -25,6 +25,8 @@ ENVELOPE = T.StructType(
     ]
 )
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
+# The change log is stored in partitions of one table and UTC day.
+DATED_ENVELOPE = T.StructType([*ENVELOPE.fields, T.StructField("event_date", T.DateType())])
 
 # What names one event: snapshot reads of many rows share a log position.
 IDENTITY = ["table_name", "primary_key", "sequence_number"]

@@ -21,13 +21,15 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from changelake.functions.images import parse_image, typed_field
 from changelake.functions.time import hour_start
+from changelake.operators.intermediate import materialize
 from changelake.operators.latest import latest_events, snapshot
 from changelake.operators.quality import QualityGateFailed, enforce_quality, rule_summary, status_changes, transition_failures
 from changelake.session import configure
 from changelake.sources import bus
-from changelake.sources.log import for_table
-from changelake.sources.tables import read_if_present
+from changelake.sources.log import for_table, read_log
+from changelake.sources.tables import exists, read_if_present
 from changelake.operators.history import scd2_from_log
+from changelake.streaming.buckets import BUCKET, Bucketed, bucket_of, touched_buckets
 from changelake.spec import DELETE, ENVELOPE, ENVELOPE_COLUMNS, IDENTITY, ORDERS, SHOP, dimension_schema
 
 FIVE_MINUTES = "5 minutes"
@@ -133,16 +135,17 @@ def ingest_stream(
     checkpoint: str,
     trigger: str = FIVE_MINUTES,
     files_per_batch: int | None = None,
-    contracts: tuple[DataFrame, DataFrame] | None = None,
+    *,
+    contracts: tuple[DataFrame, DataFrame] | None,
 ):
     """Continuously append decoded bus messages the log does not hold yet.
 
     Each micro-batch is decoded, reduced to new identities by an anti-join
     against the base log and everything appended so far, and appended
     partitioned by table and event date.  A replayed batch finds its events
-    already appended and adds nothing; late events are kept.  With
-    ``contracts`` (schema contract, enum contract) every batch is checked
-    first, and a violating batch stops the stream before anything is written.
+    already appended and adds nothing; late events are kept.  Every batch is first
+    checked against ``contracts`` (schema contract, enum contract), and a violating one
+    stops the stream before anything is written; only None leaves out the check.
     """
     configure(spark)
     source = read_stream(spark, messages_path, messages_schema, files_per_batch)
@@ -153,13 +156,11 @@ def ingest_stream(
     def process(batch: DataFrame, epoch: int) -> None:
         if contracts is not None:
             bus.check_messages(batch, *contracts)
-        events = bus.decode_events(batch)
-        logs = [read_if_present(spark, p, ENVELOPE).select(*ENVELOPE_COLUMNS) for p in folders]
-        log = logs[0]
-        for extra in logs[1:]:
-            log = log.unionByName(extra)
-        fresh = bus.new_events(events, log)
-        bus.append_log(fresh, append_path)
+        fresh = materialize(bus.decode_events(batch), "ingest/decoded")
+        for path in folders:
+            if exists(spark, path):
+                fresh = bus.new_events(fresh, read_log(spark, path, dated=True))
+        bus.append_log(materialize(fresh, "ingest/added"), append_path)
 
     return run(source, process, checkpoint, trigger)
 
@@ -410,14 +411,17 @@ def transition_alerts_stream(
     return run(source, process, checkpoint, trigger)
 
 
+PENDING = T.StructType([T.StructField(BUCKET, T.IntegerType())])
+
+
 @dataclass
 class WarehouseTables:
-    """The tables a warehouse stream keeps: latest events, latest-state tables
-    (published only when the quality rules pass) and dimensions with keys."""
+    """The tables a warehouse stream keeps: latest events, latest-state tables and
+    dimensions with their keys; the last two are published only when the quality rules pass."""
 
-    latest: Versioned
-    silver: dict[str, Versioned]
-    dimensions: dict[str, Versioned]
+    latest: Bucketed
+    silver: dict[str, Bucketed]
+    dimensions: dict[str, Bucketed]
 
     def read(self) -> DataFrame:
         return self.latest.read()
@@ -431,75 +435,78 @@ def warehouse_refresh_stream(
     workflow: DataFrame | None = None,
     trigger: str = FIVE_MINUTES,
     files_per_batch: int | None = None,
+    buckets: int = 16,
+    accepted_until: int = 0,
 ) -> tuple[object, WarehouseTables]:
     """Keep the latest-event state, the latest-state tables and both dimensions current.
 
-    Each micro-batch is appended to the job's own change log (new identities
-    only), and the keys it touches are recomputed from that whole log, so a
-    late event in the middle of a key's history counts exactly as in a batch
-    run: their winning events replace the latest-event state, and their SCD2
-    histories replace their versions in the dimension state.  The latest-state
-    tables are rebuilt from the new state.  With a ``workflow`` the quality
-    rules run first, and tables and dimensions are published only when every rule passes.
+    All tables and the job's own change log are split into ``buckets`` by row key, and a
+    micro-batch reads and rewrites only the buckets of its keys.  The winning event of a
+    key comes from the stored one and the batch; its SCD2 history is rebuilt from all its
+    events in the job's log, so a late event counts exactly as in a batch run.
+
+    With a ``workflow`` the quality rules run before anything is published.  Buckets that
+    a failing batch touched are published by the next batch that passes.  The log keeps
+    illegal status changes for ever: ``accepted_until`` names the log position up to which
+    they are known and accepted, so that publication can go on after a restart with it.
     """
     configure(spark)
     source = read_stream(spark, log_path, ENVELOPE, files_per_batch)
     log_folder = f"{state_folder}/log"
-    state = Versioned(spark, f"{state_folder}/latest", STATE)
-    published: dict[str, Versioned] = {
-        s.name: Versioned(spark, f"{state_folder}/silver/{s.name}", s.schema) for s in SHOP
-    }
-    def dimension_tables(folder: str) -> dict[str, Versioned]:
-        key = T.StructField("primary_key", T.StringType())
-        return {
-            d.dimension: Versioned(spark, f"{folder}/{d.dimension}", T.StructType([key] + dimension_schema(d).fields))
-            for d in SHOP
-            if d.dimension
-        }
-
-    # Histories follow every batch; readers see them only after the rules have passed.
-    rebuilt, dimensions = dimension_tables(f"{state_folder}/histories"), dimension_tables(f"{state_folder}/dimensions")
+    log_schema = T.StructType([*ENVELOPE.fields, T.StructField(BUCKET, T.IntegerType())])
+
+    def table(name: str, fields: list[T.StructField]) -> Bucketed:
+        key = [] if fields is STATE.fields else [T.StructField("primary_key", T.StringType())]
+        return Bucketed(spark, f"{state_folder}/{name}", T.StructType(key + fields), buckets)
+
+    dimensional = [s for s in SHOP if s.dimension]
+    latest = table("latest", STATE.fields)
+    histories = {s.dimension: table(f"histories/{s.dimension}", dimension_schema(s).fields) for s in dimensional}
+    # Readers see these two only after the rules have passed.
+    silver = {s.name: table(f"silver/{s.name}", s.schema.fields) for s in SHOP}
+    dimensions = {s.dimension: table(f"dimensions/{s.dimension}", dimension_schema(s).fields) for s in dimensional}
+    pending = Versioned(spark, f"{state_folder}/pending", PENDING)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        touched = batch.select("table_name", "primary_key").distinct()
         staged = f"{state_folder}/staged/{epoch}-{uuid.uuid4().hex}"
-        batch.select(*ENVELOPE_COLUMNS).write.parquet(staged)
-        events = spark.read.schema(ENVELOPE).parquet(staged).dropDuplicates(IDENTITY)
-        log = read_if_present(spark, log_folder, ENVELOPE)
-        fresh = bus.new_events(events, log)
-        bus.append_log(fresh, log_folder)
-        log = spark.read.schema(ENVELOPE).parquet(log_folder).select(*ENVELOPE_COLUMNS)
-        recomputed = latest_events(
-            log.join(touched, ["table_name", "primary_key"], "left_semi").select(*STATE.fieldNames()),
-            keep_deletes=True,
-        )
-        current = state.read().join(touched, ["table_name", "primary_key"], "left_anti")
-        version = state.write(current.unionByName(recomputed))
-        latest = spark.read.schema(STATE).parquet(version)
-        tables = {s.name: snapshot(latest, s) for s in SHOP}
-        passed = True
+        batch.select(*ENVELOPE_COLUMNS).dropDuplicates(IDENTITY).write.parquet(staged)
+        events = spark.read.schema(ENVELOPE).parquet(staged)
+        touched = touched_buckets(events, buckets)
+        if not touched:
+            return
+        keys = events.select("table_name", "primary_key").distinct()
+
+        def log() -> DataFrame:
+            return read_if_present(spark, log_folder, log_schema).where(F.col(BUCKET).isin(touched))
+
+        fresh = events.join(log().select(*IDENTITY), IDENTITY, "left_anti").withColumn(BUCKET, bucket_of(buckets))
+        fresh.repartition("table_name", BUCKET).write.mode("append").partitionBy("table_name", BUCKET).parquet(log_folder)
+
+        known = latest.read(touched).unionByName(events.select(*STATE.fieldNames()))
+        latest.replace(latest_events(known, keep_deletes=True), touched)
+        for spec in dimensional:
+            own = keys.where(F.col("table_name") == spec.name)
+            changed = for_table(log(), spec.name).select(*ENVELOPE_COLUMNS).join(own, ["table_name", "primary_key"], "left_semi")
+            kept = histories[spec.dimension].read(touched).join(own.select("primary_key"), "primary_key", "left_anti")
+            histories[spec.dimension].replace(kept.unionByName(scd2_from_log(changed, spec, with_key=True)), touched)
+
+        waiting = sorted({*touched, *(r[0] for r in pending.read().collect())})
+        pending.write(spark.createDataFrame([(b,) for b in waiting], PENDING))
         if workflow is not None:
+            tables = {s.name: snapshot(latest.read(), s) for s in SHOP}
+            whole_log = spark.read.schema(log_schema).parquet(log_folder).select(*ENVELOPE_COLUMNS)
             try:
-                enforce_quality(rule_summary(tables, log, workflow))
+                enforce_quality(rule_summary(tables, whole_log, workflow, accepted_until=accepted_until))
             except QualityGateFailed:
-                passed = False
-        histories = {}
-        for spec in SHOP:
-            if not spec.dimension:
-                continue
-            keys = touched.where(F.col("table_name") == spec.name).select("table_name", "primary_key")
-            history = scd2_from_log(log.join(keys, ["table_name", "primary_key"], "left_semi"), spec, with_key=True)
-            kept = rebuilt[spec.dimension].read().join(keys.select("primary_key"), "primary_key", "left_anti")
-            version = rebuilt[spec.dimension].write(kept.unionByName(history))
-            histories[spec.dimension] = spark.read.schema(rebuilt[spec.dimension].schema).parquet(version)
-        if not passed:
-            return
+                return
         for name, history in histories.items():
-            dimensions[name].write(history)
-        for s in SHOP:
-            published[s.name].write(tables[s.name])
+            dimensions[name].replace(history.read(waiting), waiting)
+        for spec in SHOP:
+            rows = snapshot(latest.read(waiting), spec, with_meta=True)
+            silver[spec.name].replace(rows, waiting)
+        pending.write(spark.createDataFrame([], PENDING))
 
-    return run(source, process, checkpoint, trigger), WarehouseTables(state, published, dimensions)
+    return run(source, process, checkpoint, trigger), WarehouseTables(latest, silver, dimensions)
 
 
 __all__ = [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 from changelake.functions.images import is_json_object, parse_image
 from changelake.operators.contracts import ContractViolation, contract_report, enforce_contracts
 from changelake.operators.history import scd2_merge
+from changelake.operators.quality import illegal_transitions
 from changelake.plans import layers
+from changelake.plans.bus import ingest_batch
 from changelake.session import configure
 from changelake.sources import bus
+from changelake.sources.log import read_log
 from changelake.spec import CUSTOMERS, ENVELOPE, dimension_schema
 from changelake.streaming import jobs
 
@@ -125,3 +129,48 @@ def test_a_partial_batch_leaves_other_versions_alone(spark):
     assert sorted((r.customer_id, r.first_name, r.effective_from, r.effective_to, r.is_current) for r in found.collect()) == [
         (1, "Ann", start, None, True), (2, "Bo", start, now, False), (2, "Bob", now, None, True),
     ]
+
+
+def test_a_partitioned_log_is_published_whole_and_repointed(spark, tmp_path):
+    configure(spark)
+    first, second = f"{tmp_path}/first", f"{tmp_path}/second"
+    bus.append_log(log_of(spark, ROWS), first)
+    layers.publish(spark, "bronze.cdc_events", first)
+    assert spark.table("bronze.cdc_events").count() == len(ROWS)
+    bus.append_log(log_of(spark, {"customers": ROWS["customers"]}), second)
+    layers.publish(spark, "bronze.cdc_events", second)
+    assert [r.table_name for r in spark.table("bronze.cdc_events").collect()] == ["customers"]
+    layers.publish(spark, "bronze.cdc_events", first)
+    assert spark.table("bronze.cdc_events").where("event_date = '2024-05-01'").count() == len(ROWS)
+
+
+def test_an_accepted_status_change_no_longer_blocks(spark, sf0001):
+    configure(spark)
+    image = json.dumps(ROWS["orders"])
+    log = spark.createDataFrame([(i, "orders", "UPDATE", str(i), image, image, AT) for i in (5, 9)], ENVELOPE)
+    workflow = spark.read.parquet(f"{sf0001}/status_workflow.parquet")
+    found = lambda **kwargs: [r.sequence_number for r in illegal_transitions(log, workflow, **kwargs).collect()]
+    assert sorted(found()) == [5, 9] and found(accepted_until=5) == [9] and found(accepted_until=9) == []
+
+
+def test_ingestion_appends_once_and_reads_only_matching_days(spark, tmp_path):
+    configure(spark)
+    batch = spark.createDataFrame([message(t, r, 5 + i) for i, (t, r) in enumerate(ROWS.items())], MESSAGE)
+    base, log = f"{tmp_path}/base", f"{tmp_path}/log"
+    log_of(spark, {"customers": ROWS["customers"]}).write.parquet(base)
+    for _ in range(2):
+        fresh, mark = ingest_batch(spark, batch, [base], log, None)
+        assert (fresh.count(), spark.read.parquet(log).count(), mark) == (5, 5, 9)
+
+    days = spark.range(100).select(
+        F.col("id").alias("sequence_number"), F.lit("orders").alias("table_name"), F.lit("UPDATE").alias("operation"),
+        F.col("id").cast("string").alias("primary_key"), F.lit(None).cast("string").alias("before_image"), F.lit("{}").alias("after_image"),
+        F.expr("timestamp'2024-01-01 12:00:00' + make_interval(0, 0, 0, id)").alias("event_timestamp"),
+    )
+    bus.append_log(days, f"{tmp_path}/days")
+    late = days.where("sequence_number IN (3, 98)").unionByName(days.where("sequence_number = 50").withColumn("primary_key", F.lit("new")))
+    found = bus.new_events(late.where("sequence_number <> 50"), read_log(spark, f"{tmp_path}/days", dated=True))
+    assert found.count() == 0
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ IN \(2024-01-03,2024-01-04,2024-01-05,2024-04-07,", plan), plan
+    assert [r.primary_key for r in bus.new_events(late, read_log(spark, f"{tmp_path}/days", dated=True)).collect()] == ["new"]

@@ -14,6 +14,7 @@ from changelake.functions.time import utc
 from changelake.operators.contracts import contract_report, drift_types
 from changelake.operators.history import scd2_from_log, scd2_merge
 from changelake.operators.latest import latest_events, snapshot
+from changelake.operators.ordered import segment_keys
 from changelake.operators.quality import illegal_transitions, negative_amounts, order_total_mismatches, orphans
 from changelake.sources.bus import decode_events, new_events
 from changelake.spec import CUSTOMERS, ENVELOPE, ORDERS, PRODUCTS, SPECS, dimension_schema
@@ -380,3 +381,17 @@ def test_redelivered_batch_adds_nothing_and_late_events_are_kept(spark):
     )
     fresh = new_events(batch, log).collect()
     assert [(r.sequence_number, r.primary_key) for r in fresh] == [(15, "3")]
+
+
+def test_hot_keys_split_evenly_wherever_their_rows_lie(spark):
+    """Nearly all positions of one key lie together, and one lies far away."""
+    near = spark.range(10_000).select(F.lit("hot").alias("k"), F.col("id").alias("o"))
+    few = spark.range(40).select(F.lit("cold").alias("k"), (F.col("id") * 1000).alias("o"))
+    far = spark.createDataFrame([("hot", 10**15), (None, 3)], "k string, o long")
+    found = segment_keys(near.unionByName(far).unionByName(few), ["k"], "o", 1000)
+    sizes = {(r.k, r._seg): (r.n, r.lo, r.hi) for r in
+             found.groupBy("k", "_seg").agg(F.count("*").alias("n"), F.min("o").alias("lo"), F.max("o").alias("hi")).collect()}
+    assert sizes["cold", 0][0] == 40 and sizes[None, 0][0] == 1
+    hot = [sizes[k, s] for k, s in sorted(x for x in sizes if x[0] == "hot")]
+    assert 10 <= len(hot) <= 12 and max(n for n, _, _ in hot) <= 1200 and sum(n for n, _, _ in hot) == 10_001
+    assert all(a[2] < b[1] for a, b in zip(hot, hot[1:]))

@@ -8,11 +8,16 @@ replaying files into a fresh checkpoint, must not change the result.
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
+import re
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changelake import configure
 from changelake.operators.latest import latest_events, snapshot
@@ -20,8 +25,9 @@ from changelake.operators.quality import illegal_transitions
 from changelake.sources import bus
 from changelake.sources.log import read_log
 from changelake.operators.history import scd2_from_log
-from changelake.spec import CUSTOMERS, ENVELOPE_COLUMNS, ORDERS, PRODUCTS
+from changelake.spec import CUSTOMERS, ENVELOPE, ENVELOPE_COLUMNS, ORDERS, PRODUCTS
 from changelake.streaming import jobs
+from changelake.streaming.buckets import Bucketed, bucket_of
 from tests.compare import rows
 
 
@@ -118,7 +124,7 @@ def test_ingest_stream_appends_each_event_once(spark, sf0001, scratch):
     for ckpt in ("a", "a", "b"):
         q = jobs.ingest_stream(
             spark, watched, messages.schema, [base], appended, f"{scratch}/ckpt-{ckpt}",
-            trigger=jobs.AVAILABLE_NOW, files_per_batch=1,
+            trigger=jobs.AVAILABLE_NOW, files_per_batch=1, contracts=None,
         )
         q.awaitTermination()
     got = spark.read.parquet(appended).select(*ENVELOPE_COLUMNS)
@@ -164,3 +170,60 @@ def test_contract_gate_blocks_the_append(spark, sf0001, scratch):
     with pytest.raises(Exception, match="contract"):
         q.awaitTermination()
     assert not os.path.exists(appended)
+
+
+def files(folder):
+    """Every data file below a folder with its size and time of change."""
+    return {p: (os.stat(p).st_size, os.stat(p).st_mtime_ns) for p in glob.glob(f"{folder}/**/*.parquet", recursive=True)}
+
+
+def order(seq, key, status, operation="INSERT", before=None):
+    image = lambda s: f'{{"order_id": {key}, "customer_id": 1, "order_status": "{s}", "total_amount": 5}}'
+    return (seq, "orders", operation, str(key), image(before) if before else None, image(status), dt.datetime(2024, 5, 1))
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
+    configure(spark)
+    customer = (1, "customers", "INSERT", "1", None,
+                '{"customer_id": 1, "email": "a@example.com", "first_name": "Ann", "customer_status": "ACTIVE"}', dt.datetime(2024, 5, 1))
+    workflow = spark.createDataFrame([("CREATED", "PAID")], "from_status string, to_status string")
+
+    def deliver(number, events, **kwargs):
+        spark.createDataFrame(events, ENVELOPE).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        q, tables = jobs.warehouse_refresh_stream(
+            spark, f"{scratch}/in", f"{scratch}/wh", f"{scratch}/ckpt", trigger=jobs.AVAILABLE_NOW, workflow=workflow, buckets=4, **kwargs
+        )
+        q.awaitTermination()
+        return {r.order_id: r.order_status for r in tables.silver["orders"].read().collect()}
+
+    assert deliver(1, [customer, *[order(i, i, "CREATED") for i in range(2, 30)]]) == dict.fromkeys(range(2, 30), "CREATED")
+    tables = ("latest", "silver/orders", "histories/dim_customer", "dimensions/dim_customer")
+    before = {t: files(f"{scratch}/wh/{t}/rows") for t in tables}
+    published = deliver(2, [order(100, 7, "PAID", "UPDATE", "CREATED")])
+    assert published[7] == "PAID" and published[8] == "CREATED"
+    for table in tables:
+        after = files(f"{scratch}/wh/{table}/rows")
+        same = {p for p in after if before[table].get(p) == after[p]}
+        buckets = lambda paths: {re.search(r"bucket=(\d+)", p)[1] for p in paths}
+        assert len(buckets(after) - buckets(same)) == 1 and len(buckets(same)) == 3, table
+
+    # An illegal change blocks publication until it is accepted; then what was held back follows.
+    assert deliver(3, [order(101, 8, "CREATED", "UPDATE", "PAID")])[8] == "CREATED"
+    assert deliver(4, [order(102, 9, "PAID", "UPDATE", "CREATED")])[9] == "CREATED"
+    published = deliver(5, [order(103, 10, "PAID", "UPDATE", "CREATED")], accepted_until=101)
+    assert [published[k] for k in (7, 8, 9, 10)] == ["PAID", "CREATED", "PAID", "PAID"]
+
+
+def test_a_cut_off_replacement_is_finished(spark, scratch):
+    schema = T.StructType([T.StructField("primary_key", T.StringType()), T.StructField("n", T.LongType())])
+    rows_of = lambda n: spark.range(20).select(F.col("id").cast("string").alias("primary_key"), F.lit(n).cast("long").alias("n"))
+    table = Bucketed(spark, f"{scratch}/table", schema, 4)
+    table.replace(rows_of(1), [0, 1, 2, 3])
+    # The next replacement is written down, but the job ends while it moves the buckets.
+    finish, table.finish = table.finish, lambda: None
+    table.replace(rows_of(2), [0, 1, 2, 3])
+    shutil.rmtree(f"{scratch}/table/rows/bucket=1")
+    again = Bucketed(spark, f"{scratch}/table", schema, 4)
+    again.replace(rows_of(3).limit(0), [0])
+    found = again.read()
+    assert {r.n for r in found.collect()} == {2} and found.count() == rows_of(2).where(bucket_of(4) != 0).count()
