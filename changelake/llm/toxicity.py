@@ -34,6 +34,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-x))
 
 
+def _opened(x: np.ndarray) -> None:
+    """1 / (1 + exp(x)) in place."""
+    with np.errstate(over="ignore"):
+        np.exp(x, out=x)
+    x += 1
+    np.reciprocal(x, out=x)
+
+
 def _groups(word: str) -> list[str]:
     marked = f"<{word}>"
     return [marked[i : i + GROUP] for i in range(max(1, len(marked) - GROUP + 1))]
@@ -120,17 +128,43 @@ class Network:
         return out, weights
 
     def scores(self, inputs: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """A logit for each window, a row of places in ``inputs`` (0: none)."""
+        """A logit for each window, a row of places in ``inputs`` (0: none).
+
+        The same states as ``_read`` gives, in arrays that are used again for every step.
+        """
         wf, uf, wb, ub, attend, output, bias, _ = self.weights
-        ahead, back = inputs @ wf, inputs @ wb
-        found = []
+        # 1 / (1 + exp(-x)) for the gates and 2 / (1 + exp(-2x)) - 1 for the new state: signs and factors go into the weights.
+        scale = np.repeat(np.array([-1, -1, -2], np.float32), HIDDEN)
+        readers = [
+            ((inputs @ w) * scale, (u * scale).T.copy(), steps, np.stack([output[part], attend[part]]))
+            for w, u, steps, part in ((wf, uf, range(LENGTH), slice(HIDDEN)), (wb, ub, range(LENGTH)[::-1], slice(HIDDEN, None)))
+        ]
+        found = np.empty(len(windows), np.float32)
         for i in range(0, len(windows), 4096):
-            steps = windows[i : i + 4096].T
-            states = np.concatenate([self._read(ahead[steps], uf, False)[0], self._read(back[steps[::-1]], ub, False)[0][::-1]], axis=2)
-            focus = np.where(steps > 0, np.exp(np.clip(states @ attend, -30, 30)), 1e-9)
-            focus /= focus.sum(0)
-            found.append((focus * (states @ output)).sum(0) + bias)
-        return np.concatenate(found) if found else np.empty(0, np.float32)
+            places = windows[i : i + 4096].T.copy()
+            size = places.shape[1]
+            h, gates, entry = (np.empty(s, np.float32) for s in ((HIDDEN, size), (3 * HIDDEN, size), (size, 3 * HIDDEN)))
+            sums = np.zeros((LENGTH, 2, size), np.float32)
+            open_gates, new = gates[: 2 * HIDDEN], gates[2 * HIDDEN :]
+            for entries, recurrent, steps, read_out in readers:
+                h[:] = 0
+                for t in steps:
+                    entries.take(places[t], 0, out=entry, mode="clip")
+                    np.matmul(recurrent, h, out=gates)
+                    open_gates += entry.T[: 2 * HIDDEN]
+                    _opened(open_gates)
+                    new *= open_gates[HIDDEN:]
+                    new += entry.T[2 * HIDDEN :]
+                    _opened(new)
+                    new *= 2
+                    new -= 1
+                    new -= h
+                    new *= open_gates[:HIDDEN]
+                    h += new
+                    sums[t] += read_out @ h
+            values, focus = sums[:, 0], np.where(places > 0, np.exp(np.clip(sums[:, 1], -30, 30)), np.float32(1e-9))
+            found[i : i + size] = (focus * values).sum(0) / focus.sum(0) + bias
+        return found
 
     def slopes(self, inputs: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """Slopes of the mean log loss for windows of inputs (step, window, input)."""
@@ -221,10 +255,16 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def fit(documents: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", most: int = TRAINING_TEXTS) -> tuple[Evidence, Network]:
-    """Train on texts with a label ``toxic`` of 0 or 1; beyond ``most``, those with the smallest hash of their id."""
-    known = labels.filter("toxic IN (0, 1)").select(F.col(key).alias("_key"), "toxic")
-    rows = documents.select(F.col(key), F.col(text).alias("text")).join(known, F.col(key) == F.col("_key"))
-    rows = rows.orderBy(F.xxhash64("_key"), "_key", "toxic").limit(most).select("text", "toxic").collect()
+    """Train on texts with a label ``toxic`` of 0 or 1; beyond ``most``, those with the smallest hash of their id.
+
+    They are chosen by their ids alone, so that no other text leaves its partition.
+    """
+    known = labels.filter("toxic IN (0, 1)").select(F.col(key).alias("_key"), "toxic").distinct()
+    first = [F.xxhash64("_key"), "_key", "toxic"]
+    chosen = documents.select(key).join(known, F.col(key) == F.col("_key")).select("_key", "toxic").orderBy(*first).limit(most)
+    chosen = documents.sparkSession.createDataFrame(chosen.collect(), known.schema).distinct()
+    rows = documents.select(F.col(key).alias("_id"), F.col(text).alias("text")).join(F.broadcast(chosen), F.col("_id") == F.col("_key"))
+    rows = rows.orderBy(*first).limit(most).select("text", "toxic").collect()
     return train([r.text for r in rows], [r.toxic for r in rows])
 
 
