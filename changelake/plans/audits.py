@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from changelake.functions.images import canonical_image, image_columns, keep_fields, parse_image
 from changelake.functions.time import utc
 from changelake.operators.intermediate import materialize
+from changelake.operators.latest import latest_events
 from changelake.operators.ordered import with_previous
 from changelake.plans.changes import KEY, log_at
 from changelake.session import run_dir
-from changelake.sources.bus import append_log
+from changelake.sources.bus import append_log, decode
 from changelake.sources.log import before, distinct_events, for_table, read_log, read_table
 from changelake.sources.tables import write_fresh
-from changelake.spec import CUSTOMERS, DELETE, INSERT, SHOP, UPDATE, TableSpec
+from changelake.spec import CUSTOMERS, DELETE, INSERT, PRODUCTS, SHOP, UPDATE, TableSpec
 
 EARLIER, LATER = "2024-06-17 00:00:00", "2024-06-24 00:00:00"
 
@@ -149,3 +150,44 @@ def erase_deleted_customers(spark: SparkSession, root: str) -> DataFrame:
     cleaned = dimension.join(known, F.col(CUSTOMERS.key) == F.col("_id"), "left").withColumns(cleared)
     write_fresh(cleaned.select(*dimension.columns), "warehouse/dim_customer_erased")
     return read_log(spark, path)
+
+
+def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Products that the source sent again in a snapshot, against those rebuilt from their changes.
+
+    Each product is rebuilt up to the moment of its own snapshot row; one without such a
+    row up to the last of them.  A row is MISSING (not rebuilt), EXTRA (not in the
+    snapshot) or DIFFERENT in a column.
+    """
+    log = log_at(spark, root)
+    messages = read_table(spark, root, "wal_messages")
+    is_snapshot = F.get_json_object("msg_value", "$.op").eqNullSafe(F.lit("r"))
+    sent = for_table(decode(messages.where(is_snapshot)), PRODUCTS.name)
+    sent = materialize(latest_events(sent, keep_deletes=True).select("primary_key", "sequence_number", "after_image"), "snapshot_rows")
+    last = sent.agg(F.max("sequence_number")).first()[0]
+
+    events = for_table(log, PRODUCTS.name).withColumn("logged", F.lit(True))
+    events = events.unionByName(for_table(decode(messages.where(~is_snapshot)), PRODUCTS.name).withColumn("logged", F.lit(False)))
+    limits = sent.select("primary_key", F.col("sequence_number").alias("limit"))
+    events = events.join(limits, "primary_key", "left").where(F.col("sequence_number") < F.coalesce("limit", F.lit(last)))
+    # Of a change that both the log and the bus hold, the log's form counts.
+    latest = F.max(F.struct("sequence_number", "logged", "operation", "after_image")).alias("event")
+    rebuilt = events.groupBy("primary_key").agg(latest).where(F.col("event.operation") != DELETE)
+
+    def side(rows: DataFrame, image: str, name: str) -> DataFrame:
+        parsed = rows.select("primary_key", parse_image(image).alias("_image"))
+        return parsed.select("primary_key", F.struct(*image_columns(F.col("_image"), PRODUCTS)).alias(name))
+
+    both = side(sent, "after_image", "snapshot").join(side(rebuilt, "event.after_image", "replayed"), "primary_key", "full_outer")
+    none = F.lit(None).cast("string")
+
+    def issue(name: str, column: Column = none, one: Column = none, other: Column = none) -> Column:
+        return F.struct(F.lit(name).alias("issue"), column.alias("column_name"), one.alias("snapshot_value"), other.alias("replayed_value"))
+
+    def difference(c: str) -> Column:
+        one, other = F.col(f"snapshot.{c}"), F.col(f"replayed.{c}")
+        return F.when(~one.eqNullSafe(other), issue("DIFFERENT", F.lit(c), one.cast("string"), other.cast("string")))
+
+    found = F.when(F.col("replayed").isNull(), F.array(issue("MISSING"))).when(F.col("snapshot").isNull(), F.array(issue("EXTRA")))
+    found = found.otherwise(F.array_compact(F.array(*[difference(c) for c in PRODUCTS.tracked])))
+    return both.select("primary_key", F.explode(found).alias("_f")).select("primary_key", "_f.*")

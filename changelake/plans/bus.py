@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from changelake.functions.images import image_columns, parse_image
 from changelake.operators.bus_contracts import bus_contract_report
 from changelake.operators.intermediate import materialize
 from changelake.operators.latest import latest_events
+from changelake.operators.replay import Runs, merge_runs, run_counts
 from changelake.plans.changes import log_at
-from changelake.plans.layers import publish
+from changelake.plans.layers import DIMENSIONS, prior_dimension, publish
 from changelake.plans.shop import _quantile_rows
 from changelake.session import configure, shared_dir
 from changelake.sources import bus
@@ -130,3 +132,23 @@ def ingest_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000)
     configure(spark)
     lags = bus.lag_seconds(read_table(spark, root, "wal_messages"))
     return _quantile_rows(lags, "lag_seconds", (0.5, 0.99), accuracy, keys=("topic",))
+
+
+CATCH_UP = Runs.between("2024-04-08 02:00:00", "2024-07-01 02:00:00", days=7)
+
+
+def warehouse_catch_up(spark: SparkSession, root: str, runs: Runs = CATCH_UP) -> DataFrame:
+    """Make up for weekly runs missed in an outage: what each one opened, closed and left current.
+
+    The bus backlog is appended to the change log first.  Both dimensions are then written
+    anew with all their history, as if every run had taken place on its day.
+    """
+    messages = read_table(spark, root, "wal_messages")
+    fresh, _ = ingest_batch(spark, messages, [table_path(root, "cdc_events")], lasting_log(spark, root), None)
+    events = log_at(spark, root).withColumn("preferred", F.lit(True)).unionByName(fresh.withColumn("preferred", F.lit(False)))
+    reports = []
+    for spec in DIMENSIONS:
+        versions = merge_runs(prior_dimension(spark, root, spec), for_table(events, spec.name), spec, runs)
+        versions = write_fresh(versions, f"warehouse/{spec.dimension}_caught_up")
+        reports.append(run_counts(versions, runs).select("run_time", F.lit(spec.dimension).alias("dimension"), "n_opened", "n_closed", "n_current"))
+    return reduce(DataFrame.unionByName, reports)

@@ -7,26 +7,24 @@ every write of the run succeeded.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changelake.functions.images import parse_image, typed_field
 from changelake.functions.time import utc
 from changelake.operators.contracts import contract_report
 from changelake.operators.history import incoming_rows, scd2_from_log, scd2_merge, versions_at
 from changelake.operators.latest import first_event_time, one_per_id, snapshot
 from changelake.operators.ordered import SEGMENT, segment_keys, with_carry
 from changelake.operators.quality import rule_summary
+from changelake.operators.replay import Runs, merge_runs
 from changelake.plans.changes import log_at
 from changelake.session import shared_dir
 from changelake.sources.log import for_table, read_table, table_path
 from changelake.sources.tables import ensure_database, read_if_present, read_or_empty, register, write_path, write_paths
 from changelake.spec import (
     CUSTOMERS,
-    DELETE,
     ORDER_ITEMS,
     ORDERS,
     PAYMENT_ATTEMPTS,
@@ -415,73 +413,12 @@ def scd2_batch_replay(
     first_run: str = "2024-01-02",
     last_run: str = "2024-06-24",
 ) -> DataFrame:
-    """Replay the log as daily runs merging the full customer snapshot each day.
-
-    Equivalent to running ``scd2_merge`` at 00:00 UTC of every day from
-    ``first_run`` to ``last_run`` on an initially empty dimension, computed in
-    one pass: every event becomes visible at the first run after its commit
-    time, each key's winner is tracked across run days with a running maximum,
-    the incoming row per customer_id is evaluated for every run day, and a
-    version is each unbroken streak of equal tracked values.
-    """
-    return replay_daily(log_at(spark, root), CUSTOMERS, first_run, last_run)
-
+    """The customer dimension that daily full-snapshot merges leave, from the change log alone.
 
-def replay_daily(log: DataFrame, spec: TableSpec, first_run: str, last_run: str) -> DataFrame:
-    """The dimension left by daily full-snapshot merges from ``first_run`` to
-    ``last_run`` (00:00 UTC each), computed in one pass; see ``scd2_batch_replay``."""
-    day = 86_400_000_000
-    first = utc(f"{first_run} 00:00:00")
-    last_k = F.lit((dt.date.fromisoformat(last_run) - dt.date.fromisoformat(first_run)).days)
-    events = for_table(log, spec.name).select(
-        "primary_key", "sequence_number", "operation", "after_image", "event_timestamp"
-    )
-    # Run index k runs at first + k days; an event is seen from the first run after it.
-    since = F.floor((F.unix_micros("event_timestamp") - F.unix_micros(first)) / day).cast("int") + 1
-    events = events.withColumn("_k", F.greatest(since, F.lit(0))).where(F.col("_k") <= last_k)
-    per_bucket = events.groupBy("primary_key", "_k").agg(
-        F.max(F.struct("sequence_number", "operation", "after_image")).alias("_best")
-    )
-    w = Window.partitionBy("primary_key").orderBy("_k")
-    winners = per_bucket.select(
-        "primary_key",
-        "_k",
-        F.max("_best").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_win"),
-        F.coalesce(F.lead("_k").over(w), last_k + 1).alias("_until"),
-    )
-    v = F.col("_image")
-    live = winners.where(F.col("_win.operation") != DELETE).withColumn(
-        "_image", parse_image(F.col("_win.after_image"))
-    ).select(
-        "_k",
-        "_until",
-        F.col("_win.sequence_number").alias("_seq"),
-        *[typed_field(v, c, t).alias(c) for c, t in spec.columns],
-    ).where(F.col(spec.key).isNotNull())
-    daily = live.select(
-        "*", F.explode(F.sequence(F.col("_k"), F.col("_until") - 1)).alias("_run")
-    ).drop("_k", "_until")
-    wk = Window.partitionBy(spec.key, "_run").orderBy(F.col("_seq").desc())
-    incoming = daily.withColumn("_r", F.row_number().over(wk)).where("_r = 1").drop("_r", "_seq")
-    tracked = F.struct(*[F.col(c) for c in spec.tracked])
-    wc = Window.partitionBy(spec.key).orderBy("_run")
-    prev_run, prev_vals = F.lag("_run").over(wc), F.lag(tracked).over(wc)
-    next_run, next_vals = F.lead("_run").over(wc), F.lead(tracked).over(wc)
-    opens = prev_run.isNull() | (prev_run != F.col("_run") - 1) | ~prev_vals.eqNullSafe(tracked)
-    closes = next_run.isNull() | (next_run != F.col("_run") + 1) | ~next_vals.eqNullSafe(tracked)
-    # A streak of equal incoming rows on consecutive runs is one version: keep its
-    # first and last rows; each opening row's end is its own run or the next kept row's.
-    marked = incoming.select("*", opens.alias("_open"), closes.alias("_close")).where("_open OR _close")
-    ends = F.when(F.col("_close"), F.col("_run")).otherwise(F.lead("_run").over(wc))
-    versions = marked.withColumn("_end", ends).where("_open").withColumnRenamed("_run", "_start")
-
-    def run_time(k):
-        return F.timestamp_micros(F.unix_micros(first) + k.cast("bigint") * day)
-
-    ended = F.col("_end") < last_k
-    return versions.select(
-        *spec.column_names,
-        run_time(F.col("_start")).alias("effective_from"),
-        F.when(ended, run_time(F.col("_end") + 1)).alias("effective_to"),
-        (~ended).alias("is_current"),
-    )
+    Equivalent to running ``scd2_merge`` at 00:00 UTC of every day from ``first_run`` to
+    ``last_run`` on an initially empty dimension.
+    """
+    runs = Runs.between(f"{first_run} 00:00:00", f"{last_run} 00:00:00", days=1)
+    empty = spark.createDataFrame([], dimension_schema(CUSTOMERS))
+    events = for_table(log_at(spark, root), CUSTOMERS.name)
+    return merge_runs(empty, events, CUSTOMERS, runs).drop("opened", "closed")

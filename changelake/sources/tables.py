@@ -16,13 +16,20 @@ from pyspark.sql import types as T
 from changelake.session import run_dir
 
 
-def write_fresh(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to a new folder for dataset ``name`` and return it read back."""
+def write_fresh(
+    df: DataFrame, name: str, partition_by: list[str] | None = None, row_group_bytes: int | None = None
+) -> DataFrame:
+    """Write ``df`` to a new folder for dataset ``name`` and return it read back.
+
+    A task holds a whole row group in memory; ``row_group_bytes`` makes those of long texts smaller.
+    """
     spark = df.sparkSession
     path = run_dir(spark, name)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if row_group_bytes:
+        writer = writer.option("parquet.block.size", row_group_bytes)
     writer.parquet(path)
     return spark.read.parquet(path)
 
