@@ -275,6 +275,7 @@ def near_duplicates(
     filled = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     owners = write_fresh(filled.groupBy("digest").agg(F.min("doc_id").alias("owner")), "near_duplicates")
     distinct = filled.join(owners, (filled.digest == owners.digest) & (filled.doc_id == owners.owner), "left_semi")
+    distinct = write_fresh(distinct, "near_duplicates")
     links = link_texts(documents, distinct, text, key, width, percent)
     groups = connected_components(links)
     more = link_groups(documents, distinct, groups, text, key, width, percent)

@@ -18,6 +18,7 @@ from tokenizers import AddedToken, Tokenizer, models, normalizers
 from changelake.llm.text import map_batches
 
 MARK = "▁"  # stands for a space inside pieces
+TEXT_BYTES = 500_000  # of texts split into words at once, which take many times their bytes
 CALL_UNITS = 4_000  # words that one call encodes; each takes about a kilobyte meanwhile
 CACHED_UNITS = 250_000  # encoded words that a task remembers before it starts afresh
 
@@ -184,7 +185,7 @@ def encode_texts(documents: DataFrame, model: bytes, text: str = "text", key: st
 
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     schema = "doc_id long, tokens array<int>, n_tokens long, parity boolean, decode_parity boolean, restored boolean"
-    return map_batches(rows, run, schema)
+    return map_batches(rows, run, schema, TEXT_BYTES)
 
 
 def decode_tokens(encoded: DataFrame, model: bytes) -> DataFrame:

@@ -22,8 +22,10 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
-def map_batches(df: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
-    """Run ``function`` over a partition's batches, each a dict of columns.
+def map_batches(
+    df: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: str, size: int = BATCH_BYTES
+) -> DataFrame:
+    """Run ``function`` over a partition's batches of about ``size`` bytes, each a dict of columns.
 
     Integer columns without nulls come as numpy arrays, all others as lists.
 
@@ -39,7 +41,7 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[dict]], Iterable[dic
     def parts(batches):
         """Smaller batches, so that the Python objects made of one stay few."""
         for batch in batches:
-            step = max(1, batch.num_rows * BATCH_BYTES // max(1, batch.nbytes))
+            step = max(1, batch.num_rows * size // max(1, batch.nbytes))
             yield from (batch.slice(i, step) for i in range(0, batch.num_rows, step))
 
     def run(batches):
