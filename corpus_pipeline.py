@@ -47,6 +47,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return piece_model.encode_texts(docs, piece_file())
 
 
+ROW_GROUP_BYTES = 16_000_000  # of texts that a task holds while it writes them
+
 STAGES = [
     ("quality rules", filter_quality),
     ("line dedup", drop_recurring_lines),
@@ -60,5 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_fresh(stage(spark, docs, sf_dir), f"corpus_pipeline/{name.replace(' ', '_')}")
+        docs = write_fresh(stage(spark, docs, sf_dir), f"corpus_pipeline/{name.replace(' ', '_')}", row_group_bytes=ROW_GROUP_BYTES)
     return docs
