@@ -154,3 +154,24 @@ def running_prior_max(df: DataFrame, keys: list[str], order: str, value: str, ou
     return carried.withColumn(out, F.greatest(F.max(value).over(w), F.col(f"_carry_{value}"))).drop(
         f"_carry_{value}"
     )
+
+
+def as_of(
+    points: DataFrame, events: DataFrame, keys: list[str], order: str, value: str, rows_per_segment: int | None = None
+) -> DataFrame:
+    """``points`` with ``value`` of the last event before each, NULL where there is none.
+
+    Both sides have ``keys`` and ``order``, and ``value`` is never NULL in ``events``.  They
+    are scanned together in order, so points and events are never paired, and busy keys
+    are split.  Points with a NULL key keep out of the scan, as they match nothing.
+    """
+    rest = [c for c in points.columns if c not in (*keys, order)]
+    keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    value_type = events.schema[value].dataType
+    one = points.where(keyed).select(*keys, order, F.struct(*rest).alias("_point"), F.lit(None).cast(value_type).alias("_event"))
+    other = events.select(*keys, order, F.lit(None).cast(one.schema["_point"].dataType).alias("_point"), F.col(value).alias("_event"))
+    carried = with_carry(segment_keys(one.unionByName(other), keys, order, rows_per_segment), keys, order, last_of=["_event"])
+    w = Window.partitionBy(*keys, SEGMENT).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    found = F.coalesce(F.last("_event", ignorenulls=True).over(w), F.col("_carry__event"))
+    matched = carried.withColumn(value, found).where(F.col("_point").isNotNull()).select(*keys, order, "_point.*", value)
+    return matched.unionByName(points.where(~keyed).withColumn(value, F.lit(None).cast(value_type)))

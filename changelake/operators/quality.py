@@ -402,6 +402,44 @@ def failure_records(
     return _union(frames).withColumn("event_timestamp", at)
 
 
+def failing_rows(tables: dict[str, DataFrame], log: DataFrame, workflow: DataFrame, specs=SHOP) -> DataFrame:
+    """One row per rule, table, column and record that fails, named so that two runs can be compared.
+
+    ``record_id`` is the row's key in the log; for a status change it is its log position.
+    ``tables`` are snapshots with ``primary_key``.
+    """
+
+    def rows(df: DataFrame, rule: str, table: str, column: str, record: str = "primary_key") -> DataFrame:
+        names = [F.lit(v).alias(n) for n, v in (("rule_name", rule), ("table_name", table), ("column_name", column))]
+        return df.select(*names, F.col(record).cast("string").alias("record_id"))
+
+    frames = []
+    for s in specs:
+        df = tables[s.name]
+        fault = lambda rule, c, fails: F.when(fails, F.struct(F.lit(rule).alias("rule_name"), F.lit(c).alias("column_name")))
+        cells = [fault("not_null", c, F.col(c).isNull()) for c in s.required] + [fault("negative_amount", c, F.col(c) < 0) for c in s.money]
+        found = df.select("primary_key", F.explode(F.array_compact(F.array(*cells))).alias("_f"))
+        frames.append(found.select("_f.rule_name", F.lit(s.name).alias("table_name"), "_f.column_name", F.col("primary_key").alias("record_id")))
+        repeated = df.groupBy(F.col(s.key).alias("_key")).count().where("count > 1")
+        frames.append(rows(df.join(repeated, F.col(s.key).eqNullSafe(F.col("_key")), "left_semi"), "duplicate_key", s.name, s.key))
+        for column, parent in s.foreign_keys:
+            parents = tables[parent].select(F.col(SPECS[parent].key).alias("_parent")).where("_parent IS NOT NULL")
+            frames.append(rows(df.join(parents, F.col(column) == F.col("_parent"), "left_anti"), "orphan", s.name, column))
+    wrong = order_total_mismatches(tables[ORDERS.name], tables[ORDER_ITEMS.name]).select("order_id", "total_amount")
+    wrong = tables[ORDERS.name].join(wrong.distinct(), ["order_id", "total_amount"], "left_semi")
+    frames.append(rows(wrong, "order_total", ORDERS.name, "total_amount"))
+    frames.append(rows(illegal_transitions(log, workflow), "illegal_transition", ORDERS.name, "order_status", "sequence_number"))
+    return _union(frames)
+
+
+def compare_failures(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The ``failing_rows`` of two moments with ``status``: NEW, OPEN (still failing) or FIXED."""
+    both = earlier.withColumn("_then", F.lit(True)).unionByName(later.withColumn("_then", F.lit(False)))
+    seen = both.groupBy(*earlier.columns).agg(F.bool_or("_then").alias("then"), F.bool_or(~F.col("_then")).alias("now"))
+    status = F.when(~F.col("then"), "NEW").when(F.col("now"), "OPEN").otherwise("FIXED")
+    return seen.select(*earlier.columns, status.alias("status"))
+
+
 def df_of_pairs(anchor: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """A small literal DataFrame of (table_name, column_name) pairs."""
     spark = anchor.sparkSession

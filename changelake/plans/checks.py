@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.operators import contracts, quality
-from changelake.operators.latest import snapshots
+from changelake.operators.latest import snapshot, snapshots
 from changelake.operators.intermediate import materialize_all
 from changelake.functions.time import utc
 from changelake.plans.changes import log_at
+from changelake.plans.layers import refresh_silver
 from changelake.session import shared_dir
-from changelake.sources.log import read_table
+from changelake.sources.log import before, read_table
 from changelake.sources.tables import write_fresh
-from changelake.spec import ORDER_ITEMS, ORDERS
+from changelake.spec import ORDER_ITEMS, ORDERS, SHOP
 
 
 def _latest_tables(log: DataFrame) -> dict[str, DataFrame]:
@@ -93,6 +94,34 @@ def dq_failures(spark: SparkSession, root: str, checked_at: str = "2024-06-24 00
     return failures
 
 
+def regressions_path(spark: SparkSession) -> str:
+    """Folder of the lasting table of failures as each regression gate found them."""
+    return f"{shared_dir(spark)}/changelake/checks/all_regressions"
+
+
+def quality_regression_gate(
+    spark: SparkSession, root: str, published: str = "2024-06-17 00:00:00", until: str = "2024-06-24 00:00:00"
+) -> DataFrame:
+    """Block publication only on quality failures that are new since the last one.
+
+    Old faults stay in an append-only log, so a gate that counts them never opens again.
+    The state at ``until`` is published unless a failure is NEW against the state at
+    ``published``.  The failures are appended to the table at ``regressions_path``.
+    """
+    log, workflow = log_at(spark, root, until), read_table(spark, root, "status_workflow")
+
+    def failures(moment: str) -> DataFrame:
+        past = before(log, utc(moment))
+        tables = {s.name: snapshot(past, s, with_meta=True) for s in SHOP}
+        return quality.failing_rows(materialize_all(tables, "checks/regression"), past, workflow)
+
+    report = write_fresh(quality.compare_failures(failures(published), failures(until)), "checks/regressions")
+    report.withColumn("checked_until", utc(until)).write.mode("append").parquet(regressions_path(spark))
+    if report.where("status = 'NEW'").isEmpty():
+        refresh_silver(spark, before(log, utc(until)))
+    return report
+
+
 def _contract(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
         log_at(spark, root),

@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 
 import changelake.plans as plans
-from changelake.plans import bus, changes, checks, layers, shop, streams
+from changelake.plans import bus, changes, checks, layers, sales, shop, streams
 from tests.compare import duckdb_rows, rows
 
 SQL_DIR = Path(plans.__file__).parent / "sql"
-MODULES = (shop, changes, layers, checks, bus, streams)
+MODULES = (shop, sales, changes, layers, checks, bus, streams)
 
 
 def query_named(name: str):
