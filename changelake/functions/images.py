@@ -64,6 +64,17 @@ def is_json_object(image: Column | str) -> Column:
     return F.coalesce(c.rlike(r"^\s*\{") & parse_image(c).isNotNull(), F.lit(False))
 
 
+def plain_number(value: Column) -> Column:
+    """A variant with a number that was written with an exponent as a decimal; others as they are."""
+    number = F.try_variant_get(value, "$", "decimal(38,12)").cast("variant")
+    return F.when(F.schema_of_variant(value) == "DOUBLE", number).otherwise(value)
+
+
+def image_fields(image: Column | str) -> Column:
+    """Top-level fields of an image as a map of variants; NULL unless it is a JSON object."""
+    return F.try_variant_get(parse_image(image), "$", "map<string,variant>")
+
+
 def canonical_image(image: Column | str) -> Column:
     """JSON text that is the same for images with the same values; NULL unless the image is a JSON object.
 
@@ -72,11 +83,8 @@ def canonical_image(image: Column | str) -> Column:
     """
     c = _col(image)
     fields = F.try_variant_get(parse_image(c), "$", "map<string,variant>")
-    plain = lambda v: F.when(
-        F.schema_of_variant(v) == "DOUBLE", F.try_variant_get(v, "$", "decimal(38,12)").cast("variant")
-    ).otherwise(v)
     exponent = F.regexp_like(c, F.lit("[0-9][eE][-+]?[0-9]"))
-    text = F.when(exponent, F.to_json(F.transform_values(fields, lambda _, v: plain(v)))).otherwise(F.to_json(parse_image(c)))
+    text = F.when(exponent, F.to_json(F.transform_values(fields, lambda _, v: plain_number(v)))).otherwise(F.to_json(parse_image(c)))
     return F.when(is_json_object(c), text)
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changelake.functions.images import canonical_image, is_json_object, parse_image
+from changelake.functions.images import image_fields, is_json_object, plain_number
 from changelake.operators.contracts import AUDIT_COLUMNS, Contract
 from changelake.operators.intermediate import materialize
 from changelake.operators.ordered import SEGMENT, as_of, segment_keys, with_carry
@@ -23,9 +25,9 @@ RENAMED = (CUSTOMERS.name, "mail", "email")
 QUOTED_NUMBER = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 
 
-def image_fields(image: Column | str) -> Column:
-    """Top-level fields of an image as a map of variants; NULL unless it is a JSON object."""
-    return F.when(is_json_object(image), F.try_variant_get(parse_image(image), "$", "map<string,variant>"))
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def per_table(values: dict[str, list[str]]) -> Column:
@@ -40,15 +42,18 @@ def repaired_image(image: str, numbers: Column) -> Column:
     An image that needs neither keeps its text.
     """
     table, wrong, right = RENAMED
-    fields = image_fields(image)
     text = lambda v: F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
     quoted = lambda k, v: F.coalesce(F.array_contains(numbers, k) & F.regexp_like(text(v), F.lit(QUOTED_NUMBER)), F.lit(False))
-    number = lambda v: text(v).try_cast("decimal(38,2)").cast("variant")
-    misnamed = (F.col("table_name") == table) & F.map_contains_key(fields, wrong) & ~F.map_contains_key(fields, right)
-    names = F.transform_keys(fields, lambda k, _: F.when(misnamed & (k == wrong), right).otherwise(k))
-    values = F.transform_values(names, lambda k, v: F.when(quoted(k, v), F.coalesce(number(v), v)).otherwise(v))
-    damaged = misnamed | (F.size(F.map_filter(fields, quoted)) > 0)
-    return F.when(damaged, F.to_json(values)).otherwise(F.col(image))
+    number = lambda v: F.coalesce(text(v).try_cast("decimal(38,2)").cast("variant"), v)
+
+    def repaired(fields: Column) -> Column:
+        misnamed = (F.col("table_name") == table) & F.map_contains_key(fields, wrong) & ~F.map_contains_key(fields, right)
+        name = lambda k: F.when(k == wrong, right).otherwise(k)
+        values = F.transform_values(fields, lambda k, v: F.when(quoted(k, v), number(v)).otherwise(v))
+        unquoted = F.when(F.size(F.map_filter(fields, quoted)) > 0, F.to_json(values))
+        return F.when(misnamed, F.to_json(F.transform_keys(values, lambda k, _: name(k)))).otherwise(unquoted)
+
+    return F.coalesce(once(image_fields(image), repaired), F.col(image))
 
 
 def repair_events(log: DataFrame, contract: Contract, rows_per_segment: int | None = None) -> DataFrame:
@@ -118,15 +123,14 @@ def renamed_columns(spark: SparkSession, root: str, rows_per_segment: int | None
     contract = Contract.load(read_table(spark, root, "schema_contract"))
     columns = per_table({t: [c for c, _ in cols] for t, cols in contract.columns.items()})
     log = log_at(spark, root).where(F.col("table_name").isin(*contract.columns) & F.col("operation").isin(*WRITES))
-    values = F.transform_values(image_fields(canonical_image("after_image")), lambda _, v: F.to_json(v))
-    events = log.select(*KEY, "sequence_number", columns.alias("columns"), values.alias("values")).where("values IS NOT NULL")
-
-    missing = F.array_except("columns", F.map_keys("values"))
-    unknown = F.map_filter("values", lambda k, _: ~F.array_contains("columns", k))
-    suspects = events.select(*KEY, "sequence_number", missing.alias("missing"), unknown.alias("unknown"))
-    suspects = suspects.where((F.size("missing") > 0) & (F.size("unknown") > 0))
-    suspects = suspects.withColumn("unknown", F.map_entries("unknown")).dropDuplicates([*KEY, "sequence_number"])
-    suspects = materialize(suspects.select(*KEY, "sequence_number", F.explode("missing").alias("column_name"), "unknown"), "rename_suspects")
+    values = F.transform_values(image_fields("after_image"), lambda _, v: F.to_json(plain_number(v)))
+    events = log.select(*KEY, "sequence_number", columns.alias("columns"), values.alias("values"))
+
+    unknown = F.map_entries(F.map_filter("values", lambda k, _: ~F.array_contains("columns", k)))
+    suspects = events.select(*KEY, "sequence_number", F.array_except("columns", F.map_keys("values")).alias("missing"), unknown.alias("unknown"))
+    missing = F.explode(F.when(F.size("unknown") > 0, F.col("missing"))).alias("column_name")
+    suspects = suspects.select(*KEY, "sequence_number", missing, "unknown").dropDuplicates([*KEY, "sequence_number", "column_name"])
+    suspects = materialize(suspects, "rename_suspects")
 
     known = events.select(*KEY, "sequence_number", F.explode("values").alias("column_name", "old"))
     lookup = [*KEY, "column_name"]

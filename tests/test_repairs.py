@@ -8,9 +8,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import Row
 
+from changelake.operators.contracts import Contract
 from changelake.operators.ordered import as_of
 from changelake.plans import checks, repairs, sales
-from changelake.spec import SHOP
+from changelake.plans.changes import log_at
+from changelake.plans.repairs import repair_events
+from changelake.sources.log import read_table
+from changelake.spec import ENVELOPE_COLUMNS, SHOP
 from tests.test_audits import as_object, customer, product, write_log
 
 TYPES = {"int": "integer"}
@@ -57,13 +61,12 @@ def test_repairs_of_small_log(spark, tmp_path, rows_per_segment):
 
 @pytest.mark.parametrize("rows_per_segment", [None, 50])
 def test_repairing_twice_equals_once(spark, odd, tmp_path, rows_per_segment):
-    columns = ["sequence_number", "table_name", "operation", "primary_key", "before_image", "after_image", "event_timestamp"]
-    once = repairs.repair_change_log(spark, odd, rows_per_segment).select(*columns)
-    once.write.parquet(f"{tmp_path}/cdc_events.parquet")
-    write_contract(spark, tmp_path)
-    twice = repairs.repair_change_log(spark, str(tmp_path))
-    assert twice.where("size(changed) > 0").count() == 0
-    assert sorted(map(str, once.collect())) == sorted(map(str, twice.select(*columns).collect()))
+    contract = Contract.load(read_table(spark, odd, "schema_contract"))
+    repair_events(log_at(spark, odd), contract, rows_per_segment).write.parquet(f"{tmp_path}/once")
+    once = spark.read.parquet(f"{tmp_path}/once").select(*ENVELOPE_COLUMNS)
+    twice = repair_events(once, contract).collect()
+    assert not [r for r in twice if r.changed]
+    assert sorted(map(str, once.collect())) == sorted(str(Row(**{c: r[c] for c in ENVELOPE_COLUMNS})) for r in twice)
 
 
 @pytest.mark.parametrize("rows_per_segment", [None, 2])
