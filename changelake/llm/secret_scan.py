@@ -2,12 +2,15 @@
 
 Known formats are found by patterns.  Any other long token is measured against
 its inferred alphabet: how evenly it uses the symbols (chi-squared), how often
-it changes between the alphabet's halves (runs), and whether neighbours are
-related (serial correlation).  Everything is built-in Spark expressions.
+it changes between letter cases, digits and signs and between the alphabet's
+halves (runs), and whether neighbours are related (serial correlation).
+Everything is built-in Spark expressions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +30,18 @@ FORMATS = (
 
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: pattern of an encoding, its alphabet in order, and the chance that two letters of ordinary words in it are equal
+#: pattern of an encoding, its alphabet in order, the chance that two letters of ordinary words in it are equal, and
+#: the chance that neighbours in ordinary names are of two kinds (digit, small letter, capital, sign)
 ENCODINGS = (
-    (r"^[0-9a-f]+$", DIGITS + LOWER[:6], 0.20),
-    (r"^[A-Z2-7]+$", UPPER + "234567", 0.065),
-    (r"^[0-9a-z]+$", DIGITS + LOWER, 0.065),
-    (r"^[0-9A-Z]+$", DIGITS + UPPER, 0.065),
-    (r".", UPPER + LOWER + DIGITS + "+/-_", 0.06),
+    (r"^[0-9a-f]+$", DIGITS + LOWER[:6], 0.20, 0.10),
+    (r"^[0-9A-F]+$", DIGITS + UPPER[:6], 0.20, 0.10),
+    (r"^[A-Z2-7]+$", UPPER + "234567", 0.065, 0.05),
+    (r"^[0-9a-z]+$", DIGITS + LOWER, 0.065, 0.10),
+    (r"^[0-9A-Z]+$", DIGITS + UPPER, 0.065, 0.10),
+    (r".", UPPER + LOWER + DIGITS + "+/-_", 0.06, 0.25),
 )
+#: the places in a token where the kind of character changes
+CHANGE = r"(?<=[0-9])(?=[^0-9])|(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[^0-9A-Za-z])(?=[0-9A-Za-z])"
 
 
 def pattern_spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
@@ -75,11 +82,13 @@ def randomness(token: Column) -> Column:
     """``random`` and ``p`` of a token.
 
     ``random``: neither runs nor serial correlation speak against independent
-    symbols (two-sided, 1 in 1000 each).  ``p``: the chance that ordinary words of
-    this length use the alphabet as evenly; longer tokens reach smaller values.
+    symbols (two-sided, 1 in 1000 each).  ``p``: the chance that an ordinary name of
+    this length uses the alphabet as evenly and changes its kind of character as often,
+    both taken together with equal weight; longer tokens reach smaller values.
     """
+    kinds = F.size(F.regexp_extract_all(token, F.lit(CHANGE), F.lit(0)))
 
-    def battery(alphabet: str, coincidence: float) -> Column:
+    def battery(alphabet: str, coincidence: float, change: float) -> Column:
         size = len(alphabet)
 
         def tests(values: Column) -> Column:
@@ -91,6 +100,7 @@ def randomness(token: Column) -> Column:
             chi = square * size / n - n
             free, excess = size - 1, n * (size * coincidence - 1)
             even = (chi - (free + excess)) / F.sqrt(2 * (free + 2 * excess))
+            mixed = (kinds - (n - 1) * change) / F.sqrt((n - 1) * change * (1 - change))
             steps = F.sequence(F.lit(0), F.size(values) - 2)
             high = lambda i: F.get(values, i) > size // 2
             total = lambda f: F.aggregate(steps, F.lit(0.0), lambda a, i: a + f(i))
@@ -98,13 +108,13 @@ def randomness(token: Column) -> Column:
             runs = (changes - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
             middle, spread = (size + 1) / 2, (size * size - 1) / 12
             related = total(lambda i: (F.get(values, i) - middle) * (F.get(values, i + 1) - middle)) / (spread * F.sqrt(n - 1))
-            return F.struct((F.greatest(F.abs(runs), F.abs(related)) < 3.29).alias("random"), _below(even).alias("p"))
+            return F.struct((F.greatest(F.abs(runs), F.abs(related)) < 3.29).alias("random"), _below((even - mixed) / math.sqrt(2)).alias("p"))
 
         return bind(F.transform(F.split(token, "(?!^)"), lambda c: F.instr(F.lit(alphabet), c)), tests)
 
     found = None
-    for pattern, alphabet, coincidence in reversed(ENCODINGS):
-        tests = battery(alphabet, coincidence)
+    for pattern, alphabet, coincidence, change in reversed(ENCODINGS):
+        tests = battery(alphabet, coincidence, change)
         found = tests if found is None else F.when(F.regexp_like(token, F.lit(pattern)), tests).otherwise(found)
     return found
 
