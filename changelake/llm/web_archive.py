@@ -16,6 +16,8 @@ from changelake.session import run_dir
 _HEX32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _END = "\r\n"
+#: The standard's name for a revisit record whose payload equals that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -61,6 +63,7 @@ def write_archive(pages: DataFrame, captured_at: str, least_bytes: int = 0) -> s
         field("WARC-Date", F.lit(captured_at)),
         field("WARC-Target-URI", one_line),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
+        F.when(revisit, field("WARC-Profile", F.lit(SAME_PAYLOAD))).otherwise(""),
         F.when(revisit, field("WARC-Refers-To", F.concat(F.lit("<urn:uuid:"), _uuid(F.col("owner").cast("string")), F.lit(">")))).otherwise(""),
         F.when(revisit, field("X-Refers-To-Page", F.col("owner").cast("string"))).otherwise(""),
         field("X-Page", number),
