@@ -15,7 +15,7 @@ from changelake.session import configure, run_dir
 from changelake.sources.log import read_table, table_path
 from changelake.sources.tables import read_if_present
 from changelake.spec import DELETE, ENVELOPE, ENVELOPE_COLUMNS
-from changelake.streaming import jobs
+from changelake.streaming import jobs, waits
 
 
 def _finish(query) -> None:
@@ -83,6 +83,13 @@ def stream_transition_alerts(spark: SparkSession, root: str) -> DataFrame:
     return read_if_present(spark, alerts, jobs.ALERTS)
 
 
+def _live(tables: jobs.WarehouseTables) -> DataFrame:
+    """The winning event of every row key that is not deleted."""
+    return tables.read().where(F.col("operation") != DELETE).select(
+        "table_name", "primary_key", "sequence_number", "operation"
+    )
+
+
 def stream_warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Winning event per live row key, kept current by a stream."""
     folder = run_dir(spark, "streams/warehouse_refresh")
@@ -95,9 +102,7 @@ def stream_warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
         trigger=jobs.AVAILABLE_NOW,
     )
     _finish(query)
-    return state.read().where(F.col("operation") != DELETE).select(
-        "table_name", "primary_key", "sequence_number", "operation"
-    )
+    return _live(state)
 
 
 def stream_dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
@@ -114,3 +119,33 @@ def stream_dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
     _finish(query)
     return tables.dimensions["dim_customer"].read().drop("primary_key")
 
+
+
+def stream_bus_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Winning event per live row key, after the bus messages went through the change log
+    into the latest-state tables and dimensions in one stream."""
+    folder = run_dir(spark, "streams/bus_to_warehouse")
+    query, tables = jobs.bus_warehouse_stream(
+        spark,
+        table_path(root, "wal_messages"),
+        read_table(spark, root, "wal_messages").schema,
+        table_path(root, "cdc_events"),
+        f"{folder}/state",
+        f"{folder}/checkpoint",
+        workflow=read_table(spark, root, "status_workflow"),
+        trigger=jobs.AVAILABLE_NOW,
+        contracts=None,  # ``bus_contract_gate`` reports the violations of these messages
+    )
+    _finish(query)
+    return _live(tables)
+
+
+def stream_stuck_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that waited more than three days for their next step, or still do."""
+    folder = run_dir(spark, "streams/stuck_orders")
+    query, alerts = waits.stuck_orders_stream(
+        spark, table_path(root, "cdc_events"), f"{folder}/state", f"{folder}/checkpoint",
+        trigger=jobs.AVAILABLE_NOW,
+    )
+    _finish(query)
+    return alerts.read()

@@ -427,31 +427,22 @@ class WarehouseTables:
         return self.latest.read()
 
 
-def warehouse_refresh_stream(
-    spark: SparkSession,
-    log_path: str,
-    state_folder: str,
-    checkpoint: str,
-    workflow: DataFrame | None = None,
-    trigger: str = FIVE_MINUTES,
-    files_per_batch: int | None = None,
-    buckets: int = 16,
-    accepted_until: int = 0,
-) -> tuple[object, WarehouseTables]:
-    """Keep the latest-event state, the latest-state tables and both dimensions current.
+def warehouse_refresh(
+    spark: SparkSession, state_folder: str, workflow: DataFrame | None, buckets: int, accepted_until: int
+) -> tuple[Callable[[DataFrame, int], None], WarehouseTables]:
+    """The step that brings a warehouse up to date with a batch of change events, and its tables.
 
     All tables and the job's own change log are split into ``buckets`` by row key, and a
-    micro-batch reads and rewrites only the buckets of its keys.  The winning event of a
+    batch reads and rewrites only the buckets of its keys.  The winning event of a
     key comes from the stored one and the batch; its SCD2 history is rebuilt from all its
-    events in the job's log, so a late event counts exactly as in a batch run.
+    events in the job's log, so a late event counts exactly as in a batch run.  Events that
+    the log holds already change nothing, so a batch can be repeated.
 
     With a ``workflow`` the quality rules run before anything is published.  Buckets that
     a failing batch touched are published by the next batch that passes.  The log keeps
     illegal status changes for ever: ``accepted_until`` names the log position up to which
     they are known and accepted, so that publication can go on after a restart with it.
     """
-    configure(spark)
-    source = read_stream(spark, log_path, ENVELOPE, files_per_batch)
     log_folder = f"{state_folder}/log"
     log_schema = T.StructType([*ENVELOPE.fields, T.StructField(BUCKET, T.IntegerType())])
 
@@ -506,17 +497,77 @@ def warehouse_refresh_stream(
             silver[spec.name].replace(rows, waiting)
         pending.write(spark.createDataFrame([], PENDING))
 
-    return run(source, process, checkpoint, trigger), WarehouseTables(latest, silver, dimensions)
+    return process, WarehouseTables(latest, silver, dimensions)
+
+
+def warehouse_refresh_stream(
+    spark: SparkSession,
+    log_path: str,
+    state_folder: str,
+    checkpoint: str,
+    workflow: DataFrame | None = None,
+    trigger: str = FIVE_MINUTES,
+    files_per_batch: int | None = None,
+    buckets: int = 16,
+    accepted_until: int = 0,
+) -> tuple[object, WarehouseTables]:
+    """Keep the latest-event state, the latest-state tables and both dimensions current
+    with a change log; ``warehouse_refresh`` describes each micro-batch."""
+    configure(spark)
+    source = read_stream(spark, log_path, ENVELOPE, files_per_batch)
+    refresh, tables = warehouse_refresh(spark, state_folder, workflow, buckets, accepted_until)
+    return run(source, refresh, checkpoint, trigger), tables
+
+
+def bus_warehouse_stream(
+    spark: SparkSession,
+    messages_path: str,
+    messages_schema: T.StructType,
+    first_log: str,
+    state_folder: str,
+    checkpoint: str,
+    workflow: DataFrame | None = None,
+    trigger: str = FIVE_MINUTES,
+    files_per_batch: int | None = None,
+    buckets: int = 16,
+    accepted_until: int = 0,
+    *,
+    contracts: tuple[DataFrame, DataFrame] | None,
+) -> tuple[object, WarehouseTables]:
+    """Carry bus messages through the change log into the warehouse, in one job.
+
+    The first start takes over the events of ``first_log``.  Each micro-batch of messages is
+    then checked against ``contracts`` (schema contract, enum contract; only None leaves out the
+    check), decoded, appended to the job's log as far as it is new, and brought into the tables
+    by ``warehouse_refresh``.  One checkpoint covers the whole way, so no event can be in
+    the log and yet missing from the tables after a restart.
+    """
+    configure(spark)
+    source = read_stream(spark, messages_path, messages_schema, files_per_batch)
+    refresh, tables = warehouse_refresh(spark, state_folder, workflow, buckets, accepted_until)
+    taken_over = Versioned(spark, f"{state_folder}/taken_over", PENDING)
+    if taken_over.current_path() is None:
+        refresh(read_log(spark, first_log), -1)
+        taken_over.write(spark.createDataFrame([], PENDING))
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        if contracts is not None:
+            bus.check_messages(batch, *contracts)
+        refresh(bus.decode_events(batch), epoch)
+
+    return run(source, process, checkpoint, trigger), tables
 
 
 __all__ = [
     "AVAILABLE_NOW",
     "FIVE_MINUTES",
     "Versioned",
+    "bus_warehouse_stream",
     "event_counts_stream",
     "ingest_stream",
     "orders_by_status_stream",
     "run",
     "transition_alerts_stream",
+    "warehouse_refresh",
     "warehouse_refresh_stream",
 ]

@@ -26,7 +26,7 @@ from changelake.sources import bus
 from changelake.sources.log import read_log
 from changelake.operators.history import scd2_from_log
 from changelake.spec import CUSTOMERS, ENVELOPE, ENVELOPE_COLUMNS, ORDERS, PRODUCTS
-from changelake.streaming import jobs
+from changelake.streaming import jobs, waits
 from changelake.streaming.buckets import Bucketed, bucket_of
 from tests.compare import rows
 
@@ -227,3 +227,60 @@ def test_a_cut_off_replacement_is_finished(spark, scratch):
     again.replace(rows_of(3).limit(0), [0])
     found = again.read()
     assert {r.n for r in found.collect()} == {2} and found.count() == rows_of(2).where(bucket_of(4) != 0).count()
+
+
+def test_alerts_on_stuck_orders_follow_the_clock_and_late_events(spark, scratch):
+    configure(spark)
+    day = lambda n: dt.datetime(2024, 5, 1 + n)
+
+    def deliver(*events):
+        """Each call is a restart of the job on its checkpoint, with one more micro-batch."""
+        rows_in = [(seq, table, "UPDATE", key, None, f'{{"order_status": "{status}"}}', at) for seq, table, key, status, at in events]
+        spark.createDataFrame(rows_in, ENVELOPE).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        q, alerts = waits.stuck_orders_stream(
+            spark, f"{scratch}/in", f"{scratch}/state", f"{scratch}/ckpt", trigger=jobs.AVAILABLE_NOW, buckets=2
+        )
+        q.awaitTermination()
+        return {r.sequence_number: (r.primary_key, r.order_status, r.resolved_at) for r in alerts.read().collect()}
+
+    created = [(10, "orders", "1", "CREATED", day(0)), (11, "orders", "2", "CREATED", day(0)), (12, "orders", "3", "DELIVERED", day(0))]
+    assert deliver(*created) == {}
+    # Three days are not too long; an event of another table takes the clock further.
+    assert deliver((20, "customers", "9", "ACTIVE", day(3))) == {}
+    both = {10: ("1", "CREATED", None), 11: ("2", "CREATED", None)}
+    assert deliver((21, "customers", "9", "ACTIVE", day(4))) == both
+    assert deliver(*created) == both  # copies
+    # Order 1 moves on too late; a late event shows that order 2 moved on in time, but then waits itself.
+    found = deliver((30, "orders", "1", "CANCELLED", day(5)), (15, "orders", "2", "PAID", day(1)))
+    assert found == {10: ("1", "CREATED", day(5)), 15: ("2", "PAID", None)}
+    assert deliver((16, "orders", "2", "CANCELLED", day(2))) == {10: ("1", "CREATED", day(5))}
+
+
+def test_bus_messages_reach_the_warehouse_once(spark, scratch):
+    configure(spark)
+    spark.createDataFrame([order(5, 1, "CREATED"), order(6, 2, "CREATED")], ENVELOPE).write.parquet(f"{scratch}/log")
+    schema = "topic string, kafka_partition int, kafka_offset long, kafka_timestamp timestamp, msg_key string, msg_value string"
+    image = '{"order_id": %d, "customer_id": 1, "order_status": "%s", "total_amount": "5.00"}'
+
+    def message(offset, lsn, key, status, op="u"):
+        after = "null" if op == "d" else image % (key, status)
+        value = '{"op": "%s", "before": null, "after": %s, "source": {"table": "orders", "lsn": %d, "ts_ms": 1714521600000}}'
+        return ("shop.orders", 0, offset, dt.datetime(2024, 5, 1), '{"order_id": %d}' % key, value % (op, after, lsn))
+
+    def deliver(*messages):
+        batch = spark.createDataFrame(messages, schema)
+        batch.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        q, tables = jobs.bus_warehouse_stream(
+            spark, f"{scratch}/in", batch.schema, f"{scratch}/log", f"{scratch}/wh", f"{scratch}/ckpt",
+            trigger=jobs.AVAILABLE_NOW, buckets=2, contracts=None,
+        )
+        q.awaitTermination()
+        stored = spark.read.parquet(f"{scratch}/wh/log").count()
+        return {r.order_id: r.order_status for r in tables.silver["orders"].read().collect()}, stored
+
+    # Two snapshot reads share a log position; one message repeats an event that the log holds.
+    reads = [message(0, 9, 3, "PAID", "r"), message(1, 9, 4, "PAID", "r"), message(2, 5, 1, "CREATED", "c")]
+    assert deliver(*reads) == ({1: "CREATED", 2: "CREATED", 3: "PAID", 4: "PAID"}, 4)
+    tombstone = ("shop.orders", 0, 6, dt.datetime(2024, 5, 1), '{"order_id": 2}', None)
+    found = deliver(*reads, message(3, 12, 3, "SHIPPED"), message(4, 8, 3, "CREATED"), message(5, 13, 2, "", "d"), tombstone)
+    assert found == ({1: "CREATED", 3: "SHIPPED", 4: "PAID"}, 7)
