@@ -113,14 +113,22 @@ def drop_recurring_lines(
     lines = write_fresh(parse_lines(documents.filter(F.col(key).isNotNull()), text, key, depth, least_words), "line_templates")
     found = recurring_lines(lines, least_documents, fixed_share).union(equal_lines(lines, least_documents, least_short))
     later = found.filter("doc_id > first")
-    gone = later.groupBy("doc_id").agg(F.collect_set("line").alias("_gone")).withColumnRenamed("doc_id", "_id")
-    found = documents.drop("n_dropped").join(gone, F.col(key).cast("long") == F.col("_id"), "left")
-    left = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(without_lines(text, "_gone"))
+    own, gone, left = (unused(name, documents.columns) for name in ("id", "gone", "left"))
+    places = later.groupBy(F.col("doc_id").alias(own)).agg(F.collect_set("line").alias(gone))
+    found = documents.drop("n_dropped").join(places, F.col(key).cast("long") == F.col(own), "left")
     count = lambda c: F.length(c) - F.length(F.replace(c, F.lit("\n"), F.lit("")))
-    dropped = F.when(F.col("_gone").isNull(), 0).when(F.col("_left") == "", count(F.col(text)) + 1)
-    found = found.withColumn("_left", left)
-    found = found.withColumn("n_dropped", dropped.otherwise(count(F.col(text)) - count(F.col("_left"))))
-    return found.withColumn(text, F.col("_left")).drop("_id", "_gone", "_left")
+    dropped = F.when(F.col(gone).isNull(), 0).when(F.col(left) == "", count(F.col(text)) + 1)
+    found = found.withColumn(left, F.when(F.col(gone).isNull(), F.col(text)).otherwise(without_lines(text, gone)))
+    found = found.withColumn("n_dropped", dropped.otherwise(count(F.col(text)) - count(F.col(left))))
+    return found.withColumn(text, F.col(left)).drop(own, gone, left)
+
+
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, with as many underscores before it as it takes to differ from all ``columns``."""
+    taken = {c.lower() for c in columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
 
 
 @F.pandas_udf(StringType())
