@@ -31,15 +31,13 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, and all others."""
-    extra = near_duplicates.near_duplicates(docs).filter("NOT kept").select(F.col("doc_id").alias("_extra"))
-    return docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
+    return docs.join(near_duplicates.near_duplicates(docs).filter("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
     found = benchmark_overlap.benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"))
-    hit = found.filter("n_hit > 0").select(F.col("doc_id").alias("_hit"))
-    return docs.join(hit, F.col("doc_id") == F.col("_hit"), "left_anti")
+    return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
