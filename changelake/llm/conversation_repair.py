@@ -15,7 +15,7 @@ its audit.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
@@ -96,7 +96,6 @@ def align(turns: str, faults: str, target: str, most: int) -> tuple[int, str] |
     return rest[0][0], "".join(audit)
 
 
-@lru_cache(KNOWN_BLOCKS)
 def repairs(turns: str, faults: str, start: int) -> dict[int, tuple[int, str, str]]:
     """For each state that the grammar can reach from ``start`` the best repair: cost, audit and initials.
 
@@ -148,7 +147,8 @@ class Conversation:
 
     COUNTS = ("gaps", "blank", "duplicate", "truncated", "illegal")
 
-    def __init__(self, key: int):
+    def __init__(self, key: int, repairs: Callable[[str, str, int], dict]):
+        self.repairs = repairs
         self.key, self.best, self.rows, self.kinds = key, {NOTHING: Repair()}, [], []
         self.counts = dict.fromkeys(self.COUNTS, 0)
         self.last_turn = self.last_initial = None
@@ -175,7 +175,7 @@ class Conversation:
         turns, faults = ("".join(k) for k in zip(*self.kinds, strict=True)) if self.kinds else ("", "")
         options: dict[int, tuple] = {}
         for start, repair in self.best.items():
-            for state, (cost, audit, target) in repairs(turns, faults, start).items():
+            for state, (cost, audit, target) in self.repairs(turns, faults, start).items():
                 if last:  # what is still missing is inserted
                     missing = ENDINGS[state]
                     cost, audit, target = cost + INSERT * missing, audit + "I" * missing, target + "ua"[2 - missing :]
@@ -233,6 +233,8 @@ def repair_conversations(turns: DataFrame, present: Column | None = None) -> Dat
     rows = rows.select("conv_id", *order, "held", fault.alias("fault")).sortWithinPartitions("conv_id", *order)
 
     def run(batches: Iterator[dict]):
+        # Made here, as workers without this package could not load a cached function.
+        known = lru_cache(KNOWN_BLOCKS)(repairs)
         now = None
         for batch in batches:
             done = []
@@ -240,7 +242,7 @@ def repair_conversations(turns: DataFrame, present: Column | None = None) -> Dat
                 if now is None or key != now.key:
                     if now:
                         done.append(now.result())
-                    now = Conversation(key)
+                    now = Conversation(key, known)
                 if held:
                     now.add(turn, role, text, fault)
             if done:
