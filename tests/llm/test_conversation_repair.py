@@ -1,7 +1,11 @@
 """Repairs of small conversations, compared with trying all edits.  All turns are made up for the test."""
 
 import hashlib
+import os
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -46,3 +50,19 @@ def test_defined_results(spark):
     assert found[None] == (0, 0, 0, 0, 0, 2, "D", EMPTY)
     assert found[3] == (0, 0, 0, 0, 0, 0, "", EMPTY)
     assert repaired(spark, []) == {}
+
+
+def test_workers_do_not_need_the_package(tmp_path):
+    """Tasks get the code with the job: only the session's own process can import it here."""
+    script = (
+        f"import sys; sys.path.insert(0, {str(Path(conversation_repair.__file__).parents[2])!r})\n"
+        "from pyspark.sql import SparkSession\n"
+        "from changelake.llm.conversation_repair import repair_conversations\n"
+        "spark = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "turns = spark.createDataFrame([(1, 1, 'user', 'Hi.'), (1, 2, 'assistant', 'Hello.')], 'conv_id long, turn long, role string, text string')\n"
+        "print(repair_conversations(turns).first().audit)\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert done.stdout.split()[-1] == "KK"
