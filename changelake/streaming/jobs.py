@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from changelake.functions.images import parse_image, typed_field
 from changelake.functions.time import hour_start
@@ -48,9 +47,10 @@ def run(
     checkpoint: str,
     trigger: str = FIVE_MINUTES,
     name: str | None = None,
+    output_mode: str = "append",
 ):
     """Start a ``foreachBatch`` query; returns the ``StreamingQuery``."""
-    writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = source.writeStream.outputMode(output_mode).foreachBatch(process).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, trigger).start()
@@ -246,8 +246,6 @@ STATE = T.StructType(
         T.StructField("event_timestamp", T.TimestampType()),
     ]
 )
-ORDER_WINNER = "sequence_number long, operation string, order_status string, total_amount decimal(18,2)"
-STATUS_DELTA = "order_status string, d_orders long, d_amounts long, d_total decimal(28,2)"
 FIGURE_STATE = T.StructType(
     [
         T.StructField("order_status", T.StringType()),
@@ -258,51 +256,6 @@ FIGURE_STATE = T.StructType(
 )
 
 
-def winner_deltas_function(delete_operation: str = DELETE):
-    """The state-store function of the order winners, built as a closure.
-
-    It refers only to its closure and builtins, so it is shipped to the
-    Python workers by value and needs no package installed there.
-
-    Per order key, the winning event is kept in the state store and the change
-    it makes to the per-status figures is emitted (old winner out, new one in).
-    An event only wins with a higher log position than the stored winner, so
-    copies, replays and late events that lost are ignored, and a late event
-    that wins replaces the state whatever the arrival order.
-    """
-
-    def value(x):
-        if x is None or (isinstance(x, float) and x != x):
-            return None
-        return x
-
-    def winner_deltas(key, batches, state):
-        import pandas as pd
-
-        best = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            row = pdf.loc[pdf["sequence_number"].idxmax()]
-            if best is None or row["sequence_number"] > best["sequence_number"]:
-                best = row
-        old = state.get if state.exists else None
-        out = []
-        if best is not None and (old is None or int(best["sequence_number"]) > old[0]):
-            status, amount = value(best["order_status"]), value(best["total_amount"])
-            if old is not None and old[1] != delete_operation:
-                old_amount = old[3]
-                out.append(
-                    (old[2], -1, -1 if old_amount is not None else 0, -old_amount if old_amount is not None else None)
-                )
-            if best["operation"] != delete_operation:
-                out.append((status, 1, 1 if amount is not None else 0, amount))
-            state.update((int(best["sequence_number"]), best["operation"], status, amount))
-        yield pd.DataFrame(out, columns=["order_status", "d_orders", "d_amounts", "d_total"])
-
-    return winner_deltas
-
-
 class StatusFigures(Versioned):
     """Per-status figures kept as versions written by micro-batch id."""
 
@@ -332,12 +285,10 @@ def orders_by_status_stream(
 ) -> tuple[object, StatusFigures]:
     """Live order counts and value per status, republished after every micro-batch.
 
-    The winning event of every order key lives in Spark's state store
-    (``applyInPandasWithState``, checkpointed and incremental: a batch loads
-    only the keys it touches).  Each batch emits the figure changes of the
-    keys whose winner changed; they are added to the previous figures and
-    written as the version of that batch, so a replayed batch rewrites the
-    same version instead of counting twice.
+    The winning event of every order key is a streaming aggregate in Spark's
+    state store: the highest log position wins, so copies, replays and late
+    events that lost change nothing.  Each batch adds up the winners and writes
+    the figures as its own version, which a replayed batch writes again.
     """
     configure(spark)
     events = for_table(read_stream(spark, log_path, ENVELOPE, files_per_batch), ORDERS.name)
@@ -348,31 +299,20 @@ def orders_by_status_stream(
         typed_field(F.col("_image"), "order_status", "string").alias("order_status"),
         typed_field(F.col("_image"), "total_amount", "decimal(18,2)").alias("total_amount"),
     )
-    deltas = parsed.groupBy("primary_key").applyInPandasWithState(
-        winner_deltas_function(), STATUS_DELTA, ORDER_WINNER, "append", GroupStateTimeout.NoTimeout
-    )
+    event = F.struct("sequence_number", "operation", "order_status", "total_amount")
+    winners = parsed.groupBy("primary_key").agg(F.max(event).alias("winner"))
     figures = StatusFigures(spark, f"{state_folder}/figures")
 
     def process(batch: DataFrame, epoch: int) -> None:
-        change = batch.groupBy("order_status").agg(
-            F.sum("d_orders").alias("n_orders"),
-            F.sum("d_amounts").alias("n_amounts"),
-            F.sum("d_total").alias("total_amount"),
-        )
-        base = Versioned.read(figures, before_epoch=epoch)
-        merged = (
-            base.unionByName(change)
-            .groupBy("order_status")
-            .agg(
-                F.sum("n_orders").cast("bigint").alias("n_orders"),
-                F.sum("n_amounts").cast("bigint").alias("n_amounts"),
-                F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"),
-            )
-            .where(F.col("n_orders") != 0)
+        live = batch.select("winner.*").where(F.col("operation") != DELETE)
+        found = live.groupBy("order_status").agg(
+            F.count("*").alias("n_orders"),
+            F.count("total_amount").alias("n_amounts"),
+            F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"),
         )
-        figures.write(merged, epoch=epoch)
+        figures.write(found, epoch=epoch)
 
-    return run(deltas, process, checkpoint, trigger), figures
+    return run(winners, process, checkpoint, trigger, output_mode="complete"), figures
 
 
 ALERTS = T.StructType(

@@ -82,6 +82,15 @@ def test_orders_by_status_stream_matches_batch(spark, sf0001, scratch):
     assert rows(figures.read().collect()) == rows(expected.collect())
 
 
+def test_order_winners_are_a_native_aggregate(spark, sf0001, scratch):
+    """Keys are many, so none of them may cost a call of a Python function."""
+    q, _ = jobs.orders_by_status_stream(
+        spark, f"{sf0001}/cdc_events.parquet", f"{scratch}/state", f"{scratch}/ckpt", trigger=jobs.AVAILABLE_NOW
+    )
+    q.awaitTermination()
+    assert [s["operatorName"] for s in q.recentProgress[0]["stateOperators"]] == ["stateStoreSave"]
+
+
 def test_event_counts_and_alerts_survive_replay(spark, sf0001, scratch):
     configure(spark)
     log = read_log(spark, f"{sf0001}/cdc_events.parquet")
