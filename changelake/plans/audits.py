@@ -62,19 +62,18 @@ def log_continuity_audit(spark: SparkSession, root: str, rows_per_segment: int |
     """Breaks in each row's chain of changes, which reveal events that were lost or filed under a wrong key.
 
     An event can follow only some others, and the image before a change must equal the one
-    that the change before it left.  Images are compared by digests of their values, so
-    only those travel through the shuffle.
+    that the change before it left.  Images with the same text are equal; only others are
+    parsed and compared by their values.
     """
-    digest = lambda image: F.md5(canonical_image(image))
-    events = log_at(spark, root).select(
-        *KEY, "sequence_number", "operation", digest("before_image").alias("before"), digest("after_image").alias("after")
-    )
-    chained = with_previous(events, KEY, "sequence_number", ["sequence_number", "operation", "after"], rows_per_segment)
+    events = log_at(spark, root).select(*KEY, "sequence_number", "operation", "before_image", "after_image")
+    chained = with_previous(events, KEY, "sequence_number", ["sequence_number", "operation", "after_image"], rows_per_segment)
+    old, left = F.col("before_image"), F.col("previous.after_image")
+    differs = F.when(old != left, canonical_image(old) != canonical_image(left))
     inserts, follows_delete = F.col("operation") == INSERT, F.col("previous.operation") == DELETE
     first = F.col("previous").isNull()
     issue = F.when(first & ~inserts, "NO_INSERT").when(follows_delete & ~inserts, "ABSENT_ROW")
     issue = issue.when(~first & ~follows_delete & inserts, "LIVE_ROW")
-    issue = issue.when(~first & ~follows_delete & (F.col("before") != F.col("previous.after")), "BEFORE_MISMATCH")
+    issue = issue.when(~first & ~follows_delete & differs, "BEFORE_MISMATCH")
     found = chained.select("sequence_number", *KEY, issue.alias("issue"), F.col("previous.sequence_number").alias("previous_sequence"))
     return found.where(F.col("issue").isNotNull())
 

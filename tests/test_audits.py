@@ -184,3 +184,17 @@ def test_erased_customers_leave_nothing_behind(spark, folder):
                 assert (as_object(new[column]) if isinstance(want, dict) else new[column]) == want
     again = audits.erase_customers(written, audits.erased_customers(written))
     assert again.exceptAll(written).isEmpty() and again.count() == written.count()
+
+
+def test_continuity_audit_parses_only_images_that_differ(spark, tmp_path):
+    """Images are compared as text first, so none is parsed before the events are in order."""
+    root = write_log(spark, tmp_path / "log", [
+        (1, "products", "INSERT", "5", None, '{"unit_price": 5, "sku": "S"}'),
+        (2, "products", "UPDATE", "5", '{"sku":"S","unit_price":5.0}', '{"unit_price": 6}'),
+        (3, "products", "UPDATE", "5", '{"unit_price": 7}', '{"unit_price": 8'),
+        (4, "products", "UPDATE", "5", '{"unit_price": 9}', None),
+    ])
+    found = audits.log_continuity_audit(spark, root)
+    above, below = found._jdf.queryExecution().executedPlan().toString().split("Window", 1)
+    assert "json" in above.lower() and "json" not in below.lower()
+    assert [(r.sequence_number, r.issue) for r in found.collect()] == [(3, "BEFORE_MISMATCH")]
