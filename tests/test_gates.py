@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.functions.images import is_json_object, parse_image
-from changelake.operators.contracts import ContractViolation, contract_report, enforce_contracts
+from changelake.operators.contracts import ContractViolation, contract_report, drift_constraints, enforce_contracts
 from changelake.operators.history import scd2_merge
 from changelake.operators.quality import illegal_transitions
 from changelake.plans import layers
@@ -174,3 +174,11 @@ def test_ingestion_appends_once_and_reads_only_matching_days(spark, tmp_path):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ IN \(2024-01-03,2024-01-04,2024-01-05,2024-04-07,", plan), plan
     assert [r.primary_key for r in bus.new_events(late, read_log(spark, f"{tmp_path}/days", dated=True)).collect()] == ["new"]
+
+
+def test_constraint_drift_reads_images_once(spark, sf0001):
+    configure(spark)
+    log = log_of(spark, ROWS)
+    found = drift_constraints(log.union(log), spark.read.parquet(f"{sf0001}/schema_contract.parquet"))
+    assert "json" not in found._jdf.queryExecution().executedPlan().toString().lower()
+    assert found.count() == 0
