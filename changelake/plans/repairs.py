@@ -118,23 +118,26 @@ def renamed_columns(spark: SparkSession, root: str, rows_per_segment: int | None
     """Unknown fields that carry on the values of a missing contract column: renamed, not dropped.
 
     Each event that lacks a column but has an unknown field is compared with the last
-    value of that column in the same row.  Only rows with such events are looked up.
+    value of that column in the same row.  Field values are read only of rows with such events.
     """
     contract = Contract.load(read_table(spark, root, "schema_contract"))
     columns = per_table({t: [c for c, _ in cols] for t, cols in contract.columns.items()})
     log = log_at(spark, root).where(F.col("table_name").isin(*contract.columns) & F.col("operation").isin(*WRITES))
     values = F.transform_values(image_fields("after_image"), lambda _, v: F.to_json(plain_number(v)))
-    events = log.select(*KEY, "sequence_number", columns.alias("columns"), values.alias("values"))
+    lacks_one = lambda names: (F.size(F.array_except(columns, names)) > 0) & (F.size(F.array_except(names, columns)) > 0)
 
     unknown = F.map_entries(F.map_filter("values", lambda k, _: ~F.array_contains("columns", k)))
-    suspects = events.select(*KEY, "sequence_number", F.array_except("columns", F.map_keys("values")).alias("missing"), unknown.alias("unknown"))
+    suspects = log.where(once(F.map_keys(image_fields("after_image")), lacks_one))
+    suspects = suspects.select(*KEY, "sequence_number", columns.alias("columns"), values.alias("values"))
+    suspects = suspects.select(*KEY, "sequence_number", F.array_except("columns", F.map_keys("values")).alias("missing"), unknown.alias("unknown"))
     missing = F.explode(F.when(F.size("unknown") > 0, F.col("missing"))).alias("column_name")
     suspects = suspects.select(*KEY, "sequence_number", missing, "unknown").dropDuplicates([*KEY, "sequence_number", "column_name"])
     suspects = materialize(suspects, "rename_suspects")
 
-    known = events.select(*KEY, "sequence_number", F.explode("values").alias("column_name", "old"))
+    known = log.join(suspects.select(*KEY).distinct(), KEY, "left_semi")
+    known = known.select(*KEY, "sequence_number", F.explode(values).alias("column_name", "old"))
     lookup = [*KEY, "column_name"]
-    known = known.join(suspects.select(*lookup).distinct(), lookup, "left_semi")
+    known = materialize(known.join(suspects.select(*lookup).distinct(), lookup, "left_semi"), "rename_history")
     found = as_of(suspects, known, lookup, "sequence_number", "old", rows_per_segment)
     found = found.select("table_name", "column_name", "sequence_number", "old", F.explode("unknown").alias("new"))
     compared = F.coalesce((F.col("old") != "null") & (F.col("new.value") != "null"), F.lit(False))

@@ -87,6 +87,13 @@ def test_renamed_columns_of_small_log(spark, tmp_path, rows_per_segment):
     assert found == [("products", "unit_price", "price", 4, 2, 1, 2)]
 
 
+def test_renamed_columns_reads_images_once(spark, tmp_path):
+    root = write_log(spark, tmp_path / "log", [(1, "customers", "INSERT", "1", None, customer(mail="a"))])
+    write_contract(spark, root)
+    found = repairs.renamed_columns(spark, root)
+    assert "after_image" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_regression_gate_of_small_log(spark, tmp_path):
     """Events are a day apart from 16 June 00:00 on, so that the first lies before the last publication."""
     root = write_log(spark, tmp_path / "log", [
