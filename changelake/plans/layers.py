@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from changelake.functions.time import utc
 from changelake.operators.contracts import contract_report
 from changelake.operators.history import incoming_rows, scd2_from_log, scd2_merge, versions_at
+from changelake.operators.intermediate import materialize_all
 from changelake.operators.latest import first_event_time, one_per_id, snapshot
 from changelake.operators.ordered import SEGMENT, segment_keys, with_carry
 from changelake.operators.quality import rule_summary
@@ -234,6 +235,9 @@ def order_line_product_version(spark: SparkSession, root: str, rows_per_segment:
         first_event_time(log, ORDERS.name), "primary_key"
     ).select("order_id", F.col("first_at").alias("ordered_at"))
     lines = snapshot(log, ORDER_ITEMS).join(orders, "order_id")
+    # Both are read several times: busy products are counted before they are split.
+    written = materialize_all({"versions": versions, "lines": lines}, "product_at_order")
+    versions, lines = written["versions"], written["lines"]
     version_t = F.unix_micros("effective_from") * 2
     point_t = F.unix_micros("ordered_at") * 2 + 1
     version_struct = "struct<unit_price:decimal(18,2),category:string,effective_to:timestamp>"

@@ -101,3 +101,9 @@ def test_compacted_log_holds_every_live_key(spark, sf0001):
     live = changes.latest_events(spark, sf0001).select("table_name", "primary_key")
     assert live.where("table_name = 'cart_sessions'").count() > 0
     assert compact.exceptAll(live).isEmpty() and live.exceptAll(compact).isEmpty()
+
+
+def test_line_versions_read_images_once(spark, sf0001):
+    """Counting busy products must not rebuild the lines and versions."""
+    found = layers.order_line_product_version(spark, sf0001)
+    assert "after_image" not in found._jdf.queryExecution().executedPlan().toString()
