@@ -39,7 +39,7 @@ def per_table(values: dict[str, list[str]]) -> Column:
 def repaired_image(image: str, numbers: Column) -> Column:
     """The image with known wrong names put right and quoted numbers in the columns ``numbers`` unquoted.
 
-    An image that needs neither keeps its text.
+    An image that needs neither keeps its text, and is not parsed if its text shows that.
     """
     table, wrong, right = RENAMED
     text = lambda v: F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
@@ -53,7 +53,9 @@ def repaired_image(image: str, numbers: Column) -> Column:
         unquoted = F.when(F.size(F.map_filter(fields, quoted)) > 0, F.to_json(values))
         return F.when(misnamed, F.to_json(F.transform_keys(values, lambda k, _: name(k)))).otherwise(unquoted)
 
-    return F.coalesce(once(image_fields(image), repaired), F.col(image))
+    # A backslash could hide a name or a number.
+    suspicious = F.regexp_like(image, F.lit(rf'\\|"{wrong}"|"-?[0-9]+(\.[0-9]{{1,2}})?"'))
+    return F.coalesce(F.when(suspicious, once(image_fields(image), repaired)), F.col(image))
 
 
 def repair_events(log: DataFrame, contract: Contract, rows_per_segment: int | None = None) -> DataFrame:
@@ -94,9 +96,9 @@ def repair_events(log: DataFrame, contract: Contract, rows_per_segment: int | No
     changed = [F.when(~F.col(c).eqNullSafe(F.col(f"_{c}")), F.lit(c)) for c in ("after_image", "before_image", "primary_key")]
     repaired = repaired.withColumn("_fields", image_fields("after_image"))
     fields = F.col("_fields")
-    lacking = F.exists(needed, lambda c: ~F.map_contains_key(fields, c))
+    lacking = F.size(F.array_except(needed, F.map_keys(fields))) > 0
     is_number = lambda v: F.regexp_like(F.schema_of_variant(v), F.lit("^(BIGINT|DECIMAL|DOUBLE|FLOAT|VOID)"))
-    no_number = F.size(F.map_filter(fields, lambda k, v: F.array_contains(numbers, k) & ~is_number(v))) > 0
+    no_number = F.exists(numbers, lambda c: ~is_number(F.try_element_at(fields, c)))
     rejected = ours & writes & (fields.isNull() | lacking | no_number)
     return repaired.select(*ENVELOPE_COLUMNS, F.array_compact(F.array(*changed)).alias("changed"), F.coalesce(rejected, F.lit(False)).alias("rejected"))
 

@@ -153,3 +153,16 @@ def test_as_of_takes_the_last_event_before_each_point(spark, rows_per_segment):
     found = {(r.k, r.id): r.v for r in as_of(points, events, ["k"], "at", "v", rows_per_segment).collect()}
     before = lambda n: max((m for m in range(3, 18, 2) if m < n), default=None)
     assert found == {(k, n): f"v{before(n)}" if k == "a" and before(n) else None for k in ("a", "b", None) for n in range(0, 20, 3)}
+
+
+def test_repairs_find_escaped_names_and_numbers(spark, tmp_path):
+    """Images whose text hides what must be repaired; they are made up for the test."""
+    root = write_log(spark, tmp_path / "log", [
+        (1, "products", "INSERT", "5", None, json.dumps(product(unit_price="#")).replace("#", "\\u0035")),
+        (2, "customers", "INSERT", "1", None, json.dumps(customer()).replace("email", "m\\u0061il")),
+        (3, "products", "INSERT", "6", None, product(sku="5")),
+    ])
+    write_contract(spark, root)
+    found = {r.sequence_number: r for r in repairs.repair_change_log(spark, root).collect()}
+    assert {n: (r.changed, r.rejected) for n, r in found.items()} == {1: (["after_image"], False), 2: (["after_image"], False), 3: ([], False)}
+    assert as_object(found[1].after_image)["unit_price"] == 5 and "email" in as_object(found[2].after_image)
