@@ -57,7 +57,7 @@ class Bucketed:
         marks = self.spark.createDataFrame([(b,) for b in touched], T.StructType([self._stored[BUCKET]]))
         placed = rows.select(*self.schema.fieldNames(), bucket_of(self.buckets).alias(BUCKET))
         staged = f"{self.folder}/staged/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        placed.unionByName(marks, allowMissingColumns=True).repartition(BUCKET).write.partitionBy(BUCKET).parquet(staged)
+        placed.unionByName(marks, allowMissingColumns=True).repartition(BUCKET).write.option("compression", "zstd").partitionBy(BUCKET).parquet(staged)
         self.finish()
 
     def finish(self) -> None:
@@ -65,7 +65,8 @@ class Bucketed:
         for name in self._names("staged"):
             if self._path(f"staged/{name}/_SUCCESS") and not self._path(f"done/{name}"):
                 rows = self.spark.read.schema(self._stored).parquet(f"{self.folder}/staged/{name}")
-                writer = rows.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                # Staged files hold one bucket each, so there is nothing to shuffle.
+                writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
                 writer.partitionBy(BUCKET).parquet(f"{self.folder}/rows")
                 self._files().mkdirs(self._hadoop_path(f"done/{name}"))
 

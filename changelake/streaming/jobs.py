@@ -400,8 +400,12 @@ def warehouse_refresh(
 
     def process(batch: DataFrame, epoch: int) -> None:
         staged = f"{state_folder}/staged/{epoch}-{uuid.uuid4().hex}"
-        batch.select(*ENVELOPE_COLUMNS).dropDuplicates(IDENTITY).write.parquet(staged)
-        events = spark.read.schema(ENVELOPE).parquet(staged)
+        # Dealt by table and bucket once, the batch is written in the layout of the log.
+        parts = ["table_name", BUCKET]
+        placed = batch.select(*ENVELOPE_COLUMNS, bucket_of(buckets).alias(BUCKET)).repartition(*parts)
+        placed = placed.dropDuplicates([*IDENTITY, BUCKET])
+        placed.write.option("compression", "zstd").partitionBy(*parts).parquet(staged)
+        events = read_if_present(spark, staged, log_schema)
         touched = touched_buckets(events, buckets)
         if not touched:
             return
@@ -410,8 +414,10 @@ def warehouse_refresh(
         def log() -> DataFrame:
             return read_if_present(spark, log_folder, log_schema).where(F.col(BUCKET).isin(touched))
 
-        fresh = events.join(log().select(*IDENTITY), IDENTITY, "left_anti").withColumn(BUCKET, bucket_of(buckets))
-        fresh.repartition("table_name", BUCKET).write.mode("append").partitionBy("table_name", BUCKET).parquet(log_folder)
+        fresh = events
+        if exists(spark, log_folder):
+            fresh = events.join(log().select(*IDENTITY), IDENTITY, "left_anti").repartition(*parts)
+        fresh.write.mode("append").option("compression", "zstd").partitionBy(*parts).parquet(log_folder)
 
         known = latest.read(touched).unionByName(events.select(*STATE.fieldNames()))
         latest.replace(latest_events(known, keep_deletes=True), touched)

@@ -293,3 +293,14 @@ def test_bus_messages_reach_the_warehouse_once(spark, scratch):
     tombstone = ("shop.orders", 0, 6, dt.datetime(2024, 5, 1), '{"order_id": 2}', None)
     found = deliver(*reads, message(3, 12, 3, "SHIPPED"), message(4, 8, 3, "CREATED"), message(5, 13, 2, "", "d"), tombstone)
     assert found == ({1: "CREATED", 3: "SHIPPED", 4: "PAID"}, 7)
+
+
+def test_warehouse_batch_is_dealt_once(spark, sf0001, scratch):
+    """A batch is written in the layout of the log, so that no later step shuffles it again."""
+    q, tables = jobs.warehouse_refresh_stream(
+        spark, f"{sf0001}/cdc_events.parquet", f"{scratch}/state", f"{scratch}/ckpt", trigger=jobs.AVAILABLE_NOW, buckets=2
+    )
+    q.awaitTermination()
+    staged = [os.path.basename(p) for p in glob.glob(f"{scratch}/state/staged/*/table_name=orders/*")]
+    assert sorted(staged) == ["bucket=0", "bucket=1"]
+    assert tables.read().count() == read_log(spark, f"{sf0001}/cdc_events.parquet").select("table_name", "primary_key").distinct().count()
