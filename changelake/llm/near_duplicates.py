@@ -9,7 +9,8 @@ over at once; pairs that meet repeatedly are filtered by the similarity estimate
 from the union of their sketches, and the rest is confirmed on the full shingle sets.
 
 Lists longer than a neighbourhood are then compared in full, block against block,
-but only across the groups found so far.  Groups with texts
+but only across the groups found so far, and not in the lists that are the longest
+of a text: similar texts share so many values that they also meet in shorter ones.  Groups with texts
 that may be alike are gathered, and every two of their texts from different groups are
 compared on their full sets.
 """
@@ -20,7 +21,8 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelake.llm.components import connected_components
@@ -29,7 +31,8 @@ from changelake.sources.tables import write_fresh
 
 SKETCH = 64  # retained values a text
 LISTS = 32  # inverted lists that a text enters: those of its smallest values
-NEIGHBOURS = 16  # texts on either side that it is first compared with in each list
+NEIGHBOURS = 16  # texts on either side that it is first compared with in a list
+NEAREST = 4  # of them in longer lists, whose other texts are compared across groups
 BLOCK = 1024  # texts of a long list that meet another such block in one task
 MARGIN = 0.2  # about four standard errors of the estimate at the threshold
 BITS = 128  # sampled from the whole set of a text
@@ -46,10 +49,14 @@ def sampled_bits(found: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
-def most_differing(percent: int) -> float:
-    """Sampled bits that differ between sets of this similarity: the mean and four standard errors."""
-    share = (1 - percent / 100) / 2
-    return BITS * share + 4 * (BITS * share * (1 - share)) ** 0.5
+def most_differing(both: np.ndarray, percent: int) -> np.ndarray:
+    """Sampled bits that differ between sets of this similarity: the mean and four standard errors.
+
+    ``both`` is the sum of the two sizes, which tells how many bins have a value.
+    """
+    filled = BITS * -np.expm1(-both / (1 + percent / 100) / BITS)
+    mean = filled * (1 - percent / 100) / 2
+    return mean + 4 * mean**0.5
 
 
 def sketch_texts(documents: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5) -> DataFrame:
@@ -71,12 +78,13 @@ def sketch_texts(documents: DataFrame, text: str = "text", key: str = "doc_id",
 
 
 def list_neighbours(sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of different texts that are neighbours in inverted lists, and in how many.
+    """Pairs ``a`` < ``b`` of different texts that are neighbours in two inverted lists or more; ``place`` is null.
 
     Pairs are left out whose sizes or sampled bits speak against ``percent`` similarity.
+    Other rows name a list in ``place`` and a text of it in ``a`` and ``b``, for all texts of
+    each list that was not compared in full: longer ones, and those that two tasks may share.
     """
     half = np.uint64(32)
-    most = most_differing(percent)
 
     def enter(batches):
         for batch in batches:
@@ -92,28 +100,39 @@ def list_neighbours(sketches: DataFrame, percent: int) -> DataFrame:
                 yield {"v": v, "after": after.view(np.int64)} | {i: np.repeat(x, lengths) for i, x in enumerate(whole)}
 
     def meet(batches):
-        last = np.empty((5, 0), np.int64)
+        last, edge = np.empty((5, 0), np.int64), None
         for batch in batches:
             old = last.shape[1]
             here = np.concatenate([last, np.array([batch[k] for k in ("v", "id", "n", "p", "q")], np.int64)], axis=1)
+            if not here.shape[1]:
+                continue
+            edge = here[0, 0] if edge is None else edge
+            sizes = np.diff(np.flatnonzero(np.concatenate(([True], here[0, 1:] != here[0, :-1], [True]))))
+            partly = (np.repeat(sizes, sizes) > NEIGHBOURS + 1) | (here[0] == edge)
+            yield {"a": here[1, partly], "b": here[1, partly], "place": here[0, partly]}
             pairs = []
             for step in range(1, min(NEIGHBOURS, here.shape[1] - 1) + 1):
                 skip = max(0, old - step)  # pairs within the rows held back were made before
                 one, two = here[:, skip:-step], here[:, skip + step :]
                 (a, m), (b, n) = one[1:3], two[1:3]
                 near = (one[0] == two[0]) & (100 * np.minimum(m, n) >= percent * np.maximum(m, n)) & (a != b)
+                if step > NEAREST:
+                    near &= ~partly[skip:-step]
                 one, two = one[:, near], two[:, near]
-                like = np.bitwise_count((one[3:] ^ two[3:]).view(np.uint64)).sum(axis=0) <= most
+                like = np.bitwise_count((one[3:] ^ two[3:]).view(np.uint64)).sum(axis=0) <= most_differing(one[2] + two[2], percent)
                 pairs.append(np.sort([one[1, like], two[1, like]], axis=0))
-            last = here[:, -NEIGHBOURS:]
+            last = here[:, -NEIGHBOURS - 1 :]
             if pairs:
                 found = np.concatenate(pairs, axis=1)
-                yield {"a": found[0], "b": found[1]}
+                yield {"a": found[0], "b": found[1], "place": pa.nulls(found.shape[1], pa.int64())}
+        rest = last[:, last[0] == last[0, -1:]]
+        yield {"a": rest[1], "b": rest[1], "place": rest[0]}
 
     entries = map_batches(sketches, enter, "v long, after long, id long, n long, p long, q long")
     order = ["v", "after", "id"]
     entries = entries.repartitionByRange(*order).sortWithinPartitions(*order).select("v", "id", "n", "p", "q")
-    return map_batches(entries, meet, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("times"))
+    met = map_batches(entries, meet, "a long, b long, place long").groupBy("a", "b", "place").agg(F.count("*").alias("times"))
+    return met.filter("times > 1 OR place IS NOT NULL").drop("times")
 
 
 def estimates(first: list[list[int]], second: list[list[int]]) -> np.ndarray:
@@ -132,8 +151,25 @@ def estimates(first: list[list[int]], second: list[list[int]]) -> np.ndarray:
     return (again & used).sum(1) / np.maximum(1, (~again & used).sum(1))
 
 
-def link_texts(documents: DataFrame, sketches: DataFrame, text: str, key: str, width: int, percent: int) -> DataFrame:
-    """Confirmed links ``a``-``b`` between texts of different shingle sets; one row of ``sketches`` a set."""
+def texts_of(documents: DataFrame, ids: DataFrame, text: str, key: str) -> DataFrame:
+    """``doc_id`` and ``text`` of the rows whose id is among ``ids`` (``doc_id``), and of a few others.
+
+    Hashed ids are marked in bitmaps, about 16 bits an id, so that most other texts need not be shuffled.
+    """
+    page = 32768  # bits of one bitmap
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(page * (1 + 16 * ids.count() // page))).alias("spot")
+    number = F.expr(f"spot div {page}").alias("page")
+    marks = ids.select(spot).groupBy(number).agg(F.bitmap_construct_agg(F.expr(f"spot % {page}")).alias("marks"))
+    texts = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).filter("text IS NOT NULL")
+    texts = texts.select("*", spot).select("*", number).join(F.broadcast(marks), "page")
+    byte = f"CAST(conv(hex(substring(marks, CAST(spot % {page} div 8 AS INT) + 1, 1)), 16, 10) AS INT)"
+    return texts.filter(f"getbit({byte}, CAST(spot % 8 AS INT)) = 1").select("doc_id", "text")
+
+
+def link_texts(
+    documents: DataFrame, sketches: DataFrame, pairs: DataFrame, text: str, key: str, width: int, percent: int
+) -> DataFrame:
+    """Those ``pairs`` ``a``-``b`` that are confirmed links; one row of ``sketches`` a shingle set."""
 
     def likely(batches):
         for batch in batches:
@@ -150,12 +186,10 @@ def link_texts(documents: DataFrame, sketches: DataFrame, text: str, key: str, w
     def side(frame, name, column, value):
         return frame.select(F.col("doc_id").alias(name), F.col(column).alias(value))
 
-    pairs = list_neighbours(sketches, percent).filter("times > 1").select("a", "b")
     pairs = pairs.join(side(sketches, "a", "sketch", "p"), "a").join(side(sketches, "b", "sketch", "q"), "b")
     pairs = write_fresh(map_batches(pairs.select("a", "b", "p", "q"), likely, "a long, b long"), "near_duplicates")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    texts = write_fresh(texts.join(ids, "doc_id"), "near_duplicates")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    texts = write_fresh(texts_of(documents, ids, text, key), "near_duplicates")
     pairs = pairs.join(side(texts, "a", "text", "s"), "a").join(side(texts, "b", "text", "t"), "b")
     return map_batches(pairs.select("a", "b", "s", "t"), confirm, "a long, b long")
 
@@ -198,21 +232,21 @@ def joining_links(ids: np.ndarray, components: np.ndarray, alike) -> pd.DataFram
 
 def likeness(n: np.ndarray, bits: np.ndarray, percent: int):
     """Whether sizes and sampled bits allow two texts to be ``percent`` similar."""
-    most = most_differing(percent)
 
     def alike(i: int, others: np.ndarray) -> np.ndarray:
         sized = 100 * np.minimum(n[i], n[others]) >= percent * np.maximum(n[i], n[others])
-        return sized & (np.bitwise_count((bits[i] ^ bits[others]).view(np.uint64)).sum(axis=1) <= most)
+        return sized & (np.bitwise_count((bits[i] ^ bits[others]).view(np.uint64)).sum(axis=1) <= most_differing(n[i] + n[others], percent))
 
     return alike
 
 
 def link_groups(
-    documents: DataFrame, sketches: DataFrame, groups: DataFrame, text: str, key: str, width: int, percent: int
+    documents: DataFrame, sketches: DataFrame, lists: DataFrame, groups: DataFrame, text: str, key: str, width: int, percent: int
 ) -> DataFrame | None:
-    """Confirmed links between texts of different ``groups`` that share a list but are no neighbours in it.
+    """Confirmed links between texts of different ``groups`` that share one of ``lists`` (``place``, ``id``).
 
-    Short texts enter few lists, so theirs are compared in full at any length.  None if no texts can be alike.
+    A text leaves out its longest lists, a quarter of all that it is in.  Two texts that share ten of 32
+    lists still share two that both keep, and similar ones share about 24.  None if no texts can be alike.
     """
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
@@ -244,10 +278,11 @@ def link_groups(
     component = F.coalesce("component", "id").alias("component")
     grouped = sketches.withColumnRenamed("doc_id", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
     whole = [F.col("n_shingles").alias("n"), F.col("bits")[0].alias("p"), F.col("bits")[1].alias("q")]
-    rows = grouped.select("id", *whole, component, F.explode(F.slice("sketch", 1, LISTS)).alias("place"))
-    lists = rows.groupBy("place").agg(F.count("*").alias("length"), F.min("n").alias("least"), (F.min("component") < F.max("component")).alias("apart"))
-    lists = lists.filter("apart").filter((F.col("length") > NEIGHBOURS + 1) | (F.col("least") < LISTS))
-    rows = write_fresh(rows.join(lists.select("place"), "place"), "near_duplicates")
+    sizes = lists.groupBy("place").agg(F.count("*").alias("length"))
+    longest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("length"), "place"))
+    rows = lists.join(sizes, "place").join(grouped.select("id", *whole, component), "id").withColumn("longest", longest)
+    rows = rows.filter(f"length <= {NEIGHBOURS + 1} OR longest > least(n, {LISTS}) div 4").drop("length", "longest")
+    rows = write_fresh(rows, "near_duplicates")
     near = block_pairs(rows).groupBy("place", "low", "high").applyInPandas(meet, "a long, b long")
     near = write_fresh(near.distinct(), "near_duplicates")
     if near.isEmpty():
@@ -255,7 +290,7 @@ def link_groups(
     gathered = connected_components(near).select(F.col("node").alias("component"), F.col("component").alias("place"))
     gathered = gathered.union(gathered.select("place", "place")).distinct()  # a smallest node is not among the nodes
     rows = write_fresh(grouped.select("id", component).distinct().join(gathered, "component"), "near_duplicates")
-    texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).filter("text IS NOT NULL")
+    texts = texts_of(documents, rows.select(F.col("id").alias("doc_id")), text, key).withColumnRenamed("doc_id", "id")
     pairs = block_pairs(rows).join(texts, "id")
     return pairs.groupBy("place", "low", "high").applyInPandas(confirm, "a long, b long")
 
@@ -276,9 +311,11 @@ def near_duplicates(
     owners = write_fresh(filled.groupBy("digest").agg(F.min("doc_id").alias("owner")), "near_duplicates")
     distinct = filled.join(owners, (filled.digest == owners.digest) & (filled.doc_id == owners.owner), "left_semi")
     distinct = write_fresh(distinct, "near_duplicates")
-    links = link_texts(documents, distinct, text, key, width, percent)
+    met = write_fresh(list_neighbours(distinct, percent), "near_duplicates")
+    links = link_texts(documents, distinct, met.filter("place IS NULL").select("a", "b"), text, key, width, percent)
     groups = connected_components(links)
-    more = link_groups(documents, distinct, groups, text, key, width, percent)
+    lists = met.filter("place IS NOT NULL").select("place", F.col("a").alias("id"))
+    more = link_groups(documents, distinct, lists, groups, text, key, width, percent)
     if more is not None:
         groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     owners = owners.join(groups, owners.owner == groups.node, "left")
