@@ -13,6 +13,7 @@ import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,15 @@ from pyspark.sql import types as T
 from changelake.functions.images import parse_image, typed_field
 from changelake.functions.time import hour_start
 from changelake.operators.intermediate import materialize
-from changelake.operators.latest import latest_events, snapshot
+from changelake.operators.latest import latest_events, typed_rows
 from changelake.operators.quality import QualityGateFailed, enforce_quality, rule_summary, status_changes, transition_failures
 from changelake.session import configure
 from changelake.sources import bus
 from changelake.sources.log import for_table, read_log
-from changelake.sources.tables import exists, read_if_present
+from changelake.sources.tables import at_once, exists, read_if_present
 from changelake.operators.history import scd2_from_log
-from changelake.streaming.buckets import BUCKET, Bucketed, bucket_of, touched_buckets
-from changelake.spec import DELETE, ENVELOPE, ENVELOPE_COLUMNS, IDENTITY, ORDERS, SHOP, dimension_schema
+from changelake.streaming.buckets import BUCKET, Bucketed, bucket_of
+from changelake.spec import DELETE, ENVELOPE, ENVELOPE_COLUMNS, IDENTITY, ORDERS, SHOP, TableSpec, dimension_schema
 
 FIVE_MINUTES = "5 minutes"
 AVAILABLE_NOW = "available_now"
@@ -378,6 +379,9 @@ def warehouse_refresh(
     events in the job's log, so a late event counts exactly as in a batch run.  Events that
     the log holds already change nothing, so a batch can be repeated.
 
+    The quality rules read typed rows and status changes that are stored when a batch brings
+    them, so an image is parsed once and not again with every later batch.
+
     With a ``workflow`` the quality rules run before anything is published.  Buckets that
     a failing batch touched are published by the next batch that passes.  The log keeps
     illegal status changes for ever: ``accepted_until`` names the log position up to which
@@ -393,6 +397,8 @@ def warehouse_refresh(
     dimensional = [s for s in SHOP if s.dimension]
     latest = table("latest", STATE.fields)
     histories = {s.dimension: table(f"histories/{s.dimension}", dimension_schema(s).fields) for s in dimensional}
+    typed = {s.name: table(f"typed/{s.name}", s.schema.fields) for s in SHOP}
+    changes_folder = f"{state_folder}/status_changes"
     # Readers see these two only after the rules have passed.
     silver = {s.name: table(f"silver/{s.name}", s.schema.fields) for s in SHOP}
     dimensions = {s.dimension: table(f"dimensions/{s.dimension}", dimension_schema(s).fields) for s in dimensional}
@@ -406,7 +412,8 @@ def warehouse_refresh(
         placed = placed.dropDuplicates([*IDENTITY, BUCKET])
         placed.write.option("compression", "zstd").partitionBy(*parts).parquet(staged)
         events = read_if_present(spark, staged, log_schema)
-        touched = touched_buckets(events, buckets)
+        written = events.select(*parts).distinct().collect()
+        touched, arrived = sorted({r[BUCKET] for r in written}), {r.table_name for r in written}
         if not touched:
             return
         keys = events.select("table_name", "primary_key").distinct()
@@ -416,31 +423,49 @@ def warehouse_refresh(
 
         fresh = events
         if exists(spark, log_folder):
-            fresh = events.join(log().select(*IDENTITY), IDENTITY, "left_anti").repartition(*parts)
+            fresh = events.join(log().select(*IDENTITY), IDENTITY, "left_anti")
+        # Written before the log, so that no event of the log can lack its status change.
+        unread = fresh
+        if not exists(spark, f"{changes_folder}/_SUCCESS"):
+            unread = fresh.unionByName(read_if_present(spark, log_folder, log_schema))
+        status_changes(unread).write.mode("append").parquet(changes_folder)
+        if fresh is not events:
+            fresh = fresh.repartition(*parts)
         fresh.write.mode("append").option("compression", "zstd").partitionBy(*parts).parquet(log_folder)
 
-        known = latest.read(touched).unionByName(events.select(*STATE.fieldNames()))
-        latest.replace(latest_events(known, keep_deletes=True), touched)
-        for spec in dimensional:
+        def refresh_latest() -> None:
+            known = latest.read(touched).unionByName(events.select(*STATE.fieldNames()))
+            latest.replace(latest_events(known, keep_deletes=True), touched)
+
+        def refresh_history(spec: TableSpec) -> None:
             own = keys.where(F.col("table_name") == spec.name)
             changed = for_table(log(), spec.name).select(*ENVELOPE_COLUMNS).join(own, ["table_name", "primary_key"], "left_semi")
             kept = histories[spec.dimension].read(touched).join(own.select("primary_key"), "primary_key", "left_anti")
             histories[spec.dimension].replace(kept.unionByName(scd2_from_log(changed, spec, with_key=True)), touched)
 
+        def refresh_typed(spec: TableSpec) -> None:
+            stored = typed[spec.name]
+            known = exists(spark, f"{stored.folder}/rows")
+            if known and spec.name not in arrived:
+                return
+            due = touched if known else list(range(buckets))
+            live = for_table(latest.read(due), spec.name).where(F.col("operation") != DELETE)
+            stored.replace(typed_rows(live, spec, with_meta=True), due)
+
+        at_once([refresh_latest, *[partial(refresh_history, s) for s in dimensional]])
+        at_once([partial(refresh_typed, s) for s in SHOP])
+
         waiting = sorted({*touched, *(r[0] for r in pending.read().collect())})
         pending.write(spark.createDataFrame([(b,) for b in waiting], PENDING))
         if workflow is not None:
-            tables = {s.name: snapshot(latest.read(), s) for s in SHOP}
-            whole_log = spark.read.schema(log_schema).parquet(log_folder).select(*ENVELOPE_COLUMNS)
+            tables = {name: rows.read() for name, rows in typed.items()}
+            changes = spark.read.parquet(changes_folder).dropDuplicates(["primary_key", "sequence_number"])
             try:
-                enforce_quality(rule_summary(tables, whole_log, workflow, accepted_until=accepted_until))
+                enforce_quality(rule_summary(tables, None, workflow, accepted_until=accepted_until, changes=changes))
             except QualityGateFailed:
                 return
-        for name, history in histories.items():
-            dimensions[name].replace(history.read(waiting), waiting)
-        for spec in SHOP:
-            rows = snapshot(latest.read(waiting), spec, with_meta=True)
-            silver[spec.name].replace(rows, waiting)
+        checked = [(dimensions[name], rows) for name, rows in histories.items()] + [(silver[name], rows) for name, rows in typed.items()]
+        at_once([partial(table.replace, rows.read(waiting), waiting) for table, rows in checked])
         pending.write(spark.createDataFrame([], PENDING))
 
     return process, WarehouseTables(latest, silver, dimensions)

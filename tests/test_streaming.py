@@ -304,3 +304,17 @@ def test_warehouse_batch_is_dealt_once(spark, sf0001, scratch):
     staged = [os.path.basename(p) for p in glob.glob(f"{scratch}/state/staged/*/table_name=orders/*")]
     assert sorted(staged) == ["bucket=0", "bucket=1"]
     assert tables.read().count() == read_log(spark, f"{sf0001}/cdc_events.parquet").select("table_name", "primary_key").distinct().count()
+
+
+def test_quality_rules_read_what_earlier_batches_stored(spark, scratch):
+    """Typed rows and status changes are kept, so that no image is parsed again with a later batch."""
+    configure(spark)
+    workflow = spark.createDataFrame([("CREATED", "PAID")], "from_status string, to_status string")
+    refresh, _ = jobs.warehouse_refresh(spark, f"{scratch}/wh", workflow, 2, 0)
+    batches = [[order(1, 1, "CREATED"), order(2, 2, "CREATED")], [order(3, 1, "PAID", "UPDATE", "CREATED")]]
+    for number, events in enumerate([*batches, batches[1]]):
+        refresh(spark.createDataFrame(events, ENVELOPE), number)
+    changes = spark.read.parquet(f"{scratch}/wh/status_changes")
+    assert [(r.primary_key, r.old_status, r.new_status) for r in changes.collect()] == [("1", "CREATED", "PAID")]
+    typed = spark.read.parquet(f"{scratch}/wh/typed/orders/rows").where("order_id IS NOT NULL")
+    assert {r.order_id: r.order_status for r in typed.collect()} == {1: "PAID", 2: "CREATED"}
