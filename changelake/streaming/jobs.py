@@ -15,7 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -352,6 +352,7 @@ def transition_alerts_stream(
     return run(source, process, checkpoint, trigger)
 
 
+SHARES = 4  # parts of a bucket that different tasks of a large batch write
 PENDING = T.StructType([T.StructField(BUCKET, T.IntegerType())])
 
 
@@ -406,10 +407,14 @@ def warehouse_refresh(
 
     def process(batch: DataFrame, epoch: int) -> None:
         staged = f"{state_folder}/staged/{epoch}-{uuid.uuid4().hex}"
-        # Dealt by table and bucket once, the batch is written in the layout of the log.
+        # Dealt by table and bucket once, the batch is written in the layout of the log.  A bucket
+        # is shared out by log position, as one busy key can hold much of the batch.
         parts = ["table_name", BUCKET]
-        placed = batch.select(*ENVELOPE_COLUMNS, bucket_of(buckets).alias(BUCKET)).repartition(*parts)
-        placed = placed.dropDuplicates([*IDENTITY, BUCKET])
+        share = F.pmod(F.xxhash64("sequence_number"), F.lit(SHARES)).alias("_share")
+        placed = batch.select(*ENVELOPE_COLUMNS, bucket_of(buckets).alias(BUCKET), share).repartition(*parts, "_share")
+        # Numbers come first, as Spark sorts rows that differ in the first column fastest.
+        copies = Window.partitionBy("sequence_number", "primary_key", *parts, "_share").orderBy("sequence_number")
+        placed = placed.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy", "_share")
         placed.write.option("compression", "zstd").partitionBy(*parts).parquet(staged)
         events = read_if_present(spark, staged, log_schema)
         written = events.select(*parts).distinct().collect()
@@ -423,7 +428,7 @@ def warehouse_refresh(
 
         fresh = events
         if exists(spark, log_folder):
-            fresh = events.join(log().select(*IDENTITY), IDENTITY, "left_anti")
+            fresh = events.join(log().select(*IDENTITY), IDENTITY[::-1], "left_anti")
         # Written before the log, so that no event of the log can lack its status change.
         unread = fresh
         if not exists(spark, f"{changes_folder}/_SUCCESS"):

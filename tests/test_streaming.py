@@ -306,6 +306,21 @@ def test_warehouse_batch_is_dealt_once(spark, sf0001, scratch):
     assert tables.read().count() == read_log(spark, f"{sf0001}/cdc_events.parquet").select("table_name", "primary_key").distinct().count()
 
 
+def test_a_busy_key_is_shared_out_and_counted_once(spark, scratch):
+    """No single task may write all events of one key."""
+    configure(spark)
+    events = [order(i, 1, "PAID", "UPDATE", "CREATED") for i in range(1, 401)]
+    spark.createDataFrame(events + events[:50], ENVELOPE).coalesce(1).write.parquet(f"{scratch}/in")
+    refresh, _ = jobs.warehouse_refresh(spark, f"{scratch}/wh", None, 1, 0)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        refresh(read_log(spark, f"{scratch}/in"), 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(f"{scratch}/wh/staged/*/table_name=orders/bucket=0/*.parquet")) > 1
+    assert spark.read.parquet(f"{scratch}/wh/log").count() == 400
+
+
 def test_quality_rules_read_what_earlier_batches_stored(spark, scratch):
     """Typed rows and status changes are kept, so that no image is parsed again with a later batch."""
     configure(spark)
