@@ -6,7 +6,9 @@ normaliser, white-space marker, piece scores or merges, and byte fallback.
 
 from __future__ import annotations
 
+import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -115,7 +117,7 @@ class PieceModel:
             vocabulary = {p: i for i, (p, _, _) in enumerate(self.pieces)}
             model = models.BPE(
                 vocabulary, [m[-2:] for m in sorted(merges)], unk_token=self.pieces[self.unknown][0],
-                fuse_unk=True, byte_fallback=self.byte_fallback,
+                fuse_unk=True, byte_fallback=self.byte_fallback, cache_capacity=0,
             )
         tokenizer = Tokenizer(model)
         tokenizer.add_tokens([AddedToken(p, normalized=False) for p, _, kind in self.pieces if kind == USER_DEFINED and p.strip(MARK)])
@@ -128,7 +130,12 @@ class PieceModel:
 
     def units(self, text: str) -> list[str]:
         """Parts of a normalised text that encode independently: marks with the word that follows."""
-        return re.findall(f"{MARK}*[^{MARK}]+|{MARK}+", text) if self.splits_at_marks else [text] if text else []
+        if not self.splits_at_marks:
+            return [text] if text else []
+        if MARK * 2 in text:
+            return re.findall(f"{MARK}*[^{MARK}]+|{MARK}+", text)
+        first, *words = text.split(MARK)
+        return [first] * bool(first) + [MARK + word for word in words]
 
     @cached_property
     def spelled(self) -> list[bytes]:
@@ -138,7 +145,7 @@ class PieceModel:
 
     def decode(self, ids: list[int]) -> str:
         """Text of token ids, without the leading space that encoding adds."""
-        text = b"".join([self.spelled[i] for i in ids]).decode("utf-8", "replace")
+        text = b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if self.add_prefix and text[:1] == " " else text
 
 
@@ -147,8 +154,8 @@ def encode_texts(documents: DataFrame, model: bytes, text: str = "text", key: st
 
     ``parity`` tells whether the SentencePiece library gives the same ids for the whole text,
     ``decode_parity`` whether it decodes them to the same text as ``PieceModel.decode``, and
-    ``restored`` whether that is the text itself.  Words that occur again are encoded once; new
-    ones of a batch go to the tokenizer's threads together.  A null or empty text has no tokens.
+    ``restored`` whether that is the text itself.  Words that occur again are encoded once, on
+    one thread a task, as Spark's tasks keep all cores busy.  A null or empty text has no tokens.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -157,6 +164,7 @@ def encode_texts(documents: DataFrame, model: bytes, text: str = "text", key: st
         import pyarrow as pa
         import sentencepiece
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         pieces = PieceModel.parse(shared.value)
         tokenizer, peer = pieces.tokenizer(), sentencepiece.SentencePieceProcessor(model_proto=shared.value)
         known: dict[str, bytes] = {}
@@ -165,12 +173,12 @@ def encode_texts(documents: DataFrame, model: bytes, text: str = "text", key: st
             texts = [pieces.units(pieces.normalise(t)) for t in raw]
             if len(known) > CACHED_UNITS:
                 known.clear()
-            new = list({u for units in texts for u in units if u not in known})
+            new = list(set().union(*texts).difference(known))
             for i in range(0, len(new), CALL_UNITS):
                 part = new[i : i + CALL_UNITS]
                 for unit, got in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                    known[unit] = np.array(got.ids, np.int32).tobytes()
-            joined = [b"".join([known[u] for u in units]) for units in texts]
+                    known[unit] = array("i", got.ids).tobytes()
+            joined = [b"".join(map(known.__getitem__, units)) for units in texts]
             counts = np.array([len(x) // 4 for x in joined], np.int64)
             offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(joined), np.int32)))
