@@ -81,7 +81,7 @@ def new_events(batch: DataFrame, log: DataFrame) -> DataFrame:
     if "event_date" in log.columns:
         days = sorted({day + dt.timedelta(days=k) for day in bounds.days for k in (-1, 0, 1)})
         known = known.where(F.col("event_date").isin(days))
-    return batch.join(known.select(*IDENTITY), IDENTITY, "left_anti")
+    return batch.join(known.select(*IDENTITY), IDENTITY, "left_anti").select(batch.columns)
 
 
 def with_event_date(events: DataFrame) -> DataFrame:
